@@ -23,6 +23,23 @@ def symbol_date_window(
     return Window.partitionBy(partition).orderBy(F.asc_nulls_first(order))
 
 
+# Rows of one symbol and date are ordered by their values, so that results
+# over repeated dates with differing values are reproducible.
+PRICE_ROW_ORDER = ("trading_date", "close_price", "open", "high", "low", "volume")
+
+
+def price_row_order(descending: bool = False) -> list[Column]:
+    """Date order with the row's values as tie-breakers (NULLs smallest)."""
+    if descending:
+        return [F.desc_nulls_last(c) for c in PRICE_ROW_ORDER]
+    return [F.asc_nulls_first(c) for c in PRICE_ROW_ORDER]
+
+
+def price_window(descending: bool = False) -> WindowSpec:
+    """Rows of one symbol in date order, ties broken by the row's values."""
+    return Window.partitionBy("symbol").orderBy(*price_row_order(descending))
+
+
 def nan_to_null(c: ColumnOrName) -> Column:
     """NaN means "no value" in a download, so it is stored as NULL."""
     return F.nanvl(_col(c), F.lit(None).cast("double"))

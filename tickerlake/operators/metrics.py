@@ -1,7 +1,8 @@
 """Window metrics and the daily fact.
 
 All window metrics share one partitioning (symbol) and one order
-(trading_date), so Spark plans a single exchange, a single sort and a
+(trading_date, ties broken by the row's values so results are
+reproducible), so Spark plans a single exchange, a single sort and a
 single Window operator for them. Frames count rows, not days: gaps are not
 filled and there is no warm-up period.
 
@@ -22,7 +23,7 @@ from tickerlake.functions.expressions import (
     previous_value,
     rolling_stddev,
     simple_return,
-    symbol_date_window,
+    price_window,
 )
 from tickerlake.operators.joins import broadcast_if_within
 
@@ -37,7 +38,7 @@ def price_metrics(
 ) -> DataFrame:
     """Previous close, two moving averages, rolling price volatility and the
     simple daily return of every staged row."""
-    w = symbol_date_window()
+    w = price_window()
     short_name, long_name, vol_name = names
     with_windows = staged.select(
         "symbol",

@@ -39,15 +39,29 @@ def distinct_symbols(df: DataFrame) -> DataFrame:
     return df.select("symbol").distinct()
 
 
-def latest_row(df: DataFrame, order: str = "trading_date") -> DataFrame:
-    """The row with the greatest non-NULL ``order`` value (at most one row)."""
-    return df.where(F.col(order).isNotNull()).orderBy(F.desc(order)).limit(1)
+# Among fact rows of one symbol and date, the latest-row reports take the
+# greatest by these columns, so their choice is reproducible.
+FACT_ROW_ORDER = (
+    "trading_date",
+    "close_price",
+    "daily_return",
+    "ma_50_day",
+    "ma_200_day",
+    "volatility_30_day",
+    "company_name",
+    "sector",
+    "industry",
+)
 
 
 def latest_metrics(facts: DataFrame, symbol: str) -> DataFrame:
     """One symbol's latest close, daily return and 30-row volatility."""
-    return latest_row(for_symbol(facts, symbol)).select(
-        "close_price", "daily_return", "volatility_30_day"
+    return (
+        for_symbol(facts, symbol)
+        .where(F.col("trading_date").isNotNull())
+        .orderBy(*[F.desc_nulls_last(c) for c in FACT_ROW_ORDER])
+        .limit(1)
+        .select("close_price", "daily_return", "volatility_30_day")
     )
 
 
@@ -85,9 +99,9 @@ def latest_snapshot(facts: DataFrame) -> DataFrame:
     """
     cols = facts.columns
     return (
-        facts.where(F.col("symbol").isNotNull())
+        facts.where(F.col("symbol").isNotNull() & F.col("trading_date").isNotNull())
         .groupBy("symbol")
-        .agg(F.max_by(F.struct(*cols), F.col("trading_date")).alias("row"))
+        .agg(F.max_by(F.struct(*cols), F.struct(*FACT_ROW_ORDER)).alias("row"))
         .select("row.*")
         .select(*cols)
     )

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from tickerlake import schemas
-from tickerlake.functions.expressions import symbol_date_window
+from tickerlake.functions.expressions import price_window
 from tickerlake.operators import loads, metrics, monthly, peers, quality, staging
 from tickerlake.plans.landing import replace_in_landing_batches
 from tickerlake.plans.pipeline import DEFAULT_AS_OF
@@ -205,7 +205,7 @@ def append_new_days(
     day = cutoff if isinstance(cutoff, dt.date) else dt.date.fromisoformat(cutoff)
     before = staged.where(F.col("trading_date") <= F.lit(day))
     after = staged.where(F.col("trading_date") > F.lit(day))
-    newest_first = symbol_date_window().orderBy(F.desc("trading_date"))
+    newest_first = price_window(descending=True)
     tail = (
         before.withColumn("_rank", F.row_number().over(newest_first))
         .where(F.col("_rank") <= history_rows)

@@ -62,6 +62,17 @@ staged AS (
 )
 
 
+# Rows of one symbol and date are taken in value order (NULLs first).
+_ROW_ORDER = "trading_date NULLS FIRST, close_price NULLS FIRST, open NULLS FIRST, high NULLS FIRST, low NULLS FIRST, volume NULLS FIRST"
+
+# Latest-row reports take the greatest fact row of the last date.
+_LATEST_ORDER = (
+    "trading_date DESC, close_price DESC NULLS LAST, daily_return DESC NULLS LAST, ma_50_day DESC NULLS LAST, "
+    "ma_200_day DESC NULLS LAST, volatility_30_day DESC NULLS LAST, company_name DESC NULLS LAST, "
+    "sector DESC NULLS LAST, industry DESC NULLS LAST"
+)
+
+
 def _metrics_cte(name: str, short: int, long: int, vol: int, cols: tuple[str, str, str]) -> str:
     return f"""
 {name} AS (
@@ -70,12 +81,12 @@ def _metrics_cte(name: str, short: int, long: int, vol: int, cols: tuple[str, st
               ELSE (close_price - previous_close) / previous_close END AS daily_return
   FROM (
     SELECT symbol, trading_date, close_price,
-           lag(close_price) OVER (PARTITION BY symbol ORDER BY trading_date) AS previous_close,
-           avg(close_price) OVER (PARTITION BY symbol ORDER BY trading_date
+           lag(close_price) OVER (PARTITION BY symbol ORDER BY {_ROW_ORDER}) AS previous_close,
+           avg(close_price) OVER (PARTITION BY symbol ORDER BY {_ROW_ORDER}
                                   ROWS BETWEEN {short - 1} PRECEDING AND CURRENT ROW) AS {cols[0]},
-           avg(close_price) OVER (PARTITION BY symbol ORDER BY trading_date
+           avg(close_price) OVER (PARTITION BY symbol ORDER BY {_ROW_ORDER}
                                   ROWS BETWEEN {long - 1} PRECEDING AND CURRENT ROW) AS {cols[1]},
-           stddev_samp(close_price) OVER (PARTITION BY symbol ORDER BY trading_date
+           stddev_samp(close_price) OVER (PARTITION BY symbol ORDER BY {_ROW_ORDER}
                                   ROWS BETWEEN {vol - 1} PRECEDING AND CURRENT ROW) AS {cols[2]}
     FROM staged
   ) w
@@ -169,7 +180,9 @@ _SNAPSHOT = (
     + """,
 snapshot AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY trading_date DESC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY """
+    + _LATEST_ORDER
+    + """) AS rn
     FROM facts WHERE symbol IS NOT NULL AND trading_date IS NOT NULL
   ) x WHERE rn = 1
 )"""
@@ -343,7 +356,9 @@ LATEST_METRICS_SQL = _with(
     """
 SELECT close_price, daily_return, volatility_30_day FROM facts
 WHERE symbol = 'HAQ3J' AND trading_date IS NOT NULL
-ORDER BY trading_date DESC LIMIT 1""",
+ORDER BY """
+    + _LATEST_ORDER
+    + " LIMIT 1",
 )
 
 PRICE_VS_AVERAGES_SQL = _with(
