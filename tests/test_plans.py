@@ -21,26 +21,34 @@ def window_shuffles(text: str) -> int:
     return sum(
         1
         for above, line in zip(lines, lines[1:])
-        if "Exchange hashpartitioning(symbol" in line and "Sort [symbol" in above
+        if "Exchange hashpartitioning(symbol" in line and re.search(r"Sort \[symbol#\d+ ASC NULLS FIRST, trading_date", above)
     )
 
 
+def scan_sections(formatted: str) -> list[str]:
+    """The blocks of a formatted plan that describe Parquet scans."""
+    blocks = re.split(r"\n(?=\(\d+\) )", formatted)
+    return [block for block in blocks if re.match(r"\(\d+\) Scan parquet", block)]
+
+
 @pytest.fixture(scope="module")
 def tables(data_root):
     return f"{data_root}/sf0.001"
 
 
-def test_metrics_use_one_shuffle_and_one_window(spark, tables, capsys):
+def test_metrics_use_one_shuffle_and_one_sort(spark, tables, capsys):
     text = plan_text(queries.price_metrics(spark, tables), capsys)
-    assert len(re.findall(r"\bWindow \[", text)) == 1
+    # The frame aggregates and the block lags share one exchange and one sort.
+    assert len(re.findall(r"\bWindow \[", text)) == 2
     assert window_shuffles(text) == 1
+    assert len(re.findall(r"Sort \[symbol#\d+ ASC NULLS FIRST, trading_date", text)) == 1
 
 
 def test_symbol_filter_reaches_every_scan(spark, tables, capsys):
     text = plan_text(queries.price_vs_averages(spark, tables), capsys, "formatted")
-    pushed = [line for line in text.splitlines() if line.startswith("PushedFilters:")]
-    assert len(pushed) == 3
-    assert all("EqualTo(symbol,HAQ3J)" in line for line in pushed)
+    scans = [b for b in scan_sections(text) if "price_feed.parquet" in b or "listings.parquet" in b]
+    assert len(scans) == 3
+    assert all("EqualTo(symbol,HAQ3J)" in block for block in scans)
 
 
 def test_feed_scan_reads_only_needed_columns_and_pushes_date_bounds(spark, tables, capsys):

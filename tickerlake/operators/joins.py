@@ -29,6 +29,17 @@ def broadcast_if_within(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Da
     return F.broadcast(df) if within_rows(df, max_rows) else df
 
 
+def broadcast_if_bounded(
+    df: DataFrame, row_bound: int | None, max_rows: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
+    """Broadcast ``df`` when a proven upper bound on its rows is within
+    ``max_rows``, without computing it first; with no bound, materialize it
+    and check its actual size."""
+    if row_bound is None:
+        return materialize_small(df, max_rows)
+    return F.broadcast(df) if row_bound <= max_rows else df
+
+
 def materialize_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Checkpoint a small derived table to the shared checkpoint folder and
     broadcast it when its size is within bound.

@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerlake.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_within, materialize_small
+from tickerlake.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_bounded
 
 DEFAULT_HISTORY_MONTHS = 60
 
@@ -59,19 +59,28 @@ def current_loads(feed: DataFrame) -> DataFrame:
     )
 
 
-def rows_of_loads(feed: DataFrame, loads: DataFrame) -> DataFrame:
-    """Feed rows whose (symbol, load_id) is one of ``loads``, every copy kept."""
-    chosen = materialize_small(loads.select("symbol", "load_id"), BROADCAST_MAX_ROWS)
+def rows_of_loads(feed: DataFrame, loads: DataFrame, loads_bound: int | None = None) -> DataFrame:
+    """Feed rows whose (symbol, load_id) is one of ``loads``, every copy kept.
+
+    ``loads_bound`` is a proven upper bound on the rows of ``loads``; the
+    chosen loads are broadcast within the limit, checkpointed and counted
+    when no bound is known, and shuffle-joined beyond it.
+    """
+    chosen = broadcast_if_bounded(loads.select("symbol", "load_id"), loads_bound, BROADCAST_MAX_ROWS)
     return feed.join(chosen, ["symbol", "load_id"], "left_semi")
 
 
-def current_rows(feed: DataFrame) -> DataFrame:
-    """All feed rows of each symbol's current load (repeats and double landings kept)."""
+def current_rows(feed: DataFrame, symbols_bound: int | None = None) -> DataFrame:
+    """All feed rows of each symbol's current load (repeats and double landings kept).
+
+    ``symbols_bound`` bounds the distinct symbols of ``feed`` (one current
+    load each), when the caller knows it.
+    """
     catalog = feed.groupBy("symbol", "load_id").agg(F.max("fetched_at").alias("fetched_at"))
     winners = catalog.groupBy("symbol").agg(
         F.max_by("load_id", fetch_order()).alias("load_id")
     )
-    return rows_of_loads(feed, winners)
+    return rows_of_loads(feed, winners, symbols_bound)
 
 
 def _as_date(value: str | dt.date) -> dt.date:
@@ -88,6 +97,12 @@ def add_months(day: dt.date, months: int) -> dt.date:
     return dt.date(year, month, min(day.day, last_day))
 
 
+def trailing_days(as_of: str | dt.date, months: int = DEFAULT_HISTORY_MONTHS) -> int:
+    """Calendar days in [as_of - months, as_of], both ends included."""
+    end = _as_date(as_of)
+    return (end - add_months(end, -months)).days + 1
+
+
 def trailing_period(
     df: DataFrame, as_of: str | dt.date, months: int = DEFAULT_HISTORY_MONTHS, col: str = "date"
 ) -> DataFrame:
@@ -139,9 +154,11 @@ def raw_prices(
     nothing leaves the symbol's older load in place; a symbol with no load
     gives no rows. NaN prices are NULL (the feed reader does that).
     """
-    requested = broadcast_if_within(requests.select("symbol").distinct())
+    requested = requests.select("symbol").distinct()
+    requested_count = requested.count()
+    requested = F.broadcast(requested) if requested_count <= BROADCAST_MAX_ROWS else requested
     candidates = feed.join(requested, "symbol", "left_semi")
-    trimmed = trailing_period(current_rows(candidates), as_of, months)
+    trimmed = trailing_period(current_rows(candidates, requested_count), as_of, months)
     return adjust_prices(trimmed).select(
         "symbol",
         F.col("date").cast("date").alias("date"),

@@ -13,7 +13,9 @@ fetched symbol is no larger here than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.expressions import (
@@ -37,20 +39,52 @@ def price_metrics(
     keep_previous: bool = True,
 ) -> DataFrame:
     """Previous close, two moving averages, rolling price volatility and the
-    simple daily return of every staged row."""
+    simple daily return of every staged row.
+
+    A trailing frame is re-aggregated for every row, so its cost grows with
+    its width. When the long frame is a whole number of short frames, the
+    long average is assembled from the short frame's sum and count at the
+    current row and at lags of one, two, ... short frames: the blocks are
+    disjoint and together cover exactly the long frame, so only the short
+    frame is aggregated per row. The short average and the deviation are
+    direct frame aggregates.
+    """
     w = price_window()
     short_name, long_name, vol_name = names
-    with_windows = staged.select(
+    order_cols = [c for c in staged.columns if c not in ("symbol", "trading_date", "close_price")]
+    short_frame = w.rowsBetween(-(short_rows - 1), Window.currentRow)
+    if long_rows % short_rows:
+        long_average = moving_average("close_price", w, long_rows)
+        blocks = None
+    else:
+        blocks = long_rows // short_rows
+        long_average = None
+    first = staged.select(
         "symbol",
         "trading_date",
         "close_price",
+        *order_cols,
         previous_value("close_price", w).alias("previous_close"),
-        moving_average("close_price", w, short_rows).alias(short_name),
-        moving_average("close_price", w, long_rows).alias(long_name),
+        F.sum("close_price").over(short_frame).alias("_short_sum"),
+        F.count("close_price").over(short_frame).alias("_short_count"),
         rolling_stddev("close_price", w, volatility_rows).alias(vol_name),
+        *([long_average.alias(long_name)] if long_average is not None else []),
     )
-    result = with_windows.withColumn(
-        "daily_return", simple_return("close_price", "previous_close")
+    if blocks is not None:
+        block_sums = [F.coalesce(F.lag("_short_sum", k * short_rows).over(w), F.lit(0.0)) for k in range(1, blocks)]
+        block_counts = [F.coalesce(F.lag("_short_count", k * short_rows).over(w), F.lit(0)) for k in range(1, blocks)]
+        total = reduce(lambda a, b: a + b, block_sums, F.coalesce(F.col("_short_sum"), F.lit(0.0)))
+        count = reduce(lambda a, b: a + b, block_counts, F.col("_short_count"))
+        first = first.withColumn(long_name, F.try_divide(total, count))
+    result = first.select(
+        "symbol",
+        "trading_date",
+        "close_price",
+        "previous_close",
+        F.try_divide(F.col("_short_sum"), F.col("_short_count")).alias(short_name),
+        long_name,
+        vol_name,
+        simple_return("close_price", "previous_close").alias("daily_return"),
     )
     if not keep_previous:
         result = result.drop("previous_close")

@@ -3,10 +3,10 @@
 The peer average is an equal-weight mean of daily returns per trading date
 and peer group, the stock itself included. It is computed as a partially
 aggregated ``groupBy`` (its size is bounded by dates x peer groups, not by
-symbols or rows) and joined back to the fact. The aggregate is checkpointed
-and broadcast when its size is within the checked bound, so the wide fact
-rows are not shuffled by date and group; a large sector therefore never
-concentrates in one task. Rows with a NULL date or group drop out of the
+symbols or rows) and joined back to the fact. The aggregate is broadcast
+when that bound (or, without one, its counted size) is within the broadcast
+limit, so the wide fact rows are not shuffled by date and group; a large
+sector therefore never concentrates in one task. Rows with a NULL date or group drop out of the
 inner join, as NULL never equals NULL.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.expressions import excess_return, running_total, symbol_date_window
-from tickerlake.operators.joins import BROADCAST_MAX_ROWS, materialize_small
+from tickerlake.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_bounded
 
 
 def peer_daily_return(facts: DataFrame, group: str = "sector") -> DataFrame:
@@ -34,16 +34,32 @@ def peer_daily_return(facts: DataFrame, group: str = "sector") -> DataFrame:
     )
 
 
-def with_peer_average(facts: DataFrame, group: str = "sector") -> DataFrame:
-    """Inner join of the fact to its own peer average on date and group."""
+def with_peer_average(
+    facts: DataFrame, group: str = "sector", peer_rows_bound: int | None = None
+) -> DataFrame:
+    """Inner join of the fact to its own peer average on date and group.
+
+    ``peer_rows_bound`` is a proven upper bound on the number of (date,
+    group) pairs, such as calendar days covered times distinct groups of the
+    dimension. Within the broadcast bound the average is broadcast without
+    being computed first; with no bound it is checkpointed and counted.
+    """
     averages = peer_daily_return(facts, group).select("trading_date", group, f"{group}_avg_return")
-    peers = materialize_small(averages, BROADCAST_MAX_ROWS)
+    peers = broadcast_if_bounded(averages, peer_rows_bound, BROADCAST_MAX_ROWS)
     return facts.join(peers, ["trading_date", group], "inner")
 
 
-def stock_vs_peers(facts: DataFrame, group: str = "sector") -> DataFrame:
+def peer_rows_bound(dim: DataFrame, group: str, days: int) -> int:
+    """Upper bound on (date, group) pairs: ``days`` times the distinct
+    non-NULL groups of the (small) dimension."""
+    return days * dim.where(F.col(group).isNotNull()).select(group).distinct().count()
+
+
+def stock_vs_peers(
+    facts: DataFrame, group: str = "sector", peer_rows_bound: int | None = None
+) -> DataFrame:
     """Each fact row with its peer-group average and excess return."""
-    joined = with_peer_average(facts, group)
+    joined = with_peer_average(facts, group, peer_rows_bound)
     avg_name = f"{group}_avg_return"
     return joined.select(
         "trading_date",
@@ -57,14 +73,14 @@ def stock_vs_peers(facts: DataFrame, group: str = "sector") -> DataFrame:
     )
 
 
-def stock_vs_sector(facts: DataFrame) -> DataFrame:
+def stock_vs_sector(facts: DataFrame, peer_rows_bound: int | None = None) -> DataFrame:
     """Daily excess return of each stock over its sector's average (alpha)."""
-    return stock_vs_peers(facts, "sector")
+    return stock_vs_peers(facts, "sector", peer_rows_bound)
 
 
-def stock_vs_industry(facts: DataFrame) -> DataFrame:
+def stock_vs_industry(facts: DataFrame, peer_rows_bound: int | None = None) -> DataFrame:
     """Daily excess return of each stock over its industry's average."""
-    return stock_vs_peers(facts, "industry").drop("company_name")
+    return stock_vs_peers(facts, "industry", peer_rows_bound).drop("company_name")
 
 
 def cumulative_alpha(

@@ -147,7 +147,9 @@ def daily_refresh(
     report = quality.quality_report(staged, dim, facts).collect()
     passed = not quality.failed_checks(report)
 
-    vs_sector = peers.stock_vs_sector(facts)
+    vs_sector = peers.stock_vs_sector(
+        facts, peers.peer_rows_bound(dim, "sector", loads.trailing_days(as_of))
+    )
     cumulative = peers.cumulative_alpha(vs_sector)
     summary = monthly.monthly_summary(facts)
     marts = {

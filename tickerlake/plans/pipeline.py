@@ -9,10 +9,11 @@
     fact -> stock vs sector -> cumulative alpha
     fact -> monthly summary
 
-The fact feeds several marts, so ``stored_facts`` checkpoints it to the
-shared checkpoint folder: it is computed once, survives executor loss, and
-keeps its partitioning by symbol, which the running-total window reuses
-without another shuffle.
+The peer averages are broadcast behind a bound proven from the inputs
+(calendar days of the trimmed history times distinct groups of the
+dimension), so building a mart query runs no job over the fact; the fact's
+scan and window shuffle are shared between the aggregate and the join by
+exchange reuse. The storing jobs write the fact once and read it back.
 """
 
 from __future__ import annotations
@@ -23,7 +24,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake.operators import loads, metrics, monthly, peers, staging
-from tickerlake.session import shared_work_dir
 from tickerlake.sources.tables import PriceTables
 
 # Reporting date of the scheduled refresh: histories reach five years back from it.
@@ -57,17 +57,19 @@ class PricePipeline:
         return metrics.price_facts(self.metrics, self.dimension)
 
     @cached_property
-    def stored_facts(self) -> DataFrame:
-        shared_work_dir(self.spark)
-        return self.facts.checkpoint(eager=True)
+    def history_days(self) -> int:
+        """Calendar days the trimmed history can cover (both ends included)."""
+        return loads.trailing_days(self.as_of)
 
     @cached_property
     def vs_sector(self) -> DataFrame:
-        return peers.stock_vs_sector(self.stored_facts)
+        bound = peers.peer_rows_bound(self.dimension, "sector", self.history_days)
+        return peers.stock_vs_sector(self.facts, bound)
 
     @cached_property
     def vs_industry(self) -> DataFrame:
-        return peers.stock_vs_industry(self.stored_facts)
+        bound = peers.peer_rows_bound(self.dimension, "industry", self.history_days)
+        return peers.stock_vs_industry(self.facts, bound)
 
     @cached_property
     def cumulative(self) -> DataFrame:
