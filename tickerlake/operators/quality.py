@@ -16,25 +16,26 @@ from pyspark.sql import functions as F
 from tickerlake.functions.expressions import composite_key
 
 
-class QualityCheckFailed(RuntimeError):
-    """At least one data check found failures."""
-
-
 def check_not_null(df: DataFrame, column: str) -> DataFrame:
     """Rows where ``column`` is NULL."""
     return df.where(F.col(column).isNull())
 
 
 def check_unique(df: DataFrame, *columns: str) -> DataFrame:
-    """Repeated non-NULL keys, one row per key with its occurrence count."""
-    key = F.col(columns[0]) if len(columns) == 1 else composite_key(*columns)
-    return (
-        df.select(key.alias("key"))
-        .where(F.col("key").isNotNull())
-        .groupBy("key")
+    """Repeated non-NULL keys, one row per key with its occurrence count.
+
+    Rows are grouped on the key columns themselves; the printable key
+    (``symbol-yyyy-mm-dd`` for two columns) is built only for repeated keys.
+    """
+    present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])
+    repeated = (
+        df.where(present)
+        .groupBy(*columns)
         .agg(F.count(F.lit(1)).alias("occurrences"))
         .where(F.col("occurrences") > 1)
     )
+    key = F.col(columns[0]) if len(columns) == 1 else composite_key(*columns)
+    return repeated.select(key.alias("key"), "occurrences")
 
 
 def check_expression(df: DataFrame, predicate: Column) -> DataFrame:

@@ -75,10 +75,11 @@ def ingest(
     """
     report = loads.load_report(requests, feed)
     raw = loads.raw_prices(feed, requests, as_of)
-    written = raw.count()
-    if written == 0:
+    if raw.isEmpty():
         raise NothingLoadedError("no requested symbol delivered any rows")
     store.write_raw(raw, raw_path)
+    requested = requests.select("symbol").distinct()
+    written = store.read_raw(spark, raw_path).join(F.broadcast(requested), "symbol", "left_semi").count()
     return report, written
 
 

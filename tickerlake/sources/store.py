@@ -68,12 +68,17 @@ def read_raw(
 
 
 def missing_symbols(listed: DataFrame, raw: DataFrame) -> DataFrame:
-    """Distinct non-NULL listed symbols with no raw row."""
+    """Distinct non-NULL listed symbols with no raw row.
+
+    The raw side is reduced to its distinct symbols first (partially
+    aggregated per task), so only one row per symbol and task is shuffled.
+    """
+    stored = raw.select("symbol").distinct()
     return (
         listed.where(F.col("symbol").isNotNull())
         .select("symbol")
         .distinct()
-        .join(raw.select("symbol"), "symbol", "left_anti")
+        .join(stored, "symbol", "left_anti")
     )
 
 
