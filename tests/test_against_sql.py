@@ -18,6 +18,7 @@ from tickerlake.plans import reference_sql as sql
 
 CASES = {
     "ingest_price_feed": (queries.ingest_price_feed, sql.INGESTED_PRICES_SQL),
+    "ingest_run": (jobs.ingest_run, sql.INGESTED_PRICES_SQL),
     "load_report": (queries.load_report, sql.LOAD_REPORT_SQL),
     "run_load_summary": (queries.run_load_summary, sql.RUN_LOAD_SUMMARY_SQL),
     "stage_prices": (queries.stage_prices, sql.STAGED_PRICES_SQL),

@@ -66,18 +66,22 @@ def ingest(
     requests: DataFrame,
     raw_path: str,
     as_of: str | dt.date = DEFAULT_AS_OF,
+    report_path: str | None = None,
 ) -> tuple[DataFrame, int]:
     """Store each requested symbol's newest history in the raw store.
 
     Returns the load report (one row per fetch request) and the number of
-    rows written. Symbols whose requests delivered nothing keep their stored
-    history; a run in which no symbol delivered rows raises.
+    rows stored for the requested symbols. Symbols whose requests delivered
+    nothing keep their stored history; a run in which no symbol delivered
+    rows raises. With ``report_path`` the load report is stored there too.
     """
     report = loads.load_report(requests, feed)
     raw = loads.raw_prices(feed, requests, as_of)
     if raw.isEmpty():
         raise NothingLoadedError("no requested symbol delivered any rows")
     store.write_raw(raw, raw_path)
+    if report_path:
+        report.coalesce(1).write.mode("overwrite").parquet(report_path)
     requested = requests.select("symbol").distinct()
     written = store.read_raw(spark, raw_path).join(F.broadcast(requested), "symbol", "left_semi").count()
     return report, written
@@ -132,7 +136,9 @@ def daily_refresh(
     paths = {name: f"{out_dir}/{name}" for name in MART_TABLES}
 
     if "raw_prices" not in done:
-        _, raw_rows = ingest(spark, t.price_feed, t.fetch_requests, raw_path, as_of)
+        _, raw_rows = ingest(
+            spark, t.price_feed, t.fetch_requests, raw_path, as_of, report_path=f"{out_dir}/load_report"
+        )
         progress.record("raw_prices", raw_rows)
         done["raw_prices"] = raw_rows
     if stop_after == "raw_prices":
@@ -178,6 +184,16 @@ def _summary(spark, done, counts, passed) -> DataFrame:
     return spark.createDataFrame(rows, REFRESH_SUMMARY)
 
 
+def ingest_run(spark: SparkSession, tables_dir: str, as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Ingest the tables in ``tables_dir`` into a fresh raw store (with its
+    load report beside it) and return the stored prices."""
+    run = new_run_dir(spark, "ingest")
+    t = PriceTables(spark, tables_dir)
+    raw_path = f"{run}/raw_prices"
+    ingest(spark, t.price_feed, t.fetch_requests, raw_path, as_of, report_path=f"{run}/load_report")
+    return store.read_raw(spark, raw_path).select(*loads.RAW_COLUMNS)
+
+
 def daily_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The scheduled refresh of the tables in ``tables_dir`` into a fresh run folder."""
     return daily_refresh(spark, tables_dir, new_run_dir(spark, "daily_refresh"))
