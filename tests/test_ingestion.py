@@ -189,3 +189,38 @@ def test_landing_batches_keep_newest_fetch_in_any_order(spark, scratch):
         reverse.apply(batch, batch_id)
         reverse.apply(batch, batch_id)
     assert sorted((r["symbol"], r["close"], r["load_id"]) for r in reverse.read().collect()) == expected
+
+
+def test_read_price_history_filters_symbols_and_nan(spark, scratch):
+    from tickerlake.sources.tables import read_price_history
+
+    path = f"{scratch}/landed"
+    rows = [feed_row(1, "AAA", dt.date(2025, 1, 2), float("nan")), feed_row(2, "BBB", dt.date(2025, 1, 2), 3.0)]
+    feed_frame(spark, rows).write.parquet(path)
+    got = read_price_history(spark, path, ["AAA"]).collect()
+    assert [(r["symbol"], r["close"]) for r in got] == [("AAA", None)]
+
+
+def test_union_of_per_symbol_tables_and_normalized_names(spark):
+    frames = {
+        "AAA": spark.createDataFrame([(dt.date(2024, 1, 2), 1.0, 2.0, 0.5, 1.5, 10)], "date date, close double, high double, low double, open double, volume long"),
+        "BBB": spark.createDataFrame([(dt.date(2024, 1, 2), 3.0, 4.0, 2.5, 3.5, 20, 0.0)], "date date, close double, high double, low double, open double, volume long, dividends double"),
+    }
+    staged = staging.union_symbols(frames)
+    assert staged.columns == schemas.STAGED_PRICES.names
+    assert sorted((r["symbol"], r["close_price"]) for r in staged.collect()) == [("AAA", 1.0), ("BBB", 3.0)]
+    raw = spark.createDataFrame([(1.0, 2.0)], "`Adj Close` double, `Stock Splits` double")
+    assert panel.normalize_columns(raw).columns == ["adj_close", "stock_splits"]
+
+
+def test_unpivot_keeps_null_values_and_views_answer_sql(spark):
+    from tickerlake.operators import reports
+
+    wide = spark.createDataFrame([(dt.date(2024, 1, 2), 1.0, None, 3.0)], "trading_date date, close_price double, ma_50_day double, ma_200_day double")
+    long = reports.to_long(wide, ["trading_date"], ["close_price", "ma_50_day", "ma_200_day"])
+    assert sorted((r["Metric"], r["Price"]) for r in long.collect()) == [
+        ("close_price", 1.0), ("ma_200_day", 3.0), ("ma_50_day", None)
+    ]
+    store.publish_view(wide, "wide_prices")
+    got = store.query(spark, "SELECT close_price FROM wide_prices WHERE trading_date = :day", day=dt.date(2024, 1, 2))
+    assert got.collect()[0]["close_price"] == 1.0

@@ -108,14 +108,17 @@ def trailing_period(
 ) -> DataFrame:
     """Rows whose calendar date lies in [as_of - months, as_of], both ends included.
 
-    The bounds are literal timestamps, so the filter reaches the Parquet scan.
+    The bounds are literals of the column's type built from text, so they do
+    not depend on the Python process's time zone, and the filter reaches the
+    Parquet scan.
     """
     end = _as_date(as_of)
     start = add_months(end, -months)
-    lo = dt.datetime.combine(start, dt.time())
-    hi = dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
+    dtype = df.schema[col].dataType
+    lo = F.lit(f"{start.isoformat()} 00:00:00").cast(dtype)
+    hi = F.lit(f"{(end + dt.timedelta(days=1)).isoformat()} 00:00:00").cast(dtype)
     c = F.col(col)
-    return df.where((c >= F.lit(lo).cast(df.schema[col].dataType)) & (c < F.lit(hi).cast(df.schema[col].dataType)))
+    return df.where((c >= lo) & (c < hi))
 
 
 def adjust_prices(df: DataFrame) -> DataFrame:

@@ -54,15 +54,15 @@ FACT_ROW_ORDER = (
 )
 
 
+def latest_row(df: DataFrame, order: tuple[str, ...] = FACT_ROW_ORDER) -> DataFrame:
+    """The greatest row by ``order`` (first column non-NULL), at most one row;
+    Spark runs it as a top-1 (``TakeOrderedAndProject``), not a full sort."""
+    return df.where(F.col(order[0]).isNotNull()).orderBy(*[F.desc_nulls_last(c) for c in order]).limit(1)
+
+
 def latest_metrics(facts: DataFrame, symbol: str) -> DataFrame:
     """One symbol's latest close, daily return and 30-row volatility."""
-    return (
-        for_symbol(facts, symbol)
-        .where(F.col("trading_date").isNotNull())
-        .orderBy(*[F.desc_nulls_last(c) for c in FACT_ROW_ORDER])
-        .limit(1)
-        .select("close_price", "daily_return", "volatility_30_day")
-    )
+    return latest_row(for_symbol(facts, symbol)).select("close_price", "daily_return", "volatility_30_day")
 
 
 def price_vs_averages(facts: DataFrame, symbol: str) -> DataFrame:

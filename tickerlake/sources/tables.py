@@ -53,6 +53,23 @@ def read_price_feed(spark: SparkSession, path: str) -> DataFrame:
     return feed.withColumns({c: nan_to_null(c) for c in schemas.PRICE_COLUMNS})
 
 
+def read_price_history(
+    spark: SparkSession,
+    path: str,
+    symbols: Iterable[str] | None = None,
+    fmt: str = "parquet",
+) -> DataFrame:
+    """Landed daily bars of ``symbols`` (all when None) from files of any
+    format, with the declared feed schema; malformed files fail the read."""
+    reader = spark.read.format(fmt).schema(schemas.PRICE_FEED).option("mode", "FAILFAST")
+    if fmt == "csv":
+        reader = reader.option("header", True)
+    feed = reader.load(path).withColumns({c: nan_to_null(c) for c in schemas.PRICE_COLUMNS})
+    if symbols is None:
+        return feed
+    return feed.where(F.col("symbol").isin(sorted(set(symbols))))
+
+
 def read_fetch_requests(spark: SparkSession, path: str) -> DataFrame:
     return read_declared(spark, path, schemas.FETCH_REQUESTS)
 
