@@ -47,6 +47,7 @@ CASES = {
     "metric_labels": (queries.metric_labels, sql.METRIC_LABELS_SQL),
     "market_breadth": (queries.market_breadth, sql.MARKET_BREADTH_SQL),
     "unlisted_symbols": (queries.unlisted_symbols, sql.UNLISTED_SYMBOLS_SQL),
+    "trend_changes": (queries.trend_changes, sql.TREND_CHANGES_SQL),
     "fact_staging_parity": (queries.fact_staging_parity, sql.FACT_STAGING_PARITY_SQL),
     "null_key_violations": (queries.null_key_violations, sql.NULL_KEY_VIOLATIONS_SQL),
     "duplicate_price_keys": (queries.duplicate_price_keys, sql.DUPLICATE_PRICE_KEYS_SQL),

@@ -8,7 +8,7 @@ promises an order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.expressions import percent_label, price_label
@@ -156,3 +156,41 @@ def fact_staging_parity(staged: DataFrame, dim: DataFrame, facts: DataFrame) ->
         )
     )
 
+
+
+def trend_changes(facts: DataFrame) -> DataFrame:
+    """Days on which a symbol's close crosses its 50-row average.
+
+    Each symbol contributes one observation per trading day: its greatest
+    fact row of that day by close, return, averages and volatility, so
+    repeated rows and repeated listings add no crossings. A day whose
+    ``is_trading_above_ma50`` differs from the symbol's previous day is a
+    crossing: ``direction`` is 'above' when the close moved above the
+    average, 'below' when it fell to or under it. A symbol's first day is no
+    crossing. The grouping and the window both key on the symbol, so on the
+    fact (partitioned by symbol) they add no shuffle.
+    """
+    single = (
+        facts.where(F.col("symbol").isNotNull())
+        .groupBy("symbol", "trading_date")
+        .agg(
+            F.count(F.lit(1)).alias("_rows"),
+            F.max_by(F.struct("close_price", "ma_50_day", "is_trading_above_ma50"), F.struct(*FACT_ROW_ORDER[1:6])).alias("_last"),
+        )
+    )
+    w = Window.partitionBy("symbol").orderBy("trading_date")
+    flagged = single.select(
+        "symbol",
+        "trading_date",
+        F.col("_last.close_price").alias("close_price"),
+        F.col("_last.ma_50_day").alias("ma_50_day"),
+        F.col("_last.is_trading_above_ma50").alias("above"),
+        F.lag("_last.is_trading_above_ma50").over(w).alias("was_above"),
+    )
+    return flagged.where(F.col("was_above").isNotNull() & (F.col("above") != F.col("was_above"))).select(
+        "symbol",
+        "trading_date",
+        F.when(F.col("above"), F.lit("above")).otherwise(F.lit("below")).alias("direction"),
+        "close_price",
+        "ma_50_day",
+    )

@@ -197,6 +197,11 @@ def metric_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.metric_labels(latest_snapshot(spark, tables_dir))
 
 
+def trend_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which each symbol's close crosses its 50-row average."""
+    return reports.trend_changes(PricePipeline(spark, tables_dir).facts)
+
+
 def unlisted_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = PricePipeline(spark, tables_dir)
     return reports.unlisted_symbols(p.staged, p.dimension)

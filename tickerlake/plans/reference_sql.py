@@ -526,3 +526,24 @@ UNION ALL SELECT 'mart_stock_vs_sector', (SELECT count(*) FROM vs_sector), (SELE
 UNION ALL SELECT 'mart_cumulative_performance', (SELECT count(*) FROM vs_sector), (SELECT n = 0 FROM failures)
 UNION ALL SELECT 'mart_monthly_summary', (SELECT count(*) FROM monthly), (SELECT n = 0 FROM failures)""",
 )
+
+TREND_CHANGES_SQL = _with(
+    _FACTS
+    + """,
+daily AS (
+  SELECT symbol, trading_date, close_price, ma_50_day, is_trading_above_ma50 AS above FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY symbol, trading_date
+      ORDER BY close_price DESC NULLS LAST, daily_return DESC NULLS LAST, ma_50_day DESC NULLS LAST,
+               ma_200_day DESC NULLS LAST, volatility_30_day DESC NULLS LAST) AS rn
+    FROM facts WHERE symbol IS NOT NULL
+  ) x WHERE rn = 1
+),
+flagged AS (
+  SELECT *, lag(above) OVER (PARTITION BY symbol ORDER BY trading_date) AS was_above FROM daily
+)""",
+    """
+SELECT symbol, trading_date, CASE WHEN above THEN 'above' ELSE 'below' END AS direction,
+       close_price, ma_50_day
+FROM flagged WHERE was_above IS NOT NULL AND above <> was_above""",
+)
