@@ -23,7 +23,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
@@ -71,18 +71,18 @@ def ingest(
     """Store each requested symbol's newest history in the raw store.
 
     Returns the load report (one row per fetch request) and the number of
-    rows written, counted while writing (an observed metric, so the prices
-    are computed once). Symbols whose requests delivered nothing keep their
-    stored history; a run in which no symbol delivered rows writes nothing
-    and raises. With ``report_path`` the load report is stored there too.
+    stored rows of the requested symbols. Symbols whose requests delivered
+    nothing keep their stored history; a run in which no symbol delivered
+    rows raises before writing. With ``report_path`` the load report is
+    stored there too.
     """
     report = loads.load_report(requests, feed)
-    written = Observation("ingested_rows")
-    raw = loads.raw_prices(feed, requests, as_of).observe(written, F.count(F.lit(1)).alias("rows"))
-    store.write_raw(raw, raw_path)
-    rows = written.get["rows"]
-    if rows == 0:
+    raw = loads.raw_prices(feed, requests, as_of)
+    if raw.isEmpty():
         raise NothingLoadedError("no requested symbol delivered any rows")
+    store.write_raw(raw, raw_path)
+    requested = requests.select("symbol").distinct()
+    rows = store.read_raw(spark, raw_path).join(F.broadcast(requested), "symbol", "left_semi").count()
     if report_path:
         report.coalesce(1).write.mode("overwrite").parquet(report_path)
     return report, rows
