@@ -81,17 +81,14 @@ class LandingStore:
     def ledger_versions(self) -> DataFrame | None:
         return self._read_or_none(self.ledger_dir, LEDGER)
 
-    def latest_version(self) -> tuple[int | None, int | None]:
-        """(latest ledger version, batch id it applied) or (None, None)."""
+    def versions(self) -> list[tuple[int, int]]:
+        """(version, batch id) of every committed ledger version, oldest first
+        (one row per version: a handful per run)."""
         ledger = self.ledger_versions()
         if ledger is None:
-            return None, None
-        row = ledger.select("version", "batch_id").orderBy(F.desc("version")).limit(1).collect()
-        return (row[0]["version"], row[0]["batch_id"]) if row else (None, None)
-
-    def committed(self, batch_id: int) -> bool:
-        ledger = self.ledger_versions()
-        return ledger is not None and not ledger.where(F.col("batch_id") == batch_id).isEmpty()
+            return []
+        rows = ledger.select("version", "batch_id").distinct().orderBy("version").collect()
+        return [(r["version"], r["batch_id"]) for r in rows]
 
     def current_ledger(self, version: int | None) -> DataFrame:
         ledger = self.ledger_versions()
@@ -121,8 +118,9 @@ class LandingStore:
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         """Apply one landing batch of feed rows (feed columns, NaN prices NULL)."""
-        version, last_batch = self.latest_version()
-        if self.committed(batch_id):
+        versions = self.versions()
+        version, last_batch = versions[-1] if versions else (None, None)
+        if any(b == batch_id for _, b in versions):
             if last_batch == batch_id:
                 self._copy_staged(batch_id)
             return
@@ -200,9 +198,21 @@ def landing_days(feed: DataFrame) -> list[int]:
 
 def replace_in_landing_batches(spark: SparkSession, feed: DataFrame, root: str) -> DataFrame:
     """Apply the feed to the store one landing day at a time, oldest first,
-    and return the resulting store."""
+    and return the resulting store.
+
+    The feed is first laid out below ``root`` partitioned by landing day (one
+    pass), so each batch reads only its own day's partition instead of
+    filtering the whole feed again.
+    """
     store = LandingStore(spark, root)
-    day_col = F.unix_date(utc_day("loaded_at"))
-    for day in landing_days(feed):
-        store.apply(feed.where(day_col == F.lit(day)), batch_id=day)
+    by_day = f"{store.root}/landed"
+    feed.withColumn("landed_day", F.unix_date(utc_day("loaded_at"))).write.mode("overwrite").partitionBy(
+        "landed_day"
+    ).parquet(by_day)
+    landed = spark.read.schema(
+        StructType([*schemas.PRICE_FEED.fields, StructField("landed_day", IntegerType())])
+    ).parquet(by_day)
+    days = [r["landed_day"] for r in landed.select("landed_day").distinct().orderBy("landed_day").collect()]
+    for day in days:
+        store.apply(landed.where(F.col("landed_day") == day).drop("landed_day"), batch_id=day)
     return store.read()
