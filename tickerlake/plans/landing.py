@@ -7,26 +7,29 @@ fetch must never overwrite a newer one. A load may also land in several
 batches (a second landing of the same load), and those rows extend the
 stored history of that load.
 
-Store layout below ``root``:
-
-- ``prices/symbol=.../``: the current rows of each symbol (Parquet).
-- ``ledger/version=K/``: per symbol, the current load and its fetch time,
-  plus the id of the batch that produced version K. The ledger is tiny (one
-  row per symbol) and versioned, so a crash never leaves it half-written.
-- ``staging/batch=N/``: the new content of the symbols that batch N changes.
-
-Applying batch N: (1) decide per symbol from the latest ledger and the
-batch's loads whether the batch replaces, extends or leaves its history;
-(2) write the changed symbols' new content to ``staging/batch=N``;
-(3) commit a new ledger version naming batch N; (4) copy the staged content
-into ``prices`` with dynamic partition overwrite, which rewrites only the
-changed symbols' partitions. A rerun of a committed batch only repeats step
-4 (when no later batch has committed since), so rerunning never changes
-the result; a batch interrupted before its commit is redone from scratch.
+The store is append-only; nothing is ever deleted or overwritten. Layout
+below ``root``:
+
+- ``content/batch=N/attempt=A/``: for every symbol that batch N changed,
+  its complete current rows (Parquet, one folder per batch attempt).
+- ``ledger/version=K/attempt=A/``: per symbol, its current load and fetch
+  time and the (batch, attempt) folder holding its rows, plus the id of the
+  batch that produced version K. The ledger is tiny (one row per symbol).
+
+Applying batch N: (1) decide per symbol, from the latest ledger and the
+batch's loads, whether the batch replaces, extends or leaves its history;
+(2) write the changed symbols' complete rows to a new content folder;
+(3) commit a new ledger version pointing those symbols at it. Readers join
+the latest ledger version to the content folders (partition pruning keeps
+the read to the current folders), so a half-written batch is never
+visible, a rerun of a committed batch is recognized and skipped, and a
+batch interrupted before its commit is redone from scratch.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,8 +44,19 @@ LEDGER = StructType(
         StructField("symbol", StringType()),
         StructField("load_id", LongType()),
         StructField("fetched_at", TimestampType()),
+        StructField("content_batch", LongType()),
+        StructField("content_attempt", StringType()),
         StructField("batch_id", LongType()),
         StructField("version", IntegerType()),
+        StructField("attempt", StringType()),
+    ]
+)
+
+CONTENT = StructType(
+    [
+        *[f for f in schemas.LANDED_PRICES.fields],
+        StructField("batch", LongType()),
+        StructField("attempt", StringType()),
     ]
 )
 
@@ -60,15 +74,15 @@ RESULT_COLUMNS = (
     "stock_splits",
     "load_id",
 )
+POINTER_COLUMNS = ("symbol", "load_id", "fetched_at", "content_batch", "content_attempt")
 
 
 class LandingStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.prices = f"{self.root}/prices"
+        self.content_dir = f"{self.root}/content"
         self.ledger_dir = f"{self.root}/ledger"
-        self.staging_dir = f"{self.root}/staging"
 
     def _read_or_none(self, path: str, schema: StructType) -> DataFrame | None:
         try:
@@ -93,44 +107,38 @@ class LandingStore:
     def current_ledger(self, version: int | None) -> DataFrame:
         ledger = self.ledger_versions()
         if ledger is None or version is None:
-            return self.spark.createDataFrame([], LEDGER).select("symbol", "load_id", "fetched_at")
-        return ledger.where(F.col("version") == version).select("symbol", "load_id", "fetched_at")
-
-    def stored_prices(self) -> DataFrame | None:
-        return self._read_or_none(self.prices, schemas.LANDED_PRICES)
+            return self.spark.createDataFrame([], LEDGER).select(*POINTER_COLUMNS)
+        return ledger.where(F.col("version") == version).select(*POINTER_COLUMNS)
+
+    def _current_rows(self, pointers: DataFrame) -> DataFrame:
+        content = self._read_or_none(self.content_dir, CONTENT)
+        if content is None:
+            return self.spark.createDataFrame([], schemas.LANDED_PRICES)
+        keys = pointers.select(
+            "symbol", F.col("content_batch").alias("batch"), F.col("content_attempt").alias("attempt")
+        )
+        return content.join(keys, ["symbol", "batch", "attempt"], "left_semi").select(*STORE_COLUMNS)
 
     def read(self) -> DataFrame:
         """The current store: every row of each symbol's current load."""
-        stored = self.stored_prices()
-        if stored is None:
-            stored = self.spark.createDataFrame([], schemas.LANDED_PRICES)
-        return stored.select(*RESULT_COLUMNS)
-
-    def _copy_staged(self, batch_id: int) -> None:
-        staged = self.spark.read.schema(schemas.LANDED_PRICES).parquet(f"{self.staging_dir}/batch={batch_id}")
-        (
-            staged.repartition("symbol")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("symbol")
-            .parquet(self.prices)
-        )
+        versions = self.versions()
+        pointers = self.current_ledger(versions[-1][0] if versions else None)
+        return self._current_rows(materialize_small(pointers)).select(*RESULT_COLUMNS)
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         """Apply one landing batch of feed rows (feed columns, NaN prices NULL)."""
         versions = self.versions()
-        version, last_batch = versions[-1] if versions else (None, None)
         if any(b == batch_id for _, b in versions):
-            if last_batch == batch_id:
-                self._copy_staged(batch_id)
             return
+        version = versions[-1][0] if versions else None
         previous = self.current_ledger(version)
         batch_loads = rows.groupBy("symbol", "load_id").agg(F.max("fetched_at").alias("fetched_at"))
         best = batch_loads.groupBy("symbol").agg(
             F.max_by(F.struct("load_id", "fetched_at"), F.struct("fetched_at", "load_id")).alias("b")
         ).select("symbol", F.col("b.load_id").alias("new_load"), F.col("b.fetched_at").alias("new_fetched"))
         old = previous.select(
-            "symbol", F.col("load_id").alias("old_load"), F.col("fetched_at").alias("old_fetched")
+            "symbol", F.col("load_id").alias("old_load"), F.col("fetched_at").alias("old_fetched"),
+            "content_batch", "content_attempt",
         )
         newer = F.struct("new_fetched", "new_load") > F.struct("old_fetched", "old_load")
         decisions = materialize_small(
@@ -142,6 +150,8 @@ class LandingStore:
                 .alias("mode"),
                 "new_load",
                 "new_fetched",
+                "content_batch",
+                "content_attempt",
             )
             .where(F.col("mode").isNotNull())
         )
@@ -161,32 +171,24 @@ class LandingStore:
         arriving = landed.join(
             decisions.select("symbol", F.col("new_load").alias("load_id")), ["symbol", "load_id"], "left_semi"
         ).select(*STORE_COLUMNS)
-        content = arriving
-        stored = self.stored_prices()
-        if stored is not None:
-            kept = stored.join(
-                decisions.where(F.col("mode") == "extend").select("symbol"), "symbol", "left_semi"
-            ).select(*STORE_COLUMNS)
-            content = kept.unionByName(arriving)
-        content.write.mode("overwrite").parquet(f"{self.staging_dir}/batch={batch_id}")
+        kept = self._current_rows(decisions.where(F.col("mode") == "extend"))
+        attempt = uuid.uuid4().hex
+        kept.unionByName(arriving).write.parquet(f"{self.content_dir}/batch={batch_id}/attempt={attempt}")
 
         next_version = 0 if version is None else version + 1
         changed = decisions.select(
-            "symbol", F.col("new_load").alias("load_id"), F.col("new_fetched").alias("fetched_at")
+            "symbol",
+            F.col("new_load").alias("load_id"),
+            F.col("new_fetched").alias("fetched_at"),
+            F.lit(batch_id).cast("bigint").alias("content_batch"),
+            F.lit(attempt).alias("content_attempt"),
         )
         ledger = previous.join(changed.select("symbol"), "symbol", "left_anti").unionByName(changed)
         (
-            ledger.select(
-                "symbol",
-                "load_id",
-                "fetched_at",
-                F.lit(batch_id).cast("bigint").alias("batch_id"),
-            )
+            ledger.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .coalesce(1)
-            .write.mode("overwrite")
-            .parquet(f"{self.ledger_dir}/version={next_version}")
+            .write.parquet(f"{self.ledger_dir}/version={next_version}/attempt={uuid.uuid4().hex}")
         )
-        self._copy_staged(batch_id)
 
 
 def landing_days(feed: DataFrame) -> list[int]:
@@ -205,10 +207,8 @@ def replace_in_landing_batches(spark: SparkSession, feed: DataFrame, root: str)
     filtering the whole feed again.
     """
     store = LandingStore(spark, root)
-    by_day = f"{store.root}/landed"
-    feed.withColumn("landed_day", F.unix_date(utc_day("loaded_at"))).write.mode("overwrite").partitionBy(
-        "landed_day"
-    ).parquet(by_day)
+    by_day = f"{store.root}/landed/{uuid.uuid4().hex}"
+    feed.withColumn("landed_day", F.unix_date(utc_day("loaded_at"))).write.partitionBy("landed_day").parquet(by_day)
     landed = spark.read.schema(
         StructType([*schemas.PRICE_FEED.fields, StructField("landed_day", IntegerType())])
     ).parquet(by_day)
