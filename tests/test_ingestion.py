@@ -128,16 +128,25 @@ def test_raw_store_replaces_only_written_symbols(spark, scratch):
 def test_raw_store_merges_added_columns(spark, scratch):
     path = f"{scratch}/raw"
     base = "symbol string, date date, open double, high double, low double, close double, volume long"
-    spark.createDataFrame([("AAA", dt.date(2024, 1, 1), 1.0, 1.0, 1.0, 1.0, 1)], base).write.partitionBy("symbol").parquet(path)
-    spark.createDataFrame([("0700", dt.date(2024, 1, 1), 1.0, 1.0, 1.0, 1.0, 1, 2.0)], base + ", stock_splits double").write.mode(
-        "append"
-    ).partitionBy("symbol").parquet(path)
+    store.write_raw(spark.createDataFrame([("AAA", dt.date(2024, 1, 1), 1.0, 1.0, 1.0, 1.0, 1)], base), path)
+    store.write_raw(
+        spark.createDataFrame([("0700", dt.date(2024, 1, 1), 1.0, 1.0, 1.0, 1.0, 1, 2.0)], base + ", stock_splits double"),
+        path,
+    )
     merged = store.read_raw(spark, path, merge_schema=True)
     assert "stock_splits" in merged.columns
     assert sorted(r["symbol"] for r in merged.collect()) == ["0700", "AAA"]
     assert staging.stage_prices(merged).columns == schemas.STAGED_PRICES.names
 
 
+def test_published_tables_keep_earlier_versions(spark, scratch):
+    path = f"{scratch}/mart"
+    first = store.publish_table(spark.createDataFrame([(1,)], "x int"), path)
+    store.publish_table(spark.createDataFrame([(2,), (3,)], "x int"), path)
+    assert sorted(r["x"] for r in store.read_table(spark, path).collect()) == [2, 3]
+    assert [r["x"] for r in spark.read.parquet(first).collect()] == [1]
+
+
 def brute_force_late(loads_rows):
     out = {}
     for lid, sym, fetched, landed in loads_rows:

@@ -57,7 +57,9 @@ REFRESH_SUMMARY = StructType(
     ]
 )
 
-PROGRESS = StructType([StructField("step", StringType()), StructField("row_count", LongType())])
+PROGRESS = StructType(
+    [StructField("run", StringType()), StructField("step", StringType()), StructField("row_count", LongType())]
+)
 
 
 def ingest(
@@ -67,6 +69,7 @@ def ingest(
     raw_path: str,
     as_of: str | dt.date = DEFAULT_AS_OF,
     report_path: str | None = None,
+    run: str | None = None,
 ) -> tuple[DataFrame, int]:
     """Store each requested symbol's newest history in the raw store.
 
@@ -80,39 +83,40 @@ def ingest(
     raw = loads.raw_prices(feed, requests, as_of)
     if raw.isEmpty():
         raise NothingLoadedError("no requested symbol delivered any rows")
-    store.write_raw(raw, raw_path)
-    requested = requests.select("symbol").distinct()
-    rows = store.read_raw(spark, raw_path).join(F.broadcast(requested), "symbol", "left_semi").count()
+    run = store.write_raw(raw, raw_path, run)
+    rows = spark.read.schema(raw.schema).parquet(f"{raw_path}/run={run}").count()
     if report_path:
-        report.coalesce(1).write.mode("overwrite").parquet(report_path)
+        report.coalesce(1).write.parquet(report_path)
     return report, rows
 
 
 class RefreshProgress:
-    """Steps of one refresh output folder that completed, with their row counts."""
+    """Steps of one refresh run that completed, with their row counts, kept
+    in an append-only log below the output folder."""
 
-    def __init__(self, spark: SparkSession, out_dir: str):
+    def __init__(self, spark: SparkSession, out_dir: str, run: str):
         self.spark = spark
         self.path = f"{out_dir}/_progress"
+        self.run = run
 
     def done(self) -> dict[str, int]:
         try:
-            rows = self.spark.read.schema(PROGRESS).parquet(self.path).collect()
+            rows = self.spark.read.schema(PROGRESS).parquet(self.path).where(F.col("run") == self.run).collect()
         except AnalysisException:
             return {}
         return {r["step"]: r["row_count"] for r in rows}
 
     def record(self, step: str, row_count: int) -> None:
-        self.spark.createDataFrame([(step, row_count)], PROGRESS).coalesce(1).write.mode("append").parquet(
-            self.path
-        )
+        self.spark.createDataFrame([(self.run, step, row_count)], PROGRESS).coalesce(1).write.mode(
+            "append"
+        ).parquet(self.path)
 
 
 def _store_table(spark, progress, done, name, df, path, sort_by=()) -> int:
     if name in done:
         return done[name]
-    store.publish_table(df, path, sort_by)
-    count = spark.read.parquet(path).count()
+    target = store.publish_table(df, path, sort_by)
+    count = spark.read.parquet(target).count()
     progress.record(name, count)
     return count
 
@@ -123,22 +127,33 @@ def daily_refresh(
     out_dir: str,
     as_of: str | dt.date = DEFAULT_AS_OF,
     stop_after: str | None = None,
+    run: str | None = None,
 ) -> DataFrame:
-    """Run (or resume) the full refresh into ``out_dir``.
-
-    Returns one row per stored relation: its row count on this input and
-    whether it was written. ``stop_after`` ends the run after the named
-    step, leaving the rest to a later resume.
+    """Run (or, given the ``run`` id of an unfinished run, resume) the full
+    refresh into ``out_dir``.
+
+    Every table is stored as a new version named by the run id; the marts
+    are published only when all checks pass, so a failing run leaves the
+    previously published marts current. Returns one row per stored
+    relation: its row count on this input and whether it was written.
+    ``stop_after`` ends the run after the named step, leaving the rest to a
+    later resume with the same ``run``.
     """
     t = PriceTables(spark, tables_dir)
-    progress = RefreshProgress(spark, out_dir)
+    progress = RefreshProgress(spark, out_dir, run or store.new_version_id())
     done = progress.done()
     raw_path = f"{out_dir}/raw_prices"
     paths = {name: f"{out_dir}/{name}" for name in MART_TABLES}
 
     if "raw_prices" not in done:
         _, raw_rows = ingest(
-            spark, t.price_feed, t.fetch_requests, raw_path, as_of, report_path=f"{out_dir}/load_report"
+            spark,
+            t.price_feed,
+            t.fetch_requests,
+            raw_path,
+            as_of,
+            report_path=f"{out_dir}/load_report/run={progress.run}",
+            run=progress.run,
         )
         progress.record("raw_prices", raw_rows)
         done["raw_prices"] = raw_rows
@@ -214,7 +229,9 @@ def append_new_days(
     cutoff: str | dt.date,
     history_rows: int = 199,
 ) -> DataFrame:
-    """Append fact rows for the staged days after ``cutoff`` to a stored fact.
+    """Append fact rows for the staged days after ``cutoff`` to the current
+    version of the fact table at ``fact_path`` (appending adds files; rows on
+    or before the cutoff are untouched).
 
     Only each symbol's last ``history_rows`` staged rows on or before the
     cutoff (the longest frame minus one) are read back, so the windows of
@@ -236,7 +253,7 @@ def append_new_days(
     new_facts = metrics.price_facts(new_metrics, dim)
     shared_work_dir(spark)
     new_facts = new_facts.checkpoint(eager=True)
-    new_facts.write.mode("append").parquet(fact_path)
+    new_facts.write.mode("append").parquet(store.current_version(spark, fact_path))
     return new_facts
 
 
@@ -254,5 +271,5 @@ def incremental_price_facts(spark: SparkSession, tables_dir: str, cutoff: str =
     full = metrics.price_facts(metrics.price_metrics(staged), dim)
     store.publish_table(full.where(F.col("trading_date") <= F.lit(day)), fact_path, ("symbol", "trading_date"))
     append_new_days(spark, fact_path, staged, dim, day)
-    stored = spark.read.schema(schemas.PRICE_FACTS).parquet(fact_path)
+    stored = store.read_table(spark, fact_path, schemas.PRICE_FACTS)
     return stored.where(F.col("trading_date") > F.lit(day))

@@ -1,43 +1,76 @@
 """The raw price store, published marts, views, SQL and JDBC.
 
-The raw store is one Parquet dataset partitioned by ``symbol``. Writing
-uses dynamic partition overwrite, so a write replaces the whole history of
-each symbol present in the written rows and leaves every other symbol's
-partition untouched. Reads declare ``symbol`` as a string, so a ticker
-such as ``0700`` is not turned into a number by partition inference, and
-filter on it, so partition pruning reads only the listed symbols.
+Both stores are append-only: a write adds a new version and never deletes
+or overwrites files, and a small manifest says which version is current.
+
+- Raw store: ``path/run=R/symbol=S/`` holds the rows written by run R for
+  symbol S, and ``path/_manifest`` lists (symbol, run) for each write. A
+  symbol's current history is the one of its latest run, so a write
+  replaces the history of exactly the symbols it contains and leaves every
+  other symbol's history current. Reads join the latest run per symbol to
+  the partitioned data, so partition pruning reads only current folders.
+- Marts: ``path/version=V/`` holds one full version of a table and
+  ``path/_published`` logs versions in publishing order; the last one is
+  current, so publishing is atomic for readers and a refresh that stops
+  before publishing leaves the previous version current.
+
+Partition values are declared as strings, so a ticker such as ``0700`` is
+not turned into a number by partition inference.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from tickerlake import schemas
+from tickerlake.operators.joins import broadcast_if_within
+
+MANIFEST = StructType([StructField("symbol", StringType()), StructField("run", StringType())])
+PUBLISHED = StructType([StructField("version", StringType()), StructField("published_at", TimestampType())])
 
 
 class MissingSymbolsError(LookupError):
     """Listed symbols have no stored raw prices."""
 
 
-def write_raw(df: DataFrame, path: str) -> None:
-    """Replace the stored history of every symbol present in ``df``.
+def new_version_id() -> str:
+    """A version id that sorts in creation order (UTC time, then a random suffix)."""
+    now = dt.datetime.now(dt.timezone.utc)
+    return f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
 
-    Rows are clustered by symbol before the write, so each symbol's
-    partition is written as one file by one task rather than one file per
-    input partition.
+def write_raw(df: DataFrame, path: str, run: str | None = None) -> str:
+    """Store ``df`` as run ``run`` of the raw store, making it the current
+    history of every symbol it contains. Returns the run id.
+
+    Rows are clustered by symbol before the write, so each symbol's folder
+    is written as one file by one task rather than one file per input
+    partition.
     """
+    run = run or new_version_id()
+    target = f"{path}/run={run}"
     (
         df.repartition("symbol")
         .sortWithinPartitions("symbol", "date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("symbol")
-        .parquet(path)
+        .write.partitionBy("symbol")
+        .parquet(target)
     )
+    spark = df.sparkSession
+    written = spark.read.schema(df.schema).parquet(target).select("symbol").distinct()
+    written.withColumn("run", F.lit(run)).coalesce(1).write.mode("append").parquet(f"{path}/_manifest")
+    return run
+
+
+def current_runs(spark: SparkSession, path: str) -> DataFrame:
+    """Per symbol, the run holding its current history."""
+    manifest = spark.read.schema(MANIFEST).parquet(f"{path}/_manifest")
+    return manifest.groupBy("symbol").agg(F.max("run").alias("run"))
 
 
 def read_raw(
@@ -47,24 +80,58 @@ def read_raw(
     schema: StructType = schemas.RAW_PRICES,
     merge_schema: bool = False,
 ) -> DataFrame:
-    """Stored raw prices, optionally only of ``symbols`` (pruned partitions).
+    """Current stored raw prices, optionally only of ``symbols``.
 
-    With ``merge_schema`` the stored files may differ in their columns (a
-    column added by a later load); the merged schema is read with ``symbol``
-    declared as a string.
+    With ``merge_schema`` the stored runs may differ in their columns (a
+    column added by a later load); the merged schema is read with the
+    partition columns declared as strings.
     """
+    partition_fields = [StructField("run", StringType()), schemas.RAW_PRICES["symbol"]]
     if merge_schema:
         merged = spark.read.option("mergeSchema", True).parquet(path).schema
-        fields = [f for f in merged.fields if f.name != "symbol"]
-        schema = StructType([*fields, schemas.RAW_PRICES["symbol"]])
+        fields = [f for f in merged.fields if f.name not in ("symbol", "run")]
+        schema = StructType([*fields, *partition_fields])
         reader = spark.read.option("mergeSchema", True).schema(schema)
     else:
-        reader = spark.read.schema(schema)
-    raw = reader.parquet(path)
-    if symbols is None:
-        return raw
-    wanted = sorted(set(symbols))
-    return raw.where(F.col("symbol").isin(wanted))
+        fields = [f for f in schema.fields if f.name not in ("symbol", "run")]
+        reader = spark.read.schema(StructType([*fields, *partition_fields]))
+    current = current_runs(spark, path)
+    if symbols is not None:
+        current = current.where(F.col("symbol").isin(sorted(set(symbols))))
+    raw = reader.parquet(path).join(broadcast_if_within(current), ["symbol", "run"], "left_semi")
+    columns = [f.name for f in fields] + ["symbol"]
+    return raw.select(*columns)
+
+
+def publish_table(df: DataFrame, path: str, sort_by: Iterable[str] = (), version: str | None = None) -> str:
+    """Store ``df`` as a new version of the table at ``path`` and make it
+    current. Returns the folder of the new version."""
+    version = version or new_version_id()
+    target = f"{path}/version={version}"
+    keys = list(sort_by)
+    out = df.sortWithinPartitions(*keys) if keys else df
+    out.write.parquet(target)
+    spark = df.sparkSession
+    stamp = dt.datetime.now(dt.timezone.utc)
+    spark.createDataFrame([(version, stamp)], PUBLISHED).coalesce(1).write.mode("append").parquet(
+        f"{path}/_published"
+    )
+    return target
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """Folder of the current (last published) version of a table."""
+    log = spark.read.schema(PUBLISHED).parquet(f"{path}/_published")
+    row = log.orderBy(F.desc("published_at"), F.desc("version")).limit(1).collect()
+    if not row:
+        raise LookupError(f"no published version of {path}")
+    return f"{path}/version={row[0]['version']}"
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The current version of a published table."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(current_version(spark, path))
 
 
 def missing_symbols(listed: DataFrame, raw: DataFrame) -> DataFrame:
@@ -97,13 +164,6 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def publish_table(df: DataFrame, path: str, sort_by: Iterable[str] = ()) -> None:
-    """Store a mart as a full replacement, unpartitioned, sorted within files."""
-    keys = list(sort_by)
-    out = df.sortWithinPartitions(*keys) if keys else df
-    out.write.mode("overwrite").parquet(path)
-
-
 def query(spark: SparkSession, sql: str, **params) -> DataFrame:
     """Run SQL against the published views with named parameters bound."""
     return spark.sql(sql, args=params or None)
