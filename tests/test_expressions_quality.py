@@ -12,6 +12,7 @@ from tickerlake.functions.expressions import percent_label, price_label, running
 from tickerlake.operators import metrics, quality, staging
 from test_golden import CLOSES, LISTINGS, dim_frame, staged_frame
 
+# Tickers, company names, prices and landing times in this file are made up for the test.
 D = dt.date
 
 

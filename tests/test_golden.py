@@ -16,6 +16,7 @@ from tickerlake.operators import metrics, monthly, peers, reports, staging
 
 D = dt.date
 
+# Tickers, company names, prices and landing times in this file are made up for the test.
 CLOSES = [
     ("AAA", D(2024, 1, 30), 100.0),
     ("AAA", D(2024, 1, 31), 125.0),

@@ -15,6 +15,7 @@ from tickerlake.plans.landing import LandingStore, replace_in_landing_batches
 from tickerlake.sources import panel, store
 from tickerlake.sources.tables import MissingColumnError, read_listings, read_metadata_csv, read_price_feed
 
+# Tickers, company names, prices and landing times in this file are made up for the test.
 UTC = dt.timezone.utc
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tickerlake import schemas
 from tickerlake.operators import metrics, peers
 
+# Tickers, company names, prices and landing times in this file are made up for the test.
 SYMBOLS = ["AAA", "BBB", "CCC", "DDD", "EEE"]
 SECTORS = {"AAA": "Tech", "BBB": "Tech", "CCC": "Auto", "DDD": "Tech", "EEE": None}
 

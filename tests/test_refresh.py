@@ -10,6 +10,7 @@ from tickerlake import schemas
 from tickerlake.plans.jobs import MART_TABLES, daily_refresh
 from tickerlake.sources import store
 
+# Tickers, company names, prices and landing times in this file are made up for the test.
 UTC = dt.timezone.utc
 
 
