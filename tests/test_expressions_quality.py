@@ -98,3 +98,12 @@ def test_clean_panel_passes(spark):
     dim = staging.stock_dimension(dim_frame(spark))
     facts = metrics.price_facts(metrics.price_metrics(staged), dim)
     assert all(r["passed"] for r in quality.quality_report(staged, dim, facts).collect())
+
+
+def test_require_rows_rejects_empty(spark):
+    import pytest
+
+    empty = spark.createDataFrame([], schemas.STAGED_PRICES)
+    with pytest.raises(ValueError, match="staged prices"):
+        quality.require_rows(empty, "staged prices")
+    assert quality.require_rows(staged_frame(spark), "staged prices").count() == len(CLOSES)
