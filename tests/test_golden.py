@@ -184,3 +184,23 @@ def test_dimension_keeps_every_row(spark):
     dim = staging.stock_dimension(dim_frame(spark, rows))
     assert dim.count() == 6
     assert dim.collect()[-1] == Row(symbol=None, company_name="Nobody", sector=None, industry=None)
+
+
+@pytest.mark.parametrize("short_rows,long_rows", [(20, 100), (20, 70), (3, 7)])
+def test_long_average_matches_direct_frame(spark, short_rows, long_rows):
+    from pyspark.sql import functions as F
+
+    from tickerlake.functions.expressions import moving_average, price_window
+
+    closes = [("ONE", D(2020, 1, 1) + dt.timedelta(days=i), None if i % 17 == 5 else float((i * 37) % 101 + 1)) for i in range(260)]
+    staged = staged_frame(spark, closes)
+    got = metrics.price_metrics(staged, short_rows, long_rows, 10, ("s", "l", "v")).select("trading_date", "s", "l")
+    direct = staged.select(
+        "trading_date",
+        moving_average("close_price", price_window(), short_rows).alias("s0"),
+        moving_average("close_price", price_window(), long_rows).alias("l0"),
+    )
+    rows = got.join(direct, "trading_date").collect()
+    assert len(rows) == 260
+    for r in rows:
+        assert approx(r["s"], r["s0"]) and approx(r["l"], r["l0"])
