@@ -62,6 +62,10 @@ CASES = {
     "daily_refresh": (jobs.daily_refresh_run, sql.DAILY_REFRESH_SQL),
     "incremental_price_facts": (jobs.incremental_price_facts, sql.FACTS_AFTER_CUTOFF_SQL),
     "replace_symbol_history": (jobs.replace_symbol_history, sql.NEWEST_LOAD_ROWS_SQL),
+    "price_facts_table": (jobs.price_facts_table, sql.PRICE_FACTS_SQL),
+    "stock_vs_sector_table": (jobs.stock_vs_sector_table, sql.STOCK_VS_SECTOR_SQL),
+    "cumulative_alpha_table": (jobs.cumulative_alpha_table, sql.CUMULATIVE_ALPHA_SQL),
+    "monthly_summary_table": (jobs.monthly_summary_table, sql.MONTHLY_SUMMARY_SQL),
 }
 
 

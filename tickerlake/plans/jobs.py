@@ -31,7 +31,7 @@ from tickerlake import schemas
 from tickerlake.functions.expressions import price_window
 from tickerlake.operators import loads, metrics, monthly, peers, quality, staging
 from tickerlake.plans.landing import replace_in_landing_batches
-from tickerlake.plans.pipeline import DEFAULT_AS_OF
+from tickerlake.plans.pipeline import DEFAULT_AS_OF, PricePipeline
 from tickerlake.session import new_run_dir, shared_work_dir
 from tickerlake.sources import store
 from tickerlake.sources.tables import PriceTables
@@ -210,6 +210,36 @@ def ingest_run(spark: SparkSession, tables_dir: str, as_of: str | dt.date = DEFA
     return store.read_raw(spark, raw_path).select(*loads.RAW_COLUMNS)
 
 
+def _published(spark: SparkSession, df: DataFrame, table: str, sort_by: tuple[str, ...]) -> DataFrame:
+    path = f"{new_run_dir(spark, 'marts')}/{table}"
+    store.publish_table(df, path, sort_by)
+    return store.read_table(spark, path, df.schema)
+
+
+def price_facts_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the daily fact, store it as the fct_stock_prices table and return it as stored."""
+    facts = PricePipeline(spark, tables_dir).facts
+    return _published(spark, facts, "fct_stock_prices", ("symbol", "trading_date"))
+
+
+def stock_vs_sector_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the sector-relative daily alpha, store it as mart_stock_vs_sector, return it as stored."""
+    vs = PricePipeline(spark, tables_dir).vs_sector
+    return _published(spark, vs, "mart_stock_vs_sector", ("symbol", "trading_date"))
+
+
+def cumulative_alpha_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build cumulative alpha, store it as mart_cumulative_performance, return it as stored."""
+    cumulative = PricePipeline(spark, tables_dir).cumulative
+    return _published(spark, cumulative, "mart_cumulative_performance", ("symbol", "trading_date"))
+
+
+def monthly_summary_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the monthly summary, store it as mart_monthly_summary, return it as stored."""
+    summary = PricePipeline(spark, tables_dir).monthly
+    return _published(spark, summary, "mart_monthly_summary", ("symbol", "month_start"))
+
+
 def daily_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The scheduled refresh of the tables in ``tables_dir`` into a fresh run folder."""
     return daily_refresh(spark, tables_dir, new_run_dir(spark, "daily_refresh"))
