@@ -234,3 +234,26 @@ def test_unpivot_keeps_null_values_and_views_answer_sql(spark):
     store.publish_view(wide, "wide_prices")
     got = store.query(spark, "SELECT close_price FROM wide_prices WHERE trading_date = :day", day=dt.date(2024, 1, 2))
     assert got.collect()[0]["close_price"] == 1.0
+
+
+@pytest.mark.parametrize("bucket_minutes", [1, 60, 1440])
+def test_late_landed_loads_random_against_brute_force(spark, bucket_minutes):
+    import random
+
+    rng = random.Random(7)
+    base = dt.datetime(2025, 12, 2, tzinfo=UTC)
+    rows, loads_rows = [], []
+    for i in range(80):
+        sym = rng.choice(["AAA", "BBB", "CCC"])
+        fetched = base + dt.timedelta(minutes=rng.choice([0, 0, 30]) + 60 * rng.randint(0, 96))
+        # Most loads land minutes later; some land days late, a few before their fetch time.
+        delay = rng.choice([5, 10, 20, 60 * 24 * rng.randint(1, 3), -90])
+        landed = fetched + dt.timedelta(minutes=delay)
+        rows.append(feed_row(1000 + i, sym, dt.date(2025, 1, 2), 1.0, fetched=fetched, landed=landed))
+        loads_rows.append((1000 + i, sym, fetched, landed))
+    got = {
+        r["load_id"]: r["newer_loads"]
+        for r in loads.late_landed_loads(feed_frame(spark, rows), bucket_minutes=bucket_minutes).collect()
+    }
+    assert got == brute_force_late(loads_rows)
+    assert got

@@ -13,10 +13,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_bounded
+from tickerlake.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_bounded, broadcast_if_within
 
 DEFAULT_HISTORY_MONTHS = 60
 
@@ -206,60 +206,61 @@ def run_load_summary(report: DataFrame) -> DataFrame:
     )
 
 
-def late_landed_loads(feed: DataFrame, levels: int = 24) -> DataFrame:
+def late_landed_loads(feed: DataFrame, bucket_minutes: int = 60) -> DataFrame:
     """Loads that landed after a newer fetch of the same symbol had landed.
 
     A load L is late when some load M of the symbol was fetched later (greater
     fetched_at, ties: greater load_id) yet landed strictly earlier;
-    ``newer_loads`` counts those M. This is a dominance count, computed
-    without pairing loads: rank each symbol's loads by fetch order, cover the
-    ranks above L's with at most ``levels`` disjoint dyadic rank blocks, and
-    count, inside each block, the loads landed before L with a running
-    window. Work is O(loads * levels); ranks must stay below 2**levels.
+    ``newer_loads`` counts those M.
+
+    Computed as a band join, without ranking a symbol's loads in one task:
+    with ``lag`` the symbol's smallest observed (landed - fetched) time, any
+    such M satisfies fetched_L <= fetched_M < landed_L - lag, because
+    fetched_M + lag <= landed_M < landed_L. Each load's band is cut into
+    fetch-time buckets of ``bucket_minutes`` and equi-joined on (symbol,
+    bucket) with the loads fetched in that bucket, and the exact conditions
+    are applied to those candidates only. A join partition holds one bucket
+    of one symbol's fetches, so a symbol fetched very often is spread over
+    many tasks; an on-time load's band covers one or two buckets.
     """
+    width = bucket_minutes * 60_000_000
     loads = feed.groupBy("load_id", "symbol").agg(
         F.max("fetched_at").alias("fetched_at"), F.min("loaded_at").alias("landed_at")
     )
-    ranked = loads.withColumn(
-        "rank",
-        F.row_number().over(Window.partitionBy("symbol").orderBy("fetched_at", "load_id")),
-    ).withColumn("landed_us", F.unix_micros("landed_at"))
-    ranked = ranked.withColumn(
-        "rank", F.when(F.col("rank") < F.lit(1 << levels), F.col("rank")).otherwise(
-            F.raise_error(F.lit(f"more than {1 << levels} loads of one symbol"))
-        )
+    timed = loads.select(
+        "load_id",
+        "symbol",
+        F.unix_micros("fetched_at").alias("fetched_us"),
+        F.unix_micros("landed_at").alias("landed_us"),
     )
-    level = F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("level")
-    members = ranked.select("symbol", "landed_us", level, F.col("rank")).select(
+    lag = timed.groupBy("symbol").agg(F.min(F.col("landed_us") - F.col("fetched_us")).alias("lag_us"))
+    probes = timed.join(broadcast_if_within(lag), "symbol").select(
         "symbol",
-        "level",
-        F.expr("shiftright(rank, level)").alias("block"),
-        "landed_us",
-        F.lit(1).alias("member"),
-        F.lit(None).cast("bigint").alias("load_id"),
+        F.col("load_id").alias("probe_id"),
+        F.col("fetched_us").alias("probe_fetched"),
+        F.col("landed_us").alias("probe_landed"),
+        F.explode(
+            F.sequence(
+                F.floor(F.col("fetched_us") / width),
+                F.floor((F.col("landed_us") - F.col("lag_us") - 1) / width),
+            )
+        ).alias("bucket"),
     )
-    probes = (
-        ranked.select("symbol", "landed_us", "load_id", "rank", level)
-        .where((F.expr("shiftright(rank, level)") % 2) == 0)
-        .select(
-            "symbol",
-            "level",
-            (F.expr("shiftright(rank, level)") + 1).alias("block"),
-            "landed_us",
-            F.lit(0).alias("member"),
-            "load_id",
-        )
+    members = timed.select(
+        "symbol",
+        "load_id",
+        "fetched_us",
+        "landed_us",
+        F.floor(F.col("fetched_us") / width).alias("bucket"),
     )
-    earlier = Window.partitionBy("symbol", "level", "block").orderBy("landed_us").rangeBetween(
-        Window.unboundedPreceding, -1
+    newer_fetch = (F.col("fetched_us") > F.col("probe_fetched")) | (
+        (F.col("fetched_us") == F.col("probe_fetched")) & (F.col("load_id") > F.col("probe_id"))
     )
     counted = (
-        members.unionByName(probes)
-        .withColumn("landed_before", F.coalesce(F.sum("member").over(earlier), F.lit(0)))
-        .where(F.col("member") == 0)
-        .groupBy("load_id")
-        .agg(F.sum("landed_before").cast("bigint").alias("newer_loads"))
-        .where(F.col("newer_loads") > 0)
+        probes.join(members, ["symbol", "bucket"])
+        .where(newer_fetch & (F.col("landed_us") < F.col("probe_landed")))
+        .groupBy(F.col("probe_id").alias("load_id"))
+        .agg(F.count(F.lit(1)).alias("newer_loads"))
     )
     return counted.join(loads, "load_id").select(
         "load_id", "symbol", "fetched_at", "landed_at", "newer_loads"
