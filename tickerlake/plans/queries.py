@@ -85,10 +85,12 @@ def merge_feed_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stage_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staged price panel: one row per raw row, renamed to the staging columns."""
     return PricePipeline(spark, tables_dir).staged
 
 
 def price_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Previous close, 50/200-row averages, 30-row volatility and daily return per staged row."""
     return PricePipeline(spark, tables_dir).metrics
 
 
@@ -105,14 +107,17 @@ def price_metrics_custom_frames(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def stock_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Symbol, company name, sector and industry of every listing row."""
     return PricePipeline(spark, tables_dir).dimension
 
 
 def price_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily fact: metrics with company attributes and the two trend flags."""
     return PricePipeline(spark, tables_dir).facts
 
 
 def market_breadth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per trading date: rows above their 50-row average and rows moving up, down or flat."""
     return metrics.market_breadth(PricePipeline(spark, tables_dir).facts)
 
 
@@ -120,14 +125,17 @@ def market_breadth(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stock_vs_sector(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each fact row's daily return against its sector's equal-weight average."""
     return PricePipeline(spark, tables_dir).vs_sector
 
 
 def stock_vs_industry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each fact row's daily return against its industry's equal-weight average."""
     return PricePipeline(spark, tables_dir).vs_industry
 
 
 def sector_daily_return(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Equal-weight mean return per trading date and sector, with row counts."""
     return peers.peer_daily_return(PricePipeline(spark, tables_dir).facts, "sector")
 
 
@@ -137,24 +145,29 @@ def cumulative_alpha(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def industry_cumulative_alpha(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running total of each symbol's excess return over its industry."""
     return peers.cumulative_alpha(
         PricePipeline(spark, tables_dir).vs_industry, "excess_return_vs_industry"
     )
 
 
 def cumulative_alpha_since(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cumulative alpha summed only from the first day of the rebased view."""
     return peers.cumulative_alpha_since(PricePipeline(spark, tables_dir).vs_sector, ALPHA_SINCE)
 
 
 def sector_alpha_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per date and sector: members and the sum of excess returns (zero up to rounding)."""
     return peers.sector_alpha_balance(PricePipeline(spark, tables_dir).vs_sector)
 
 
 def alpha_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top five symbols per sector by their latest cumulative alpha."""
     return peers.alpha_leaders(PricePipeline(spark, tables_dir).vs_sector)
 
 
 def monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol and month: close mean, max and min, summed return and return deviation."""
     return PricePipeline(spark, tables_dir).monthly
 
 
@@ -162,38 +175,47 @@ def monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def alpha_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cumulative alpha of every symbol, ordered by date then symbol."""
     return reports.alpha_series(PricePipeline(spark, tables_dir).cumulative)
 
 
 def symbol_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct symbols of the stock dimension, ascending, NULL last."""
     return reports.symbol_list(PricePipeline(spark, tables_dir).dimension)
 
 
 def distinct_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct symbols that have staged prices."""
     return reports.distinct_symbols(PricePipeline(spark, tables_dir).staged)
 
 
 def latest_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report symbol's latest close, daily return and 30-row volatility."""
     return reports.latest_metrics(PricePipeline(spark, tables_dir).facts, REPORT_SYMBOL)
 
 
 def price_vs_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report symbol's close with its 50- and 200-row averages, by date."""
     return reports.price_vs_averages(PricePipeline(spark, tables_dir).facts, REPORT_SYMBOL)
 
 
 def price_vs_averages_long(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report symbol's close and averages as (date, metric, value) rows."""
     return reports.price_vs_averages_long(PricePipeline(spark, tables_dir).facts, REPORT_SYMBOL)
 
 
 def volatility_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly return volatility of every symbol, ordered by month then symbol."""
     return reports.volatility_series(PricePipeline(spark, tables_dir).monthly)
 
 
 def latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every symbol's fact row on its latest trading date."""
     return reports.latest_snapshot(PricePipeline(spark, tables_dir).facts)
 
 
 def metric_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dollar and percent labels of each symbol's latest close and return."""
     return reports.metric_labels(latest_snapshot(spark, tables_dir))
 
 
@@ -203,11 +225,13 @@ def trend_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unlisted_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Priced symbols without a dimension row, with row counts and date span."""
     p = PricePipeline(spark, tables_dir)
     return reports.unlisted_symbols(p.staged, p.dimension)
 
 
 def fact_staging_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol: staged rows, dimension rows and fact rows."""
     p = PricePipeline(spark, tables_dir)
     return reports.fact_staging_parity(p.staged, p.dimension, p.facts)
 
@@ -216,22 +240,27 @@ def fact_staging_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failure count and pass flag of each of the nine data checks."""
     p = PricePipeline(spark, tables_dir)
     return quality.quality_report(p.staged, p.dimension, p.facts)
 
 
 def null_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows failing a not-null check on staged prices or the fact, per check."""
     p = PricePipeline(spark, tables_dir)
     return quality.null_key_violations(p.staged, p.facts)
 
 
 def duplicate_price_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Symbol-and-date keys occurring in more than one staged row."""
     return quality.duplicate_price_keys(PricePipeline(spark, tables_dir).staged)
 
 
 def duplicate_listing_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Symbols occurring in more than one dimension row."""
     return quality.duplicate_listing_symbols(PricePipeline(spark, tables_dir).dimension)
 
 
 def nonpositive_close_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged rows whose close is zero or negative."""
     return quality.nonpositive_close_prices(PricePipeline(spark, tables_dir).staged)
