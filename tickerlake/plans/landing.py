@@ -111,9 +111,20 @@ class LandingStore:
         return ledger.where(F.col("version") == version).select(*POINTER_COLUMNS)
 
     def _current_rows(self, pointers: DataFrame) -> DataFrame:
+        """Rows of the content folders that ``pointers`` name, per symbol.
+
+        The referenced folders (at most one per applied batch) are listed
+        first and turned into partition filters, so only those folders are
+        read however much history the store holds.
+        """
         content = self._read_or_none(self.content_dir, CONTENT)
-        if content is None:
+        folders = pointers.select("content_batch", "content_attempt").distinct().collect()
+        if content is None or not folders:
             return self.spark.createDataFrame([], schemas.LANDED_PRICES)
+        content = content.where(
+            F.col("batch").isin(sorted({r["content_batch"] for r in folders}))
+            & F.col("attempt").isin(sorted({r["content_attempt"] for r in folders}))
+        )
         keys = pointers.select(
             "symbol", F.col("content_batch").alias("batch"), F.col("content_attempt").alias("attempt")
         )

@@ -98,7 +98,13 @@ def read_raw(
     current = current_runs(spark, path)
     if symbols is not None:
         current = current.where(F.col("symbol").isin(sorted(set(symbols))))
-    raw = reader.parquet(path).join(broadcast_if_within(current), ["symbol", "run"], "left_semi")
+    # One run per ingest: listing the current runs first lets partition
+    # filters skip the folders of superseded runs.
+    runs = sorted(r["run"] for r in current.select("run").distinct().collect())
+    stored = reader.parquet(path).where(F.col("run").isin(runs))
+    if symbols is not None:
+        stored = stored.where(F.col("symbol").isin(sorted(set(symbols))))
+    raw = stored.join(broadcast_if_within(current), ["symbol", "run"], "left_semi")
     columns = [f.name for f in fields] + ["symbol"]
     return raw.select(*columns)
 
