@@ -30,6 +30,12 @@ from tickerlake.functions.expressions import (
 from tickerlake.operators.joins import broadcast_if_within
 
 
+# Closes are summed as exact decimals (18 fractional digits), so a frame's
+# sum is exact for cent prices and block sums add up to exactly the long
+# frame's sum; it is rounded to double once, before the division.
+EXACT_SUM = "decimal(38,18)"
+
+
 def price_metrics(
     staged: DataFrame,
     short_rows: int = 50,
@@ -65,23 +71,24 @@ def price_metrics(
         "close_price",
         *order_cols,
         previous_value("close_price", w).alias("previous_close"),
-        F.sum("close_price").over(short_frame).alias("_short_sum"),
+        F.sum(F.col("close_price").cast(EXACT_SUM)).over(short_frame).alias("_short_sum"),
         F.count("close_price").over(short_frame).alias("_short_count"),
         rolling_stddev("close_price", w, volatility_rows).alias(vol_name),
         *([long_average.alias(long_name)] if long_average is not None else []),
     )
     if blocks is not None:
-        block_sums = [F.coalesce(F.lag("_short_sum", k * short_rows).over(w), F.lit(0.0)) for k in range(1, blocks)]
+        zero = F.lit(0).cast(EXACT_SUM)
+        block_sums = [F.coalesce(F.lag("_short_sum", k * short_rows).over(w), zero) for k in range(1, blocks)]
         block_counts = [F.coalesce(F.lag("_short_count", k * short_rows).over(w), F.lit(0)) for k in range(1, blocks)]
-        total = reduce(lambda a, b: a + b, block_sums, F.coalesce(F.col("_short_sum"), F.lit(0.0)))
+        total = reduce(lambda a, b: a + b, block_sums, F.coalesce(F.col("_short_sum"), zero))
         count = reduce(lambda a, b: a + b, block_counts, F.col("_short_count"))
-        first = first.withColumn(long_name, F.try_divide(total, count))
+        first = first.withColumn(long_name, F.try_divide(total.cast("double"), count))
     result = first.select(
         "symbol",
         "trading_date",
         "close_price",
         "previous_close",
-        F.try_divide(F.col("_short_sum"), F.col("_short_count")).alias(short_name),
+        F.try_divide(F.col("_short_sum").cast("double"), F.col("_short_count")).alias(short_name),
         long_name,
         vol_name,
         simple_return("close_price", "previous_close").alias("daily_return"),

@@ -73,6 +73,18 @@ _LATEST_ORDER = (
 )
 
 
+def _exact_mean(rows: int) -> str:
+    """Mean of the non-NULL closes of a trailing frame: each close taken at
+    its shortest decimal text, summed exactly as DECIMAL(38,18), the sum
+    read back as the nearest double, then divided by the count."""
+    frame = f"OVER (PARTITION BY symbol ORDER BY {_ROW_ORDER} ROWS BETWEEN {rows - 1} PRECEDING AND CURRENT ROW)"
+    exact = f"sum(CAST(CAST(close_price AS VARCHAR) AS DECIMAL(38,18))) {frame}"
+    return (
+        f"CASE WHEN count(close_price) {frame} > 0 THEN "
+        f"CAST(CAST({exact} AS VARCHAR) AS DOUBLE) / count(close_price) {frame} END"
+    )
+
+
 def _metrics_cte(name: str, short: int, long: int, vol: int, cols: tuple[str, str, str]) -> str:
     return f"""
 {name} AS (
@@ -82,10 +94,8 @@ def _metrics_cte(name: str, short: int, long: int, vol: int, cols: tuple[str, st
   FROM (
     SELECT symbol, trading_date, close_price,
            lag(close_price) OVER (PARTITION BY symbol ORDER BY {_ROW_ORDER}) AS previous_close,
-           avg(close_price) OVER (PARTITION BY symbol ORDER BY {_ROW_ORDER}
-                                  ROWS BETWEEN {short - 1} PRECEDING AND CURRENT ROW) AS {cols[0]},
-           avg(close_price) OVER (PARTITION BY symbol ORDER BY {_ROW_ORDER}
-                                  ROWS BETWEEN {long - 1} PRECEDING AND CURRENT ROW) AS {cols[1]},
+           {_exact_mean(short)} AS {cols[0]},
+           {_exact_mean(long)} AS {cols[1]},
            stddev_samp(close_price) OVER (PARTITION BY symbol ORDER BY {_ROW_ORDER}
                                   ROWS BETWEEN {vol - 1} PRECEDING AND CURRENT ROW) AS {cols[2]}
     FROM staged
