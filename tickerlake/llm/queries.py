@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm import packing, simhash
+from tickerlake.llm import fertility, mixing, packing, passages, simhash, toxicity
 from tickerlake.llm.tokens import tokenizer_path
 
 
@@ -29,3 +29,33 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens packed into training sequences of 2048."""
     path = tokenizer_path("byte_bpe_50k.json")
     return packing.pack_documents(documents(spark, folder), path, capacity=2048, end_id=0)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, learned from labelled documents but for a
+    fifth of all ids, which are held out for judging the scores."""
+    docs = documents(spark, folder)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("toxic").alias("label"))
+    index = toxicity.learn(labels.where(~held_out).join(docs.select("doc_id", "text"), "doc_id"))
+    scored = toxicity.with_toxicity(docs, index)
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "evidence")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents keep to the quality rules, with what the rules count."""
+    return fertility.quality_verdicts(documents(spark, folder), tokenizer_path("piece_bpe_32k.model"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents sampled towards more even sources, languages and topics."""
+    return mixing.mixed(documents(spark, folder))
+
+
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 20-word passages that stand
+    earlier in the corpus."""
+    docs = documents(spark, folder).select("doc_id", "text")
+    found = passages.without_repeated_passages(docs, window=20)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
