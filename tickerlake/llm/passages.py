@@ -190,7 +190,7 @@ def _candidates(batches: Iterator[pa.RecordBatch], window: int, bits: np.ndarray
         )
 
 
-def _later_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def later_of_equals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of rows sorted by window, document and place, those after the first of
     each window; known repeats (with a run) pass."""
     before = None
@@ -227,7 +227,7 @@ def without_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     spans = (
         candidates.repartition("one", "two")
         .sortWithinPartitions("one", "two", "run", "doc", "place")
-        .mapInArrow(_later_windows, "doc long, place long, run long")
+        .mapInArrow(later_of_equals, "doc long, place long, run long")
         .groupBy("doc")
         .agg(F.collect_list("place").alias("places"), F.collect_list("run").alias("runs"))
     )
