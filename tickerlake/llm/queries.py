@@ -6,17 +6,29 @@ settings and return one narrow row per document, piece or page.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm import fertility, mixing, packing, passages, simhash, toxicity
+from tickerlake.llm import fertility, lines, mixing, packing, passages, simhash, token_files, toxicity
 from tickerlake.llm.tokens import tokenizer_path
+from tickerlake.session import new_run_dir
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def is_held_out() -> Column:
+    """A fifth of all documents, by their ids."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def labelled_for_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id``, ``text`` and ``label`` (1 for toxic) of labelled documents."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("toxic").alias("label"))
+    return labels.join(documents(spark, folder).select("doc_id", "text"), "doc_id")
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints over three-word shingles
     are linked by at most three differing bits."""
@@ -34,10 +46,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity, learned from labelled documents but for a
     fifth of all ids, which are held out for judging the scores."""
-    docs = documents(spark, folder)
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("toxic").alias("label"))
-    index = toxicity.learn(labels.where(~held_out).join(docs.select("doc_id", "text"), "doc_id"))
+    docs, held_out = documents(spark, folder), is_held_out()
+    index = toxicity.learn(labelled_for_toxicity(spark, folder).where(~held_out))
     scored = toxicity.with_toxicity(docs, index)
     predicted = (F.col("score") >= 0.5).cast("int")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "evidence")
@@ -59,3 +69,18 @@ def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder).select("doc_id", "text")
     found = passages.without_repeated_passages(docs, window=20)
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place, length and checksum, as read back from the
+    compact token files written for all of them."""
+    path = new_run_dir(spark, "token-files")
+    token_files.write_token_files(documents(spark, folder), path, tokenizer_path("word_bpe_49k.json"), end_id=2)
+    return token_files.read_token_files(spark, path)
+
+
+def lines_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines that stand earlier in the corpus, equal
+    or within two edits."""
+    found = lines.without_repeated_lines(documents(spark, folder), edits=2)
+    return found.select("doc_id", "n_lines_removed", "text")

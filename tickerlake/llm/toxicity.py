@@ -13,13 +13,14 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WORDS = re.compile(r"[^\W\d_]+")
@@ -155,6 +156,17 @@ def learn(labelled: DataFrame, max_examples: int = 3000) -> ExampleIndex:
     return fit(examples, {int(k): n / sum(totals.values()) for k, n in totals.items()})
 
 
+def score_column(spark: SparkSession, index: ExampleIndex) -> Callable[[Column], Column]:
+    """The score alone, as a function of a text column, to filter by."""
+    shared = spark.sparkContext.broadcast(index)
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: shared.value.score(t)[0]).astype(float)
+
+    return score
+
+
 def with_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
     """``doc_id``, ``score`` (probability of label 1) and ``evidence`` (ids of
     the examples that decided) of every document, by its whole text alone.
