@@ -21,7 +21,7 @@ BLOCK = 2048
 WEIGHTS = np.array([0, 12, 28, 40, 46, 50, 53, 56], dtype=np.uint64)
 PARTS, ID_BITS = 64, 18
 TOTAL_BITS = 24
-CONTEXT_BITS = 12
+CONTEXT_BITS = 10
 RANGES, SLOTS = 256, 1024
 U = np.uint64
 

@@ -12,6 +12,7 @@ distance decides. No pairs are passed on: a line only needs one earlier match.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -133,20 +134,31 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _batch(rows, ["one", "two", "doc", "place", "run"])
 
 
+@lru_cache(maxsize=20_000)
+def _cuts(length: int, edits: int) -> tuple[list[tuple[int, int, int]], list[int]]:
+    """(start, end, seed) of the substrings that a line of ``length`` is
+    indexed by and looks up, and the role of each: 0 or 1."""
+    indexed = [(length, i, at, size) for i, (at, size) in enumerate(segments(length, edits))]
+    asked = probes(length, edits)
+    cuts = [(at, at + size, of * (edits + 1) + i) for of, i, at, size in indexed + asked]
+    return cuts, [0] * len(indexed) + [1] * len(asked)
+
+
 def _segment_rows(batches: Iterator[pa.RecordBatch], edits: int, least: int) -> Iterator[pa.RecordBatch]:
     """Index rows (role 0) and look-ups (role 1) of each distinct line."""
     for lines in _gathered(batches):
-        rows = []
+        keys, roles, own = [], [], []
         for line, places in lines.items():
-            if len(line) < least:
-                continue
-            rest = (_signed(xxhash.xxh64_intdigest(line.encode())), letter_signs(line))
-            first = min(places)
-            own = [(len(line), i, at, size, 0) for i, (at, size) in enumerate(segments(len(line), edits))]
-            for length, i, at, size, role in own + [(*p, 1) for p in probes(len(line), edits)]:
-                key = xxhash.xxh64_intdigest(line[at : at + size].encode(), length * (edits + 1) + i)
-                rows.append((_signed(key), rest[0], rest[1], role, *first))
-        yield _batch(rows, ROW)
+            if len(line) >= least:
+                cuts, role = _cuts(len(line), edits)
+                keys += [xxhash.xxh64_intdigest(line[a:b], seed) for a, b, seed in cuts]
+                roles += role
+                whole = _signed(xxhash.xxh64_intdigest(line))
+                own.append((len(cuts), whole, letter_signs(line), *min(places)))
+        times, whole, signs, doc, place = np.array(own, dtype=np.int64).reshape(-1, 5).T
+        columns = [np.array(keys, dtype=np.uint64).view(np.int64), *(np.repeat(c, times) for c in (whole, signs))]
+        columns += [np.array(roles, dtype=np.int64), *(np.repeat(c, times) for c in (doc, place))]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ROW)
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -250,6 +262,7 @@ def repeated_lines(docs: DataFrame, edits: int = 2, least: int = 20) -> DataFram
         .groupBy("doc")
         .agg(F.collect_set(F.struct("key", "place")).alias("asked"))
     )
+    company = stored(company, "lines")
     near = (
         docs.join(broadcast_if_within(company), "doc")
         .mapInArrow(_with_lines, "key long, doc long, place long, line string")
