@@ -23,10 +23,9 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
-def labelled_for_toxicity(spark: SparkSession, folder: str) -> DataFrame:
-    """``doc_id``, ``text`` and ``label`` (1 for toxic) of labelled documents."""
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("toxic").alias("label"))
-    return labels.join(documents(spark, folder).select("doc_id", "text"), "doc_id")
+def toxicity_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id`` and ``label`` (1 for toxic) of the labelled documents."""
+    return spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("toxic").alias("label"))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +46,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity, learned from labelled documents but for a
     fifth of all ids, which are held out for judging the scores."""
     docs, held_out = documents(spark, folder), is_held_out()
-    index = toxicity.learn(labelled_for_toxicity(spark, folder).where(~held_out))
+    index = toxicity.learn(docs, toxicity_labels(spark, folder).where(~held_out))
     scored = toxicity.with_toxicity(docs, index)
     predicted = (F.col("score") >= 0.5).cast("int")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "evidence")

@@ -143,17 +143,23 @@ def fit(examples: list[tuple[int, str | None, int]], shares: dict[int, float], m
     return index
 
 
-def learn(labelled: DataFrame, max_examples: int = 3000) -> ExampleIndex:
-    """Fit on at most ``max_examples`` rows of ``labelled`` (``doc_id``,
-    ``text``, ``label`` 0 or 1), half of either label where there are so many,
-    chosen by a hash of the id. Rows without a label are left out."""
-    known = labelled.where("label IN (0, 1)")
+def learn(docs: DataFrame, labels: DataFrame, max_examples: int = 3000) -> ExampleIndex:
+    """Fit on at most ``max_examples`` documents of those that ``labels``
+    (``doc_id`` and ``label``, 0 or 1) has, half with either label where there
+    are so many, chosen by a hash of the id. Other labels are left out.
+
+    The examples are chosen before their texts are read, so no text is
+    shuffled, and what is sent around is bounded by their number.
+    """
+    known = labels.where("label IN (0, 1)").select(F.col("doc_id").cast("long"), F.col("label").cast("int"))
     totals = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
-    examples = []
-    for label in totals:
+    chosen = []
+    for label in sorted(totals):
         own = known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples // 2)
-        examples += [(r.doc_id, r.text, int(r.label)) for r in own.select("doc_id", "text", "label").collect()]
-    return fit(examples, {int(k): n / sum(totals.values()) for k, n in totals.items()})
+        chosen += [(r.doc_id, r.label) for r in own.collect()]
+    wanted = F.broadcast(docs.sparkSession.createDataFrame(chosen, "wanted_id long, wanted_label int"))
+    found = docs.join(wanted, docs.doc_id == wanted.wanted_id).select("wanted_id", docs.text, "wanted_label")
+    return fit([tuple(r) for r in found.collect()], {k: n / sum(totals.values()) for k, n in totals.items()})
 
 
 def score_column(spark: SparkSession, index: ExampleIndex) -> Callable[[Column], Column]:
