@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.llm import lines, mixing, packing, simhash, toxicity
-from tickerlake.llm.queries import documents, labelled_for_toxicity
+from tickerlake.llm.queries import documents, toxicity_labels
 from tickerlake.llm.stored import stored
 from tickerlake.llm.tokens import tokenizer_path
 from tickerlake.session import build_session
@@ -27,7 +27,7 @@ TOXIC = 0.5
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that their nearest labelled examples don't call toxic."""
-    index = toxicity.learn(labelled_for_toxicity(spark, sf_dir))
+    index = toxicity.learn(documents(spark, sf_dir), toxicity_labels(spark, sf_dir))
     return docs.where(toxicity.score_column(spark, index)(F.col("text")) < TOXIC)
 
 
