@@ -15,7 +15,6 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -30,16 +29,17 @@ LEAST_DOCUMENTS = 4
 BLOCK = 64
 
 
-@lru_cache(maxsize=500_000)
 def terms_of(word: str) -> tuple[str, ...]:
     return (word, *(word[:n] + "-" for n in PREFIX_LETTERS if len(word) >= n))
 
 
-def term_counts(text: str | None) -> Counter:
+def term_counts(text: str | None, known: dict[str, int] | None = None) -> Counter:
+    """How often each term occurs in ``text``; only ``known`` ones if given."""
     found: Counter = Counter()
     for word, times in Counter(WORDS.findall((text or "").lower())).items():
         for term in terms_of(word):
-            found[term] += times
+            if known is None or term in known:
+                found[term] += times
     return found
 
 
@@ -61,7 +61,7 @@ class ExampleIndex:
 
     def vector(self, counts: Counter) -> tuple[np.ndarray, np.ndarray]:
         """Known terms of a document and their weights, of length one."""
-        found = [(self.terms[t], n) for t, n in counts.items() if t in self.terms]
+        found = sorted((self.terms[t], n) for t, n in counts.items() if t in self.terms)
         if not found:
             return np.empty(0, np.int64), np.empty(0)
         at, times = map(np.array, zip(*found))
@@ -93,7 +93,7 @@ class ExampleIndex:
 
     def score(self, text: str | None) -> tuple[float, list[int]]:
         """Probability of label 1, and the ids of the deciding examples."""
-        places, cosines = self.nearest(*self.vector(term_counts(text)))
+        places, cosines = self.nearest(*self.vector(term_counts(text, self.terms)))
         odds = self.curve[0] + self.curve[1] * self.vote(places, cosines)
         return float(1 / (1 + np.exp(-odds))), self.ids[places].tolist()
 
