@@ -2,7 +2,7 @@
 
 A broadcast hint skips the shuffle of the large side, but a broadcast side
 that grows with the data would exhaust executor memory at scale. These
-helpers count the candidate side (at most ``max_rows + 1`` rows are read)
+helpers count the candidate side
 and broadcast only when it is within the bound; otherwise the join is left
 to the planner (sort-merge join, with adaptive skew-join splitting).
 """
@@ -20,8 +20,8 @@ BROADCAST_MAX_ROWS = 500_000
 
 
 def within_rows(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most one more)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows."""
+    return df.count() <= max_rows
 
 
 def broadcast_if_within(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

@@ -167,11 +167,12 @@ def trend_changes(facts: DataFrame) -> DataFrame:
     ``is_trading_above_ma50`` differs from the symbol's previous day is a
     crossing: ``direction`` is 'above' when the close moved above the
     average, 'below' when it fell to or under it. A symbol's first day is no
-    crossing. The grouping and the window both key on the symbol, so on the
+    crossing, and days without a close, such as halted ones, are passed over.
+    The grouping and the window both key on the symbol, so on the
     fact (partitioned by symbol) they add no shuffle.
     """
     single = (
-        facts.where(F.col("symbol").isNotNull())
+        facts.where(F.col("symbol").isNotNull() & F.col("close_price").isNotNull())
         .groupBy("symbol", "trading_date")
         .agg(
             F.count(F.lit(1)).alias("_rows"),

@@ -546,7 +546,7 @@ daily AS (
       PARTITION BY symbol, trading_date
       ORDER BY close_price DESC NULLS LAST, daily_return DESC NULLS LAST, ma_50_day DESC NULLS LAST,
                ma_200_day DESC NULLS LAST, volatility_30_day DESC NULLS LAST) AS rn
-    FROM facts WHERE symbol IS NOT NULL
+    FROM facts WHERE symbol IS NOT NULL AND close_price IS NOT NULL
   ) x WHERE rn = 1
 ),
 flagged AS (

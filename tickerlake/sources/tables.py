@@ -60,10 +60,11 @@ def read_price_history(
     fmt: str = "parquet",
 ) -> DataFrame:
     """Landed daily bars of ``symbols`` (all when None) from files of any
-    format, with the declared feed schema; malformed files fail the read."""
+    format, with the declared feed schema; malformed files fail the read, and so
+    do CSV files whose header has other columns or another order."""
     reader = spark.read.format(fmt).schema(schemas.PRICE_FEED).option("mode", "FAILFAST")
     if fmt == "csv":
-        reader = reader.option("header", True)
+        reader = reader.option("header", True).option("enforceSchema", False)
     feed = reader.load(path).withColumns({c: nan_to_null(c) for c in schemas.PRICE_COLUMNS})
     if symbols is None:
         return feed
