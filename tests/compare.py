@@ -8,7 +8,15 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("price_feed", "fetch_requests", "listings", "panel_downloads")
+TABLES = (
+    "price_feed",
+    "fetch_requests",
+    "listings",
+    "panel_downloads",
+    "clean_feed",
+    "clean_requests",
+    "clean_listings",
+)
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

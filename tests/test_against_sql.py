@@ -19,6 +19,7 @@ from tickerlake.plans import reference_sql as sql
 CASES = {
     "ingest_price_feed": (queries.ingest_price_feed, sql.INGESTED_PRICES_SQL),
     "ingest_run": (jobs.ingest_run, sql.INGESTED_PRICES_SQL),
+    "read_raw_prices": (jobs.read_raw_prices, sql.LISTED_PRICES_SQL),
     "load_report": (queries.load_report, sql.LOAD_REPORT_SQL),
     "run_load_summary": (queries.run_load_summary, sql.RUN_LOAD_SUMMARY_SQL),
     "stage_prices": (queries.stage_prices, sql.STAGED_PRICES_SQL),
@@ -80,3 +81,14 @@ def test_query_matches_reference_sql(spark, data_root, folder, name):
     got = [tuple(r) for r in df.collect()]
     assert len(got) == len(expected)
     assert close_enough(got, expected) == (0, 0)
+
+
+def test_clean_refresh_stores_every_mart(spark, data_root):
+    tables_dir = f"{data_root}/sf0.001"
+    df = jobs.refresh_clean_tables(spark, tables_dir)
+    cols, expected = duckdb_rows(tables_dir, sql.CLEAN_REFRESH_SQL)
+    assert df.columns == cols
+    got = [tuple(r) for r in df.collect()]
+    assert {r[0] for r in got} == set(jobs.STORED_VALUES)
+    assert len(got) == len(expected)
+    assert close_enough(got, expected) == (0, 0)

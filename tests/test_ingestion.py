@@ -257,3 +257,29 @@ def test_late_landed_loads_random_against_brute_force(spark, bucket_minutes):
     }
     assert got == brute_force_late(loads_rows)
     assert got
+
+
+def test_a_landing_day_applied_again_brings_its_new_loads(spark, scratch):
+    day, t0 = dt.date(2025, 1, 2), dt.datetime(2025, 12, 2, 6, tzinfo=UTC)
+    first = [feed_row(1, "AAA", day, 1.0, fetched=t0), feed_row(1, "AAA", day, 1.0, fetched=t0)]
+    later = [feed_row(2, "AAA", day, 2.0, fetched=t0 + dt.timedelta(hours=1)), feed_row(3, "BBB", day, 3.0, fetched=t0)]
+
+    def close_prices(rows):
+        result = replace_in_landing_batches(spark, feed_frame(spark, rows), f"{scratch}/store")
+        return sorted((r["symbol"], r["close"]) for r in result.collect())
+
+    assert close_prices(first) == [("AAA", 1.0), ("AAA", 1.0)]
+    assert close_prices(first) == [("AAA", 1.0), ("AAA", 1.0)]
+    assert close_prices(first + later) == [("AAA", 2.0), ("BBB", 3.0)]
+
+
+def test_a_new_stream_checkpoint_over_a_filled_store_is_refused(spark, scratch):
+    from tickerlake.streaming.feed_ingest import run_until_caught_up
+
+    landing = f"{scratch}/landing"
+    feed_frame(spark, [feed_row(1, "AAA", dt.date(2025, 1, 2), 1.0)]).coalesce(1).write.parquet(f"{landing}/landed_day=1")
+    assert run_until_caught_up(spark, landing, f"{scratch}/store", f"{scratch}/checkpoint").count() == 1
+    feed_frame(spark, [feed_row(2, "BBB", dt.date(2025, 1, 2), 2.0)]).coalesce(1).write.parquet(f"{landing}/landed_day=2")
+    with pytest.raises(Exception, match="same checkpoint"):
+        run_until_caught_up(spark, landing, f"{scratch}/store", f"{scratch}/other_checkpoint")
+    assert run_until_caught_up(spark, landing, f"{scratch}/store", f"{scratch}/checkpoint").count() == 2

@@ -93,3 +93,18 @@ def test_top_k_is_limited_before_the_shuffle(spark, tables, capsys):
 def test_no_python_udf(spark, tables, capsys, name):
     text = plan_text(getattr(queries, name)(spark, tables), capsys)
     assert "EvalPython" not in text and "PythonUDF" not in text
+
+
+def test_large_feeds_are_not_shuffled_by_symbol_to_select_loads(spark, tables, capsys, monkeypatch):
+    """A hot symbol's rows would otherwise meet in one task."""
+    from tickerlake.operators import joins
+
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 0)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        lines = plan_text(queries.ingest_price_feed(spark, tables), capsys).splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    below = [b for a, b in zip(lines, lines[1:]) if re.search(r"Exchange hashpartitioning\(symbol#\d+, \d+\)", a)]
+    assert below and all("Aggregate(" in line for line in below)

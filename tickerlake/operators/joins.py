@@ -19,28 +19,28 @@ from tickerlake.session import shared_work_dir
 BROADCAST_MAX_ROWS = 500_000
 
 
-def within_rows(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows."""
-    return df.count() <= max_rows
+def within_rows(df: DataFrame, max_rows: int | None = None) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (``BROADCAST_MAX_ROWS`` if not given)."""
+    return df.count() <= (BROADCAST_MAX_ROWS if max_rows is None else max_rows)
 
 
-def broadcast_if_within(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_within(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``df`` with a broadcast hint when its row count is within ``max_rows``."""
     return F.broadcast(df) if within_rows(df, max_rows) else df
 
 
 def broadcast_if_bounded(
-    df: DataFrame, row_bound: int | None, max_rows: int = BROADCAST_MAX_ROWS
+    df: DataFrame, row_bound: int | None, max_rows: int | None = None
 ) -> DataFrame:
     """Broadcast ``df`` when a proven upper bound on its rows is within
     ``max_rows``, without computing it first; with no bound, materialize it
     and check its actual size."""
     if row_bound is None:
         return materialize_small(df, max_rows)
-    return F.broadcast(df) if row_bound <= max_rows else df
+    return F.broadcast(df) if row_bound <= (BROADCAST_MAX_ROWS if max_rows is None else max_rows) else df
 
 
-def materialize_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def materialize_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Checkpoint a small derived table to the shared checkpoint folder and
     broadcast it when its size is within bound.
 

@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_bounded, broadcast_if_within
+from tickerlake.operators.joins import broadcast_if_bounded, broadcast_if_within
 
 DEFAULT_HISTORY_MONTHS = 60
 
@@ -66,21 +66,25 @@ def rows_of_loads(feed: DataFrame, loads: DataFrame, loads_bound: int | None = N
     chosen loads are broadcast within the limit, checkpointed and counted
     when no bound is known, and shuffle-joined beyond it.
     """
-    chosen = broadcast_if_bounded(loads.select("symbol", "load_id"), loads_bound, BROADCAST_MAX_ROWS)
+    chosen = broadcast_if_bounded(loads.select("symbol", "load_id"), loads_bound)
     return feed.join(chosen, ["symbol", "load_id"], "left_semi")
 
 
-def current_rows(feed: DataFrame, symbols_bound: int | None = None) -> DataFrame:
-    """All feed rows of each symbol's current load (repeats and double landings kept).
+def current_rows(feed: DataFrame, requested: DataFrame | None = None) -> DataFrame:
+    """All feed rows of each symbol's current load (repeats and double landings
+    kept), of the ``requested`` symbols only if given (distinct, in a column
+    ``symbol``).
 
-    ``symbols_bound`` bounds the distinct symbols of ``feed`` (one current
-    load each), when the caller knows it.
+    The choice is made on one row per load, and the requested symbols restrict
+    that choice, so the feed itself is joined once, by symbol and load.
     """
     catalog = feed.groupBy("symbol", "load_id").agg(F.max("fetched_at").alias("fetched_at"))
     winners = catalog.groupBy("symbol").agg(
         F.max_by("load_id", fetch_order()).alias("load_id")
     )
-    return rows_of_loads(feed, winners, symbols_bound)
+    if requested is None:
+        return rows_of_loads(feed, winners)
+    return rows_of_loads(feed, winners.join(requested, "symbol", "left_semi"), requested.count())
 
 
 def _as_date(value: str | dt.date) -> dt.date:
@@ -158,10 +162,7 @@ def raw_prices(
     gives no rows. NaN prices are NULL (the feed reader does that).
     """
     requested = requests.select("symbol").distinct()
-    requested_count = requested.count()
-    requested = F.broadcast(requested) if requested_count <= BROADCAST_MAX_ROWS else requested
-    candidates = feed.join(requested, "symbol", "left_semi")
-    trimmed = trailing_period(current_rows(candidates, requested_count), as_of, months)
+    trimmed = trailing_period(current_rows(feed, requested), as_of, months)
     return adjust_prices(trimmed).select(
         "symbol",
         F.col("date").cast("date").alias("date"),

@@ -6,24 +6,25 @@ The daily refresh is one straight-line Spark application:
    partitioned by symbol; only symbols that delivered rows are replaced,
    and a run in which no symbol delivered rows fails;
 2. staging and metrics are exposed as views, not stored;
-3. the dimension and the fact are built; the fact is checkpointed because
-   the checks and all marts read it;
-4. all nine checks run before any mart write; a failing check leaves the
-   previously stored marts in place;
-5. the five marts are stored as full replacements.
-
-Each stored table is recorded in a small progress table, so a refresh that
-stopped midway can be resumed: completed steps are skipped and the others
-recomputed from the same inputs, which yields the tables an uninterrupted
-run would have stored.
+3. the fact is stored once as a version that no reader sees yet, and the
+   checks and all marts read it from there;
+4. all nine checks run before any other mart is written; a failing check
+   leaves the published marts in place;
+5. the other marts are stored, and all five become current together.
+
+Every step writes to a folder of its own and is then noted in a small
+progress log, so a refresh that stopped anywhere can be resumed: noted steps
+are read back and the others done again from the same raw prices, which
+yields the tables an uninterrupted run would have stored.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
@@ -58,9 +59,22 @@ REFRESH_SUMMARY = StructType(
 )
 
 PROGRESS = StructType(
-    [StructField("run", StringType()), StructField("step", StringType()), StructField("row_count", LongType())]
+    [
+        StructField("run", StringType()),
+        StructField("step", StringType()),
+        StructField("version", StringType()),
+        StructField("row_count", LongType()),
+    ]
 )
 
+# Rows that the marts are kept sorted by within their files.
+SORTED_BY = {
+    "fct_stock_prices": ("symbol", "trading_date"),
+    "mart_stock_vs_sector": ("symbol", "trading_date"),
+    "mart_cumulative_performance": ("symbol", "trading_date"),
+    "mart_monthly_summary": ("symbol", "month_start"),
+}
+
 
 def ingest(
     spark: SparkSession,
@@ -76,49 +90,52 @@ def ingest(
     Returns the load report (one row per fetch request) and the number of
     stored rows of the requested symbols. Symbols whose requests delivered
     nothing keep their stored history; a run in which no symbol delivered
-    rows raises before writing. With ``report_path`` the load report is
+    rows raises and changes nothing. With ``report_path`` the load report is
     stored there too.
     """
     report = loads.load_report(requests, feed)
     raw = loads.raw_prices(feed, requests, as_of)
-    if raw.isEmpty():
+    rows = store.write_raw(raw, raw_path, run)
+    if not rows:
         raise NothingLoadedError("no requested symbol delivered any rows")
-    run = store.write_raw(raw, raw_path, run)
-    rows = spark.read.schema(raw.schema).parquet(f"{raw_path}/run={run}").count()
     if report_path:
-        report.coalesce(1).write.parquet(report_path)
+        report.write.parquet(report_path)
     return report, rows
 
 
 class RefreshProgress:
-    """Steps of one refresh run that completed, with their row counts, kept
-    in an append-only log below the output folder."""
+    """Steps of one refresh run that completed, each with the version it
+    stored and its row count, kept in an append-only log."""
 
     def __init__(self, spark: SparkSession, out_dir: str, run: str):
         self.spark = spark
         self.path = f"{out_dir}/_progress"
         self.run = run
+        self.steps = self._read()
 
-    def done(self) -> dict[str, int]:
+    def _read(self) -> dict[str, Row]:
         try:
-            rows = self.spark.read.schema(PROGRESS).parquet(self.path).where(F.col("run") == self.run).collect()
+            log = self.spark.read.schema(PROGRESS).parquet(self.path)
         except AnalysisException:
             return {}
-        return {r["step"]: r["row_count"] for r in rows}
+        return {r["step"]: r for r in log.where(F.col("run") == self.run).collect()}
 
-    def record(self, step: str, row_count: int) -> None:
-        self.spark.createDataFrame([(self.run, step, row_count)], PROGRESS).coalesce(1).write.mode(
-            "append"
-        ).parquet(self.path)
+    def record(self, step: str, version: str, row_count: int) -> None:
+        store.append_row(self.spark, self.path, (self.run, step, version, row_count), PROGRESS)
+        self.steps[step] = Row(run=self.run, step=step, version=version, row_count=row_count)
 
+    def rows(self, step: str) -> int | None:
+        return self.steps[step]["row_count"] if step in self.steps else None
 
-def _store_table(spark, progress, done, name, df, path, sort_by=()) -> int:
-    if name in done:
-        return done[name]
-    target = store.publish_table(df, path, sort_by)
-    count = spark.read.parquet(target).count()
-    progress.record(name, count)
-    return count
+
+def _stored_mart(progress: RefreshProgress, out_dir: str, name: str, df: DataFrame) -> DataFrame:
+    """``df`` as this run stored it, storing it first if that is still to do."""
+    path = f"{out_dir}/{name}"
+    reader = progress.spark.read.schema(df.schema)
+    if name not in progress.steps:
+        version = store.write_version(df, path, SORTED_BY.get(name, ()))
+        progress.record(name, version, reader.parquet(f"{path}/version={version}").count())
+    return reader.parquet(f"{path}/version={progress.steps[name]['version']}")
 
 
 def daily_refresh(
@@ -128,76 +145,112 @@ def daily_refresh(
     as_of: str | dt.date = DEFAULT_AS_OF,
     stop_after: str | None = None,
     run: str | None = None,
+    table_names: dict[str, str] | None = None,
 ) -> DataFrame:
     """Run (or, given the ``run`` id of an unfinished run, resume) the full
     refresh into ``out_dir``.
 
-    Every table is stored as a new version named by the run id; the marts
-    are published only when all checks pass, so a failing run leaves the
-    previously published marts current. Returns one row per stored
-    relation: its row count on this input and whether it was written.
-    ``stop_after`` ends the run after the named step, leaving the rest to a
-    later resume with the same ``run``.
+    The marts are published together and only when all checks pass, so a
+    failing or unfinished run leaves the previously published marts current.
+    Returns one row per stored relation: its row count on this input and
+    whether it was written. ``stop_after`` ends the run after the named step,
+    leaving the rest to a later resume with the same ``run``. ``table_names``
+    is for input tables stored under other names.
     """
-    t = PriceTables(spark, tables_dir)
+    t = PriceTables(spark, tables_dir, table_names)
     progress = RefreshProgress(spark, out_dir, run or store.new_version_id())
-    done = progress.done()
     raw_path = f"{out_dir}/raw_prices"
-    paths = {name: f"{out_dir}/{name}" for name in MART_TABLES}
-
-    if "raw_prices" not in done:
-        _, raw_rows = ingest(
-            spark,
-            t.price_feed,
-            t.fetch_requests,
-            raw_path,
-            as_of,
-            report_path=f"{out_dir}/load_report/run={progress.run}",
-            run=progress.run,
-        )
-        progress.record("raw_prices", raw_rows)
-        done["raw_prices"] = raw_rows
+
+    if "raw_prices" not in progress.steps:
+        attempt = store.new_version_id()
+        report_path = f"{out_dir}/load_report/run={attempt}"
+        _, raw_rows = ingest(spark, t.price_feed, t.fetch_requests, raw_path, as_of, report_path, attempt)
+        progress.record("raw_prices", attempt, raw_rows)
     if stop_after == "raw_prices":
-        return _summary(spark, done, {}, None)
+        return _summary(progress, {}, False)
 
-    raw = store.read_raw(spark, raw_path)
+    raw = store.read_raw(spark, raw_path, last_run=progress.steps["raw_prices"]["version"])
     staged = store.publish_view(staging.stage_prices(raw), "stg_stock_prices")
     price_metrics = store.publish_view(metrics.price_metrics(staged), "int_stock_metrics")
     dim = staging.stock_dimension(t.listings)
-    shared_work_dir(spark)
-    facts = metrics.price_facts(price_metrics, dim).checkpoint(eager=True)
-
-    report = quality.quality_report(staged, dim, facts).collect()
-    passed = not quality.failed_checks(report)
+    facts = _stored_mart(progress, out_dir, "fct_stock_prices", metrics.price_facts(price_metrics, dim))
+    if stop_after == "fct_stock_prices":
+        return _summary(progress, {}, False)
 
+    passed = not quality.failed_checks(quality.quality_report(staged, dim, facts).collect())
     vs_sector = peers.stock_vs_sector(
         facts, peers.peer_rows_bound(dim, "sector", loads.trailing_days(as_of))
     )
-    cumulative = peers.cumulative_alpha(vs_sector)
-    summary = monthly.monthly_summary(facts)
     marts = {
-        "dim_stock": (dim, ()),
-        "fct_stock_prices": (facts, ("symbol", "trading_date")),
-        "mart_stock_vs_sector": (vs_sector, ("symbol", "trading_date")),
-        "mart_cumulative_performance": (cumulative, ("symbol", "trading_date")),
-        "mart_monthly_summary": (summary, ("symbol", "month_start")),
+        "dim_stock": dim,
+        "mart_stock_vs_sector": vs_sector,
+        "mart_cumulative_performance": peers.cumulative_alpha(vs_sector),
+        "mart_monthly_summary": monthly.monthly_summary(facts),
     }
-    counts: dict[str, int] = {}
-    for name, (df, sort_by) in marts.items():
-        if passed:
-            counts[name] = _store_table(spark, progress, done, name, df, paths[name], sort_by)
-            if stop_after == name:
-                break
-        else:
-            counts[name] = df.count()
-    return _summary(spark, done, counts, passed)
-
-
-def _summary(spark, done, counts, passed) -> DataFrame:
-    rows = [("raw_prices", done.get("raw_prices"), "raw_prices" in done)]
-    for name in MART_TABLES:
-        rows.append((name, counts.get(name, done.get(name)), bool(passed) and name in counts))
-    return spark.createDataFrame(rows, REFRESH_SUMMARY)
+    if not passed:
+        return _summary(progress, {name: df.count() for name, df in marts.items()}, False)
+    for name, df in marts.items():
+        _stored_mart(progress, out_dir, name, df)
+        if stop_after == name:
+            return _summary(progress, {}, False)
+    if "published" not in progress.steps:
+        store.publish(spark, out_dir, {name: progress.steps[name]["version"] for name in MART_TABLES})
+        progress.record("published", progress.run, len(MART_TABLES))
+    return _summary(progress, {}, True)
+
+
+def _summary(progress: RefreshProgress, counted: dict[str, int], published: bool) -> DataFrame:
+    rows = [("raw_prices", progress.rows("raw_prices"), True)]
+    rows += [(name, counted.get(name, progress.rows(name)), published) for name in MART_TABLES]
+    return progress.spark.createDataFrame(rows, REFRESH_SUMMARY)
+
+
+# The period and the value that stand for a row of each stored relation.
+STORED_VALUES = {
+    "raw_prices": ("date", "close"),
+    "dim_stock": (None, None),
+    "fct_stock_prices": ("trading_date", "ma_200_day"),
+    "mart_stock_vs_sector": ("trading_date", "sector_avg_return"),
+    "mart_cumulative_performance": ("trading_date", "cumulative_alpha"),
+    "mart_monthly_summary": ("month_start", "monthly_volatility_stddev"),
+}
+
+
+def stored_values(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One row per row that refreshes stored in ``out_dir`` and that is current:
+    its table, symbol, period and main value."""
+    found = []
+    for name, (period, value) in STORED_VALUES.items():
+        try:
+            df = store.read_raw(spark, f"{out_dir}/{name}") if name == "raw_prices" else store.read_table(spark, f"{out_dir}/{name}")
+        except (AnalysisException, LookupError):  # nothing was published
+            continue
+        found.append(
+            df.select(
+                F.lit(name).alias("table_name"),
+                "symbol",
+                (F.col(period) if period else F.lit(None)).cast("date").alias("period"),
+                (F.col(value) if value else F.lit(None)).cast("double").alias("value"),
+            )
+        )
+    return reduce(DataFrame.unionByName, found)
+
+
+def refresh_clean_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh from the faultless copy of the feed, whose rows pass all checks,
+    and return what the refresh stored."""
+    out = new_run_dir(spark, "daily_refresh")
+    names = {"price_feed": "clean_feed", "fetch_requests": "clean_requests", "listings": "clean_listings"}
+    daily_refresh(spark, tables_dir, out, table_names=names)
+    return stored_values(spark, out)
+
+
+def read_raw_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the tables, then read the stored prices of the listed symbols that have any."""
+    raw = ingest_run(spark, tables_dir)
+    stored = raw.select("symbol").distinct()
+    listed = PriceTables(spark, tables_dir).listings.join(stored, "symbol", "left_semi")
+    return store.read_raw_for_listing(listed, raw).select(*loads.RAW_COLUMNS)
 
 
 def ingest_run(spark: SparkSession, tables_dir: str, as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:

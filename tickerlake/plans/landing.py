@@ -7,57 +7,54 @@ fetch must never overwrite a newer one. A load may also land in several
 batches (a second landing of the same load), and those rows extend the
 stored history of that load.
 
+Every stored row remembers the batch that brought it. Applying a batch
+again replaces what that batch brought before, so a replay changes nothing
+and a landing day that has grown since brings its new rows. Batch ids only
+mean something within one source (a stream's checkpoint, or the landing
+days of the feed), so a store takes batches of one source and refuses others.
+
 The store is append-only; nothing is ever deleted or overwritten. Layout
 below ``root``:
 
-- ``content/batch=N/attempt=A/``: for every symbol that batch N changed,
-  its complete current rows (Parquet, one folder per batch attempt).
-- ``ledger/version=K/attempt=A/``: per symbol, its current load and fetch
-  time and the (batch, attempt) folder holding its rows, plus the id of the
-  batch that produced version K. The ledger is tiny (one row per symbol).
-
-Applying batch N: (1) decide per symbol, from the latest ledger and the
-batch's loads, whether the batch replaces, extends or leaves its history;
-(2) write the changed symbols' complete rows to a new content folder;
-(3) commit a new ledger version pointing those symbols at it. Readers join
-the latest ledger version to the content folders (partition pruning keeps
-the read to the current folders), so a half-written batch is never
-visible, a rerun of a committed batch is recognized and skipped, and a
-batch interrupted before its commit is redone from scratch.
+- ``content/part=P/``: for every symbol that a batch changed, its complete
+  current rows.
+- ``ledger/part=P/``: per symbol, its current load and fetch time and the
+  content part that holds its rows.
+- ``commits/``: one row per applied batch, naming the ledger it made current.
+
+A batch counts once its commit row is written, as the last step; one that
+stopped before leaves parts that no commit names and is redone.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from tickerlake import schemas
 from tickerlake.functions.expressions import utc_day
 from tickerlake.operators.joins import materialize_small
+from tickerlake.sources.store import append_row
 
 LEDGER = StructType(
     [
         StructField("symbol", StringType()),
         StructField("load_id", LongType()),
         StructField("fetched_at", TimestampType()),
-        StructField("content_batch", LongType()),
-        StructField("content_attempt", StringType()),
-        StructField("batch_id", LongType()),
-        StructField("version", IntegerType()),
-        StructField("attempt", StringType()),
+        StructField("content_part", StringType()),
+        StructField("part", StringType()),
     ]
 )
-
+COMMITS = StructType(
+    [StructField("version", IntegerType()), StructField("ledger_part", StringType()), StructField("source", StringType())]
+)
 CONTENT = StructType(
-    [
-        *[f for f in schemas.LANDED_PRICES.fields],
-        StructField("batch", LongType()),
-        StructField("attempt", StringType()),
-    ]
+    [*schemas.LANDED_PRICES.fields, StructField("batch_id", LongType()), StructField("part", StringType())]
 )
 
 STORE_COLUMNS = [f.name for f in schemas.LANDED_PRICES.fields]
@@ -74,7 +71,11 @@ RESULT_COLUMNS = (
     "stock_splits",
     "load_id",
 )
-POINTER_COLUMNS = ("symbol", "load_id", "fetched_at", "content_batch", "content_attempt")
+POINTER_COLUMNS = ("symbol", "load_id", "fetched_at", "content_part")
+
+
+class OtherSourceError(ValueError):
+    """A store was asked to take batches of a second source."""
 
 
 class LandingStore:
@@ -83,129 +84,99 @@ class LandingStore:
         self.root = root.rstrip("/")
         self.content_dir = f"{self.root}/content"
         self.ledger_dir = f"{self.root}/ledger"
+        self.commits_dir = f"{self.root}/commits"
 
-    def _read_or_none(self, path: str, schema: StructType) -> DataFrame | None:
+    def last_commit(self) -> Row | None:
+        """The newest commit: version, ledger part and source."""
         try:
-            df = self.spark.read.schema(schema).parquet(path)
-            df.schema  # resolve the path now
-            return df
+            commits = self.spark.read.schema(COMMITS).parquet(self.commits_dir)
         except AnalysisException:
             return None
+        return commits.orderBy(F.desc("version")).first()
 
-    def ledger_versions(self) -> DataFrame | None:
-        return self._read_or_none(self.ledger_dir, LEDGER)
-
-    def versions(self) -> list[tuple[int, int]]:
-        """(version, batch id) of every committed ledger version, oldest first
-        (one row per version: a handful per run)."""
-        ledger = self.ledger_versions()
-        if ledger is None:
-            return []
-        rows = ledger.select("version", "batch_id").distinct().orderBy("version").collect()
-        return [(r["version"], r["batch_id"]) for r in rows]
-
-    def current_ledger(self, version: int | None) -> DataFrame:
-        ledger = self.ledger_versions()
-        if ledger is None or version is None:
+    def _pointers(self, commit: Row | None) -> DataFrame:
+        if commit is None:
             return self.spark.createDataFrame([], LEDGER).select(*POINTER_COLUMNS)
-        return ledger.where(F.col("version") == version).select(*POINTER_COLUMNS)
+        ledger = self.spark.read.schema(LEDGER).parquet(self.ledger_dir)
+        return ledger.where(F.col("part") == commit["ledger_part"]).select(*POINTER_COLUMNS)
 
     def _current_rows(self, pointers: DataFrame) -> DataFrame:
-        """Rows of the content folders that ``pointers`` name, per symbol.
+        """Rows of the content parts that ``pointers`` name, per symbol.
 
-        The referenced folders (at most one per applied batch) are listed
-        first and turned into partition filters, so only those folders are
-        read however much history the store holds.
+        The parts (at most one per applied batch) are listed first and turned
+        into partition filters, so only those folders are read however much
+        history the store holds.
         """
-        content = self._read_or_none(self.content_dir, CONTENT)
-        folders = pointers.select("content_batch", "content_attempt").distinct().collect()
-        if content is None or not folders:
-            return self.spark.createDataFrame([], schemas.LANDED_PRICES)
-        content = content.where(
-            F.col("batch").isin(sorted({r["content_batch"] for r in folders}))
-            & F.col("attempt").isin(sorted({r["content_attempt"] for r in folders}))
-        )
-        keys = pointers.select(
-            "symbol", F.col("content_batch").alias("batch"), F.col("content_attempt").alias("attempt")
-        )
-        return content.join(keys, ["symbol", "batch", "attempt"], "left_semi").select(*STORE_COLUMNS)
+        parts = sorted(r["content_part"] for r in pointers.select("content_part").distinct().collect())
+        if not parts:
+            return self.spark.createDataFrame([], CONTENT).drop("part")
+        content = self.spark.read.schema(CONTENT).parquet(self.content_dir).where(F.col("part").isin(parts))
+        keys = pointers.select("symbol", F.col("content_part").alias("part"))
+        return content.join(keys, ["symbol", "part"], "left_semi").select(*STORE_COLUMNS, "batch_id")
 
     def read(self) -> DataFrame:
         """The current store: every row of each symbol's current load."""
-        versions = self.versions()
-        pointers = self.current_ledger(versions[-1][0] if versions else None)
-        return self._current_rows(materialize_small(pointers)).select(*RESULT_COLUMNS)
-
-    def apply(self, rows: DataFrame, batch_id: int) -> None:
-        """Apply one landing batch of feed rows (feed columns, NaN prices NULL)."""
-        versions = self.versions()
-        if any(b == batch_id for _, b in versions):
-            return
-        version = versions[-1][0] if versions else None
-        previous = self.current_ledger(version)
+        return self._current_rows(materialize_small(self._pointers(self.last_commit()))).select(*RESULT_COLUMNS)
+
+    def apply(self, rows: DataFrame, batch_id: int, source: str = "landing days") -> None:
+        """Apply one landing batch of feed rows (feed columns, NaN prices NULL).
+
+        ``rows`` are all rows that the batch ``batch_id`` of ``source`` has so far.
+        """
+        commit = self.last_commit()
+        if commit is not None and commit["source"] != source:
+            raise OtherSourceError(
+                f"{self.root} holds batches of {commit['source']}, whose rows {source} may repeat; "
+                "continue from the same checkpoint or start an empty store"
+            )
+        previous = self._pointers(commit)
         batch_loads = rows.groupBy("symbol", "load_id").agg(F.max("fetched_at").alias("fetched_at"))
         best = batch_loads.groupBy("symbol").agg(
             F.max_by(F.struct("load_id", "fetched_at"), F.struct("fetched_at", "load_id")).alias("b")
         ).select("symbol", F.col("b.load_id").alias("new_load"), F.col("b.fetched_at").alias("new_fetched"))
         old = previous.select(
-            "symbol", F.col("load_id").alias("old_load"), F.col("fetched_at").alias("old_fetched"),
-            "content_batch", "content_attempt",
+            "symbol", F.col("load_id").alias("old_load"), F.col("fetched_at").alias("old_fetched"), "content_part"
         )
         newer = F.struct("new_fetched", "new_load") > F.struct("old_fetched", "old_load")
         decisions = materialize_small(
             best.join(old, "symbol", "left")
             .select(
                 "symbol",
-                F.when(F.col("old_load").isNull() | newer, F.lit("replace"))
-                .when(F.col("new_load") == F.col("old_load"), F.lit("extend"))
+                F.when(F.col("new_load") == F.col("old_load"), F.lit("extend"))
+                .when(F.col("old_load").isNull() | newer, F.lit("replace"))
                 .alias("mode"),
                 "new_load",
-                "new_fetched",
-                "content_batch",
-                "content_attempt",
+                F.greatest("new_fetched", F.when(F.col("new_load") == F.col("old_load"), F.col("old_fetched"))).alias(
+                    "new_fetched"
+                ),
+                "content_part",
             )
             .where(F.col("mode").isNotNull())
         )
-        landed = rows.select(
-            F.col("date").cast("date").alias("date"),
-            "open",
-            "high",
-            "low",
-            "close",
-            "adj_close",
-            "volume",
-            "dividends",
-            "stock_splits",
-            "load_id",
-            "symbol",
-        )
+        landed = rows.withColumn("date", F.col("date").cast("date")).select(*STORE_COLUMNS)
         arriving = landed.join(
             decisions.select("symbol", F.col("new_load").alias("load_id")), ["symbol", "load_id"], "left_semi"
-        ).select(*STORE_COLUMNS)
-        kept = self._current_rows(decisions.where(F.col("mode") == "extend"))
-        attempt = uuid.uuid4().hex
-        kept.unionByName(arriving).write.parquet(f"{self.content_dir}/batch={batch_id}/attempt={attempt}")
+        ).select(*STORE_COLUMNS, F.lit(batch_id).cast("bigint").alias("batch_id"))
+        kept = self._current_rows(decisions.where(F.col("mode") == "extend")).where(F.col("batch_id") != batch_id)
+        part = uuid.uuid4().hex
+        kept.unionByName(arriving).write.parquet(f"{self.content_dir}/part={part}")
 
-        next_version = 0 if version is None else version + 1
         changed = decisions.select(
             "symbol",
             F.col("new_load").alias("load_id"),
             F.col("new_fetched").alias("fetched_at"),
-            F.lit(batch_id).cast("bigint").alias("content_batch"),
-            F.lit(attempt).alias("content_attempt"),
+            F.lit(part).alias("content_part"),
         )
         ledger = previous.join(changed.select("symbol"), "symbol", "left_anti").unionByName(changed)
-        (
-            ledger.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .coalesce(1)
-            .write.parquet(f"{self.ledger_dir}/version={next_version}/attempt={uuid.uuid4().hex}")
-        )
+        ledger.write.parquet(f"{self.ledger_dir}/part={part}")
+        version = 0 if commit is None else commit["version"] + 1
+        append_row(self.spark, self.commits_dir, (version, part, source), COMMITS)
 
 
 def landing_days(feed: DataFrame) -> list[int]:
     """Landing batches of a feed: UTC calendar days of ``loaded_at``, oldest
     first, as days since 1970-01-01 (a handful of values, one per day)."""
-    days = feed.select(F.unix_date(utc_day("loaded_at")).alias("day")).distinct().orderBy("day")
+    days = feed.where("loaded_at IS NOT NULL").select(F.unix_date(utc_day("loaded_at")).alias("day")).distinct().orderBy("day")
     return [r["day"] for r in days.collect()]
 
 
@@ -213,17 +184,12 @@ def replace_in_landing_batches(spark: SparkSession, feed: DataFrame, root: str)
     """Apply the feed to the store one landing day at a time, oldest first,
     and return the resulting store.
 
-    The feed is first laid out below ``root`` partitioned by landing day (one
-    pass), so each batch reads only its own day's partition instead of
-    filtering the whole feed again.
+    A day is picked by literal bounds on ``loaded_at``, which the Parquet scan
+    uses to skip row groups of other days: the feed lies in landing order.
     """
     store = LandingStore(spark, root)
-    by_day = f"{store.root}/landed/{uuid.uuid4().hex}"
-    feed.withColumn("landed_day", F.unix_date(utc_day("loaded_at"))).write.partitionBy("landed_day").parquet(by_day)
-    landed = spark.read.schema(
-        StructType([*schemas.PRICE_FEED.fields, StructField("landed_day", IntegerType())])
-    ).parquet(by_day)
-    days = [r["landed_day"] for r in landed.select("landed_day").distinct().orderBy("landed_day").collect()]
-    for day in days:
-        store.apply(landed.where(F.col("landed_day") == day).drop("landed_day"), batch_id=day)
+    for day in landing_days(feed):
+        start = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(days=day)
+        landed = F.col("loaded_at")
+        store.apply(feed.where((landed >= F.lit(start)) & (landed < F.lit(start + dt.timedelta(days=1)))), batch_id=day)
     return store.read()

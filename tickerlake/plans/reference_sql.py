@@ -235,6 +235,30 @@ def _with(ctes: str, body: str) -> str:
 
 INGESTED_PRICES_SQL = _with(_RAW, "SELECT symbol, date, open, high, low, close, volume, dividends, stock_splits FROM raw")
 
+LISTED_PRICES_SQL = _with(
+    _RAW,
+    """
+SELECT symbol, date, open, high, low, close, volume, dividends, stock_splits FROM raw
+WHERE symbol IN (SELECT symbol FROM listings)""",
+)
+
+# What a refresh of the faultless feed stores, one row per stored row.
+CLEAN_REFRESH_SQL = _with(
+    """
+price_feed AS (SELECT * FROM clean_feed),
+fetch_requests AS (SELECT * FROM clean_requests),
+listings AS (SELECT * FROM clean_listings),"""
+    + _CUMULATIVE
+    + _MONTHLY.removeprefix(_FACTS),
+    """
+SELECT 'raw_prices' AS table_name, symbol, date AS period, close AS value FROM raw
+UNION ALL SELECT 'dim_stock', symbol, NULL, NULL FROM dim
+UNION ALL SELECT 'fct_stock_prices', symbol, trading_date, ma_200_day FROM facts
+UNION ALL SELECT 'mart_stock_vs_sector', symbol, trading_date, sector_avg_return FROM vs_sector
+UNION ALL SELECT 'mart_cumulative_performance', symbol, trading_date, cumulative_alpha FROM cumulative
+UNION ALL SELECT 'mart_monthly_summary', symbol, month_start, monthly_volatility_stddev FROM monthly""",
+)
+
 LOAD_REPORT_SQL = _with(_LOAD_REPORT, "SELECT * FROM load_report")
 
 RUN_LOAD_SUMMARY_SQL = _with(

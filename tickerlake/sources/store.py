@@ -1,18 +1,18 @@
 """The raw price store, published marts, views, SQL and JDBC.
 
 Both stores are append-only: a write adds a new version and never deletes
-or overwrites files, and a small manifest says which version is current.
+or overwrites files, and a small log says which version is current. A log
+entry is one small file, written last, so it is there as a whole or not at all.
 
 - Raw store: ``path/run=R/symbol=S/`` holds the rows written by run R for
-  symbol S, and ``path/_manifest`` lists (symbol, run) for each write. A
-  symbol's current history is the one of its latest run, so a write
-  replaces the history of exactly the symbols it contains and leaves every
-  other symbol's history current. Reads join the latest run per symbol to
-  the partitioned data, so partition pruning reads only current folders.
-- Marts: ``path/version=V/`` holds one full version of a table and
-  ``path/_published`` logs versions in publishing order; the last one is
-  current, so publishing is atomic for readers and a refresh that stops
-  before publishing leaves the previous version current.
+  symbol S, ``path/_manifest/run=R`` the symbols of that run, and
+  ``path/_runs`` lists the complete runs. A symbol's current history is the
+  one of its latest run, so a write replaces the history of exactly the
+  symbols it contains and leaves every other symbol's history current.
+- Marts: ``root/table/version=V/`` holds one full version of a table and
+  ``root/_published`` logs versions in publishing order; the last one is
+  current. Tables that belong together are published in one entry, so
+  readers never see some of them new and others old.
 
 Partition values are declared as strings, so a ticker such as ``0700`` is
 not turned into a number by partition inference.
@@ -26,17 +26,32 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import MapType, StringType, StructField, StructType, TimestampType
 
 from tickerlake import schemas
 from tickerlake.operators.joins import broadcast_if_within
 
 MANIFEST = StructType([StructField("symbol", StringType()), StructField("run", StringType())])
-PUBLISHED = StructType([StructField("version", StringType()), StructField("published_at", TimestampType())])
+RUNS = StructType([StructField("run", StringType())])
+PUBLISHED = StructType(
+    [
+        StructField("versions", MapType(StringType(), StringType())),
+        StructField("published_at", TimestampType()),
+    ]
+)
 
 
 class MissingSymbolsError(LookupError):
-    """Listed symbols have no stored raw prices."""
+    """Symbols that were asked for have no stored raw prices."""
+
+    def __init__(self, symbols: Iterable[str]):
+        self.symbols = sorted(symbols)
+        super().__init__(f"no stored raw prices for {len(self.symbols)} symbol(s): {', '.join(self.symbols)}")
+
+
+def append_row(spark: SparkSession, path: str, row: tuple, schema: StructType) -> None:
+    """Add one entry to the log at ``path``."""
+    spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(path)
 
 
 def new_version_id() -> str:
@@ -45,9 +60,10 @@ def new_version_id() -> str:
     return f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
-def write_raw(df: DataFrame, path: str, run: str | None = None) -> str:
+def write_raw(df: DataFrame, path: str, run: str | None = None) -> int:
     """Store ``df`` as run ``run`` of the raw store, making it the current
-    history of every symbol it contains. Returns the run id.
+    history of every symbol it contains. Returns the number of stored rows;
+    without any, no run is listed.
 
     Rows are clustered by symbol before the write, so each symbol's folder
     is written as one file by one task rather than one file per input
@@ -62,14 +78,20 @@ def write_raw(df: DataFrame, path: str, run: str | None = None) -> str:
         .parquet(target)
     )
     spark = df.sparkSession
-    written = spark.read.schema(df.schema).parquet(target).select("symbol").distinct()
-    written.withColumn("run", F.lit(run)).coalesce(1).write.mode("append").parquet(f"{path}/_manifest")
-    return run
-
-
-def current_runs(spark: SparkSession, path: str) -> DataFrame:
-    """Per symbol, the run holding its current history."""
-    manifest = spark.read.schema(MANIFEST).parquet(f"{path}/_manifest")
+    written = spark.read.schema(df.schema).parquet(target)
+    rows = written.count()
+    if rows:
+        written.select("symbol").distinct().write.parquet(f"{path}/_manifest/run={run}")
+        append_row(spark, f"{path}/_runs", (run,), RUNS)
+    return rows
+
+
+def current_runs(spark: SparkSession, path: str, last_run: str | None = None) -> DataFrame:
+    """Per symbol, the run holding its current history, or the one it had
+    after ``last_run``."""
+    complete = [r["run"] for r in spark.read.schema(RUNS).parquet(f"{path}/_runs").collect()]
+    runs = [r for r in complete if last_run is None or r <= last_run]
+    manifest = spark.read.schema(MANIFEST).parquet(f"{path}/_manifest").where(F.col("run").isin(runs))
     return manifest.groupBy("symbol").agg(F.max("run").alias("run"))
 
 
@@ -79,8 +101,10 @@ def read_raw(
     symbols: Iterable[str] | None = None,
     schema: StructType = schemas.RAW_PRICES,
     merge_schema: bool = False,
+    last_run: str | None = None,
 ) -> DataFrame:
-    """Current stored raw prices, optionally only of ``symbols``.
+    """Current stored raw prices, optionally only of ``symbols``; one without
+    stored prices fails the read. ``last_run`` leaves later runs out.
 
     With ``merge_schema`` the stored runs may differ in their columns (a
     column added by a later load); the merged schema is read with the
@@ -95,43 +119,57 @@ def read_raw(
     else:
         fields = [f for f in schema.fields if f.name not in ("symbol", "run")]
         reader = spark.read.schema(StructType([*fields, *partition_fields]))
-    current = current_runs(spark, path)
+    current = current_runs(spark, path, last_run)
     if symbols is not None:
-        current = current.where(F.col("symbol").isin(sorted(set(symbols))))
+        wanted = sorted(set(symbols))
+        current = current.where(F.col("symbol").isin(wanted))
+        absent = set(wanted) - {r["symbol"] for r in current.select("symbol").collect()}
+        if absent:
+            raise MissingSymbolsError(absent)
     # One run per ingest: listing the current runs first lets partition
     # filters skip the folders of superseded runs.
     runs = sorted(r["run"] for r in current.select("run").distinct().collect())
     stored = reader.parquet(path).where(F.col("run").isin(runs))
     if symbols is not None:
-        stored = stored.where(F.col("symbol").isin(sorted(set(symbols))))
+        stored = stored.where(F.col("symbol").isin(wanted))
     raw = stored.join(broadcast_if_within(current), ["symbol", "run"], "left_semi")
     columns = [f.name for f in fields] + ["symbol"]
     return raw.select(*columns)
 
 
-def publish_table(df: DataFrame, path: str, sort_by: Iterable[str] = (), version: str | None = None) -> str:
-    """Store ``df`` as a new version of the table at ``path`` and make it
-    current. Returns the folder of the new version."""
-    version = version or new_version_id()
-    target = f"{path}/version={version}"
+def write_version(df: DataFrame, path: str, sort_by: Iterable[str] = ()) -> str:
+    """Store ``df`` as a new version of the table at ``path``, not yet current.
+    Returns the version's id."""
+    version = new_version_id()
     keys = list(sort_by)
     out = df.sortWithinPartitions(*keys) if keys else df
-    out.write.parquet(target)
-    spark = df.sparkSession
-    stamp = dt.datetime.now(dt.timezone.utc)
-    spark.createDataFrame([(version, stamp)], PUBLISHED).coalesce(1).write.mode("append").parquet(
-        f"{path}/_published"
-    )
-    return target
+    out.write.parquet(f"{path}/version={version}")
+    return version
+
+
+def publish(spark: SparkSession, root: str, versions: dict[str, str]) -> None:
+    """Make a version of each named table below ``root`` current, all at once."""
+    append_row(spark, f"{root}/_published", (versions, dt.datetime.now(dt.timezone.utc)), PUBLISHED)
+
+
+def publish_table(df: DataFrame, path: str, sort_by: Iterable[str] = ()) -> str:
+    """Store ``df`` as a new version of the table at ``path`` and make it
+    current. Returns the folder of the new version."""
+    root, table = path.rsplit("/", 1)
+    version = write_version(df, path, sort_by)
+    publish(df.sparkSession, root, {table: version})
+    return f"{path}/version={version}"
 
 
 def current_version(spark: SparkSession, path: str) -> str:
     """Folder of the current (last published) version of a table."""
-    log = spark.read.schema(PUBLISHED).parquet(f"{path}/_published")
-    row = log.orderBy(F.desc("published_at"), F.desc("version")).limit(1).collect()
-    if not row:
+    root, table = path.rsplit("/", 1)
+    log = spark.read.schema(PUBLISHED).parquet(f"{root}/_published")
+    entry = log.select(F.col("versions")[table].alias("version"), "published_at").where("version IS NOT NULL")
+    row = entry.orderBy(F.desc("published_at"), F.desc("version")).first()
+    if row is None:
         raise LookupError(f"no published version of {path}")
-    return f"{path}/version={row[0]['version']}"
+    return f"{path}/version={row['version']}"
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -156,10 +194,10 @@ def missing_symbols(listed: DataFrame, raw: DataFrame) -> DataFrame:
 
 
 def read_raw_for_listing(listed: DataFrame, raw: DataFrame) -> DataFrame:
-    """Raw prices of the listed symbols; fails naming any symbol with no data."""
-    absent = [r["symbol"] for r in missing_symbols(listed, raw).limit(100).collect()]
+    """Raw prices of the listed symbols; fails naming every symbol with no data."""
+    absent = [r["symbol"] for r in missing_symbols(listed, raw).collect()]
     if absent:
-        raise MissingSymbolsError(f"no stored raw prices for: {', '.join(sorted(absent))}")
+        raise MissingSymbolsError(absent)
     names = listed.where(F.col("symbol").isNotNull()).select("symbol").distinct()
     return raw.join(names, "symbol", "left_semi")
 

@@ -105,14 +105,18 @@ def read_panel_download(spark: SparkSession, path: str) -> DataFrame:
 
 
 class PriceTables:
-    """The landed tables of one folder, read lazily with declared schemas."""
+    """The landed tables of one folder, read lazily with declared schemas.
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    ``names`` gives the file names of tables that are stored under another one.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, names: dict[str, str] | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.names = names or {}
 
     def path(self, name: str) -> str:
-        return table_path(self.tables_dir, name)
+        return table_path(self.tables_dir, self.names.get(name, name))
 
     @property
     def price_feed(self) -> DataFrame:

@@ -8,9 +8,10 @@ wins, a late-landing older fetch never replaces a newer one, and a load
 whose rows arrive in several micro-batches ends complete.
 
 Exactly-once: the stream's checkpoint records which files each micro-batch
-read, and the store's ledger records which batch ids were committed. After
-a stop, the query restarts from its checkpoint; a micro-batch that is
-replayed is recognized by its id and not applied twice.
+read. After a stop, the query restarts from its checkpoint, and a micro-batch
+that is replayed replaces what it stored before. Another checkpoint would
+number its micro-batches anew, so a store that one checkpoint filled refuses
+a stream with another one (``OtherSourceError``).
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from tickerlake import schemas
 from tickerlake.functions.expressions import nan_to_null
 from tickerlake.plans.landing import LandingStore
 
+# Names the running stream; the id lives in its checkpoint and outlasts restarts.
+QUERY_ID = "sql.streaming.queryId"
+
 
 def read_feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The landing folder as a stream of feed rows, NaN prices read as NULL."""
@@ -44,7 +48,8 @@ def start_feed_ingest(
     store = LandingStore(spark, store_root)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        store.apply(batch, batch_id)
+        query_id = batch.sparkSession.sparkContext.getLocalProperty(QUERY_ID)
+        store.apply(batch, batch_id, source=f"stream {query_id}")
 
     writer = (
         read_feed_stream(spark, landing_dir, max_files_per_trigger)
