@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.llm.components import connected_components
 from tickerlake.llm.stored import stored
+from tickerlake.operators.joins import broadcast_if_within
 
 SEGMENTS, SEGMENT_BITS = 8, 8
 SHINGLES_AT_ONCE = 200_000
@@ -176,4 +177,5 @@ def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_distance
     ``doc_id``."""
     groups = near_duplicate_groups(docs, shingle_words=shingle_words, max_distance=max_distance)
     later = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("later_id"))
+    later = broadcast_if_within(stored(later, "simhash"))
     return docs.join(later, docs.doc_id == later.later_id, "left_anti")
