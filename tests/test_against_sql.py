@@ -20,6 +20,7 @@ CASES = {
     "ingest_price_feed": (queries.ingest_price_feed, sql.INGESTED_PRICES_SQL),
     "ingest_run": (jobs.ingest_run, sql.INGESTED_PRICES_SQL),
     "read_raw_prices": (jobs.read_raw_prices, sql.LISTED_PRICES_SQL),
+    "restated_history": (queries.restated_history, sql.RESTATED_HISTORY_SQL),
     "load_report": (queries.load_report, sql.LOAD_REPORT_SQL),
     "run_load_summary": (queries.run_load_summary, sql.RUN_LOAD_SUMMARY_SQL),
     "stage_prices": (queries.stage_prices, sql.STAGED_PRICES_SQL),

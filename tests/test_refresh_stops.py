@@ -21,7 +21,7 @@ def test_resume_after_a_stop_at_every_step(spark, scratch, monkeypatch):
     assert {r[0] for r in expected} == {"raw_prices", *MART_TABLES}
 
     daily_refresh(spark, tables, out)
-    before = {name: store.current_version(spark, f"{out}/{name}") for name in MART_TABLES}
+    before = {name: store.current_versions(spark, f"{out}/{name}") for name in MART_TABLES}
     append_row, seen = store.append_row, set()
 
     def stop_once(spark, path, row, schema):
@@ -39,11 +39,11 @@ def test_resume_after_a_stop_at_every_step(spark, scratch, monkeypatch):
             break
         except Stopped:
             if not any(path.endswith("_published") for path, _ in seen):
-                assert before == {name: store.current_version(spark, f"{out}/{name}") for name in MART_TABLES}
+                assert before == {name: store.current_versions(spark, f"{out}/{name}") for name in MART_TABLES}
     assert len(seen) == 9
     assert all(r["written"] for r in summary)
-    after = {name: store.current_version(spark, f"{out}/{name}") for name in MART_TABLES}
-    assert not set(after.values()) & set(before.values())
+    after = {name: store.current_versions(spark, f"{out}/{name}") for name in MART_TABLES}
+    assert all(after[name] != before[name] for name in MART_TABLES)
     assert sorted(map(tuple, stored_values(spark, out).collect()), key=repr) == expected
 
 

@@ -13,10 +13,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerlake.operators.joins import broadcast_if_bounded, broadcast_if_within
+from tickerlake.operators.joins import broadcast_if_bounded, broadcast_if_within, materialize_small
 
 DEFAULT_HISTORY_MONTHS = 60
 
@@ -266,3 +266,59 @@ def late_landed_loads(feed: DataFrame, bucket_minutes: int = 60) -> DataFrame:
     return counted.join(loads, "load_id").select(
         "load_id", "symbol", "fetched_at", "landed_at", "newer_loads"
     )
+
+
+def restated_history(feed: DataFrame) -> DataFrame:
+    """How each load changed its symbol's history against the load fetched before.
+
+    One row per load with a predecessor: the calendar dates that it added,
+    dropped, restated (by more than a millionth, or from or to no price) and
+    left unchanged. A date's price is the greatest adjusted close of its rows,
+    or close where none is adjusted; rows without a date or symbol don't count.
+
+    Every price is handed to its own load and to the next one, where the two
+    meet by symbol, load and date, so a symbol with very many loads is spread
+    over tasks; only its list of loads is ordered in one.
+    """
+    feed = feed.where("symbol IS NOT NULL")
+    fetched = Window.partitionBy("symbol").orderBy("fetched_at", "load_id")
+    loads = feed.groupBy("symbol", "load_id").agg(F.max("fetched_at").alias("fetched_at")).select(
+        "symbol",
+        "load_id",
+        F.lag("load_id").over(fetched).alias("previous_load_id"),
+        F.lead("load_id").over(fetched).alias("next_load_id"),
+    )
+    loads = materialize_small(loads)
+    prices = (
+        feed.where("date IS NOT NULL")
+        .groupBy("symbol", "load_id", F.col("date").cast("date").alias("date"))
+        .agg(F.max(F.coalesce("adj_close", "close")).alias("price"))
+    )
+    own = F.struct(F.col("load_id").alias("load"), F.lit(True).alias("own"))
+    following = F.struct(F.col("next_load_id").alias("load"), F.lit(False).alias("own"))
+    handed = (
+        prices.join(loads.drop("previous_load_id"), ["symbol", "load_id"])
+        .select("symbol", "date", "price", F.explode(F.array(own, following)).alias("to"))
+        .select("symbol", F.col("to.load").alias("load_id"), "date", "price", "to.own")
+        .where("load_id IS NOT NULL")
+    )
+    dates = handed.groupBy("symbol", "load_id", "date").agg(
+        F.bool_or("own").alias("now"),
+        F.bool_or(~F.col("own")).alias("before"),
+        F.max(F.when(F.col("own"), F.col("price"))).alias("price"),
+        F.max(F.when(~F.col("own"), F.col("price"))).alias("previous"),
+    )
+    both = F.col("now") & F.col("before")
+    moved = F.abs(F.col("price") - F.col("previous")) > F.abs("previous") * 1e-6
+    restated = F.coalesce(moved, F.col("price").isNotNull() | F.col("previous").isNotNull())
+    counts = dates.groupBy("symbol", "load_id").agg(
+        F.count_if(~F.col("before")).alias("added_dates"),
+        F.count_if(~F.col("now")).alias("dropped_dates"),
+        F.count_if(both & restated).alias("restated_dates"),
+        F.count_if(both & ~restated).alias("unchanged_dates"),
+    )
+    found = loads.where("previous_load_id IS NOT NULL").join(counts, ["symbol", "load_id"], "left")
+    numbers = ("added_dates", "dropped_dates", "restated_dates", "unchanged_dates")
+    return found.select(
+        "symbol", "load_id", "previous_load_id", *(F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in numbers)
+    )

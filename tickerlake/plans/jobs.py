@@ -194,7 +194,7 @@ def daily_refresh(
         if stop_after == name:
             return _summary(progress, {}, False)
     if "published" not in progress.steps:
-        store.publish(spark, out_dir, {name: progress.steps[name]["version"] for name in MART_TABLES})
+        store.publish(spark, out_dir, {name: [progress.steps[name]["version"]] for name in MART_TABLES})
         progress.record("published", progress.run, len(MART_TABLES))
     return _summary(progress, {}, True)
 
@@ -312,9 +312,13 @@ def append_new_days(
     cutoff: str | dt.date,
     history_rows: int = 199,
 ) -> DataFrame:
-    """Append fact rows for the staged days after ``cutoff`` to the current
-    version of the fact table at ``fact_path`` (appending adds files; rows on
-    or before the cutoff are untouched).
+    """Append fact rows for the staged days after ``cutoff`` to the fact table
+    at ``fact_path``; rows on or before the cutoff are untouched.
+
+    The new days are a version of their own that joins the published ones, in
+    place of what an earlier append with this cutoff or a later one brought:
+    appending twice stores each day once. A cutoff before days that the table
+    has otherwise is an error.
 
     Only each symbol's last ``history_rows`` staged rows on or before the
     cutoff (the longest frame minus one) are read back, so the windows of
@@ -323,6 +327,10 @@ def append_new_days(
     partial limit before the shuffle. Returns the appended rows.
     """
     day = cutoff if isinstance(cutoff, dt.date) else dt.date.fromisoformat(cutoff)
+    kept = [v for v in store.current_versions(spark, fact_path) if not v.startswith("after-") or v[6:16] < str(day)]
+    last = store.read_versions(spark, fact_path, kept, schemas.PRICE_FACTS).agg(F.max("trading_date")).first()[0]
+    if last is not None and last > day:
+        raise ValueError(f"the fact has days up to {last}, after the cutoff {day}")
     before = staged.where(F.col("trading_date") <= F.lit(day))
     after = staged.where(F.col("trading_date") > F.lit(day))
     newest_first = price_window(descending=True)
@@ -334,10 +342,10 @@ def append_new_days(
     window_metrics = metrics.price_metrics(tail.unionByName(after))
     new_metrics = window_metrics.where(F.col("trading_date") > F.lit(day))
     new_facts = metrics.price_facts(new_metrics, dim)
-    shared_work_dir(spark)
-    new_facts = new_facts.checkpoint(eager=True)
-    new_facts.write.mode("append").parquet(store.current_version(spark, fact_path))
-    return new_facts
+    version = store.write_version(new_facts, fact_path, SORTED_BY["fct_stock_prices"], label=f"after-{day}-")
+    root, table = fact_path.rsplit("/", 1)
+    store.publish(spark, root, {table: [*kept, version]})
+    return store.read_versions(spark, fact_path, [version], schemas.PRICE_FACTS)
 
 
 def incremental_price_facts(spark: SparkSession, tables_dir: str, cutoff: str = "2025-12-15") -> DataFrame:

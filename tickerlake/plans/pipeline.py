@@ -13,7 +13,7 @@ The peer averages are broadcast behind a bound proven from the inputs
 (calendar days of the trimmed history times distinct groups of the
 dimension), so building a mart query runs no job over the fact; the fact's
 scan and window shuffle are shared between the aggregate and the join by
-exchange reuse. The storing jobs write the fact once and read it back.
+exchange reuse.
 """
 
 from __future__ import annotations

@@ -264,3 +264,8 @@ def duplicate_listing_symbols(spark: SparkSession, tables_dir: str) -> DataFrame
 def nonpositive_close_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged rows whose close is zero or negative."""
     return quality.nonpositive_close_prices(PricePipeline(spark, tables_dir).staged)
+
+
+def restated_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dates that each fetch added, dropped or restated against the one before."""
+    return loads.restated_history(PriceTables(spark, tables_dir).price_feed)

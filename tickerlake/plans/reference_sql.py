@@ -259,6 +259,44 @@ UNION ALL SELECT 'mart_cumulative_performance', symbol, trading_date, cumulative
 UNION ALL SELECT 'mart_monthly_summary', symbol, month_start, monthly_volatility_stddev FROM monthly""",
 )
 
+RESTATED_HISTORY_SQL = _with(
+    _FEED
+    + """,
+pairs AS (
+  SELECT symbol, load_id, lag(load_id) OVER (PARTITION BY symbol ORDER BY max(fetched_at), load_id) AS previous_load_id
+  FROM feed WHERE symbol IS NOT NULL GROUP BY symbol, load_id
+),
+prices AS (
+  SELECT symbol, load_id, CAST(date AS DATE) AS day, max(COALESCE(adj_close, close)) AS price
+  FROM feed WHERE date IS NOT NULL GROUP BY 1, 2, 3
+),
+kept AS (
+  SELECT p.symbol, p.load_id, b.day IS NULL AS added,
+         a.price IS DISTINCT FROM b.price
+           AND COALESCE(abs(a.price - b.price) > abs(b.price) / 1000000, TRUE) AS differs
+  FROM pairs p JOIN prices a ON a.symbol = p.symbol AND a.load_id = p.load_id
+  LEFT JOIN prices b ON b.symbol = p.symbol AND b.load_id = p.previous_load_id AND b.day = a.day
+),
+dropped AS (
+  SELECT p.symbol, p.load_id
+  FROM pairs p JOIN prices b ON b.symbol = p.symbol AND b.load_id = p.previous_load_id
+  LEFT JOIN prices a ON a.symbol = p.symbol AND a.load_id = p.load_id AND a.day = b.day
+  WHERE a.day IS NULL
+),
+kept_counts AS (
+  SELECT symbol, load_id, count(*) FILTER (WHERE added) AS added,
+         count(*) FILTER (WHERE NOT added AND differs) AS restated,
+         count(*) FILTER (WHERE NOT added AND NOT differs) AS unchanged
+  FROM kept GROUP BY symbol, load_id
+),
+dropped_counts AS (SELECT symbol, load_id, count(*) AS dropped FROM dropped GROUP BY symbol, load_id)""",
+    """
+SELECT symbol, load_id, previous_load_id, COALESCE(added, 0) AS added_dates, COALESCE(dropped, 0) AS dropped_dates,
+       COALESCE(restated, 0) AS restated_dates, COALESCE(unchanged, 0) AS unchanged_dates
+FROM pairs LEFT JOIN kept_counts USING (symbol, load_id) LEFT JOIN dropped_counts USING (symbol, load_id)
+WHERE previous_load_id IS NOT NULL""",
+)
+
 LOAD_REPORT_SQL = _with(_LOAD_REPORT, "SELECT * FROM load_report")
 
 RUN_LOAD_SUMMARY_SQL = _with(

@@ -9,9 +9,9 @@ entry is one small file, written last, so it is there as a whole or not at all.
   ``path/_runs`` lists the complete runs. A symbol's current history is the
   one of its latest run, so a write replaces the history of exactly the
   symbols it contains and leaves every other symbol's history current.
-- Marts: ``root/table/version=V/`` holds one full version of a table and
-  ``root/_published`` logs versions in publishing order; the last one is
-  current. Tables that belong together are published in one entry, so
+- Marts: ``root/table/version=V/`` holds a table, or the days that were
+  appended to it, and ``root/_published`` logs in publishing order which
+  versions make up a table; the last entry is current. Tables that belong together are published in one entry, so
   readers never see some of them new and others old.
 
 Partition values are declared as strings, so a ticker such as ``0700`` is
@@ -26,7 +26,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType, TimestampType
 
 from tickerlake import schemas
 from tickerlake.operators.joins import broadcast_if_within
@@ -35,7 +35,7 @@ MANIFEST = StructType([StructField("symbol", StringType()), StructField("run", S
 RUNS = StructType([StructField("run", StringType())])
 PUBLISHED = StructType(
     [
-        StructField("versions", MapType(StringType(), StringType())),
+        StructField("versions", MapType(StringType(), ArrayType(StringType()))),
         StructField("published_at", TimestampType()),
     ]
 )
@@ -137,18 +137,19 @@ def read_raw(
     return raw.select(*columns)
 
 
-def write_version(df: DataFrame, path: str, sort_by: Iterable[str] = ()) -> str:
+def write_version(df: DataFrame, path: str, sort_by: Iterable[str] = (), label: str = "") -> str:
     """Store ``df`` as a new version of the table at ``path``, not yet current.
-    Returns the version's id."""
-    version = new_version_id()
+    Returns the version's id, which starts with ``label``."""
+    version = label + new_version_id()
     keys = list(sort_by)
     out = df.sortWithinPartitions(*keys) if keys else df
     out.write.parquet(f"{path}/version={version}")
     return version
 
 
-def publish(spark: SparkSession, root: str, versions: dict[str, str]) -> None:
-    """Make a version of each named table below ``root`` current, all at once."""
+def publish(spark: SparkSession, root: str, versions: dict[str, list[str]]) -> None:
+    """Make the given versions of each named table below ``root`` its current
+    content, all tables at once."""
     append_row(spark, f"{root}/_published", (versions, dt.datetime.now(dt.timezone.utc)), PUBLISHED)
 
 
@@ -157,25 +158,32 @@ def publish_table(df: DataFrame, path: str, sort_by: Iterable[str] = ()) -> str:
     current. Returns the folder of the new version."""
     root, table = path.rsplit("/", 1)
     version = write_version(df, path, sort_by)
-    publish(df.sparkSession, root, {table: version})
+    publish(df.sparkSession, root, {table: [version]})
     return f"{path}/version={version}"
 
 
-def current_version(spark: SparkSession, path: str) -> str:
-    """Folder of the current (last published) version of a table."""
+def current_versions(spark: SparkSession, path: str) -> list[str]:
+    """Ids of the versions that make up the table at ``path`` as last published."""
     root, table = path.rsplit("/", 1)
     log = spark.read.schema(PUBLISHED).parquet(f"{root}/_published")
-    entry = log.select(F.col("versions")[table].alias("version"), "published_at").where("version IS NOT NULL")
-    row = entry.orderBy(F.desc("published_at"), F.desc("version")).first()
+    entry = log.select(F.col("versions")[table].alias("versions"), "published_at").where("versions IS NOT NULL")
+    row = entry.orderBy(F.desc("published_at"), F.desc("versions")).first()
     if row is None:
         raise LookupError(f"no published version of {path}")
-    return f"{path}/version={row['version']}"
+    return row["versions"]
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """The current version of a published table."""
+def read_versions(
+    spark: SparkSession, path: str, versions: Iterable[str], schema: StructType | None = None
+) -> DataFrame:
+    """The rows of the given versions of a table."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(current_version(spark, path))
+    return reader.parquet(*(f"{path}/version={v}" for v in versions))
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The current content of a published table."""
+    return read_versions(spark, path, current_versions(spark, path), schema)
 
 
 def missing_symbols(listed: DataFrame, raw: DataFrame) -> DataFrame:
