@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.expressions import composite_key
@@ -77,6 +77,28 @@ def null_key_violations(staged: DataFrame, facts: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _with_verdict(df: DataFrame, keys: list[str], sound: Column) -> DataFrame:
+    """``df`` without exact repeats, and whether each row ``passes``: it is
+    ``sound`` and alone with its key, no part of which is NULL."""
+    # Equal rows share the key, so one shuffle serves both steps.
+    rows = df.repartition(*keys).distinct()
+    alone = F.count(F.lit(1)).over(Window.partitionBy(*keys)) == 1
+    present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in keys])
+    return rows.withColumn("passes", alone & present & F.coalesce(sound, F.lit(False)))
+
+
+def with_price_verdict(staged: DataFrame) -> DataFrame:
+    """Staged prices without exact repeats, with ``passes``: a positive close on
+    a day that no other row of the symbol has. All rows of a shared day fail."""
+    return _with_verdict(staged, ["symbol", "trading_date"], F.col("close_price") > 0)
+
+
+def with_listing_verdict(dim: DataFrame) -> DataFrame:
+    """Dimension rows without exact repeats, with ``passes``: a symbol that no
+    other row has."""
+    return _with_verdict(dim, ["symbol"], F.lit(True))
+
+
 def _unpivot_counts(counts: DataFrame) -> DataFrame:
     names = counts.columns
     return counts.unpivot([], names, "check_name", "failures")

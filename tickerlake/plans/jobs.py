@@ -50,6 +50,9 @@ MART_TABLES = (
     "mart_monthly_summary",
 )
 
+# Rows that a refresh with quarantine sets aside.
+QUARANTINE_TABLES = ("quarantined_prices", "quarantined_listings")
+
 REFRESH_SUMMARY = StructType(
     [
         StructField("table_name", StringType()),
@@ -138,6 +141,13 @@ def _stored_mart(progress: RefreshProgress, out_dir: str, name: str, df: DataFra
     return reader.parquet(f"{path}/version={progress.steps[name]['version']}")
 
 
+def _set_aside_failing(progress: RefreshProgress, out_dir: str, name: str, checked: DataFrame) -> DataFrame:
+    """The rows of ``checked`` that pass; the others are stored in a table apart."""
+    checked = _stored_mart(progress, out_dir, f"checked_{name}", checked)
+    _stored_mart(progress, out_dir, f"quarantined_{name}", checked.where("NOT passes").drop("passes"))
+    return checked.where("passes").drop("passes")
+
+
 def daily_refresh(
     spark: SparkSession,
     tables_dir: str,
@@ -146,6 +156,7 @@ def daily_refresh(
     stop_after: str | None = None,
     run: str | None = None,
     table_names: dict[str, str] | None = None,
+    quarantine: bool = False,
 ) -> DataFrame:
     """Run (or, given the ``run`` id of an unfinished run, resume) the full
     refresh into ``out_dir``.
@@ -156,6 +167,10 @@ def daily_refresh(
     whether it was written. ``stop_after`` ends the run after the named step,
     leaving the rest to a later resume with the same ``run``. ``table_names``
     is for input tables stored under other names.
+
+    With ``quarantine``, prices and listings that fail a check are stored in
+    tables of their own, published with the marts, which are built from the
+    other rows; exact repeats count once.
     """
     t = PriceTables(spark, tables_dir, table_names)
     progress = RefreshProgress(spark, out_dir, run or store.new_version_id())
@@ -171,8 +186,11 @@ def daily_refresh(
 
     raw = store.read_raw(spark, raw_path, last_run=progress.steps["raw_prices"]["version"])
     staged = store.publish_view(staging.stage_prices(raw), "stg_stock_prices")
-    price_metrics = store.publish_view(metrics.price_metrics(staged), "int_stock_metrics")
     dim = staging.stock_dimension(t.listings)
+    if quarantine:
+        staged = _set_aside_failing(progress, out_dir, "prices", quality.with_price_verdict(staged))
+        dim = _set_aside_failing(progress, out_dir, "listings", quality.with_listing_verdict(dim))
+    price_metrics = store.publish_view(metrics.price_metrics(staged), "int_stock_metrics")
     facts = _stored_mart(progress, out_dir, "fct_stock_prices", metrics.price_facts(price_metrics, dim))
     if stop_after == "fct_stock_prices":
         return _summary(progress, {}, False)
@@ -194,8 +212,9 @@ def daily_refresh(
         if stop_after == name:
             return _summary(progress, {}, False)
     if "published" not in progress.steps:
-        store.publish(spark, out_dir, {name: [progress.steps[name]["version"]] for name in MART_TABLES})
-        progress.record("published", progress.run, len(MART_TABLES))
+        tables = MART_TABLES + QUARANTINE_TABLES if quarantine else MART_TABLES
+        store.publish(spark, out_dir, {name: [progress.steps[name]["version"]] for name in tables})
+        progress.record("published", progress.run, len(tables))
     return _summary(progress, {}, True)
 
 
@@ -215,12 +234,21 @@ STORED_VALUES = {
     "mart_monthly_summary": ("month_start", "monthly_volatility_stddev"),
 }
 
+QUARANTINE_VALUES = {
+    "quarantined_prices": ("trading_date", "close_price"),
+    "quarantined_listings": (None, None),
+    "fct_stock_prices": STORED_VALUES["fct_stock_prices"],
+    "mart_cumulative_performance": STORED_VALUES["mart_cumulative_performance"],
+}
+
 
-def stored_values(spark: SparkSession, out_dir: str) -> DataFrame:
+def stored_values(
+    spark: SparkSession, out_dir: str, tables: dict[str, tuple[str | None, str | None]] = STORED_VALUES
+) -> DataFrame:
     """One row per row that refreshes stored in ``out_dir`` and that is current:
     its table, symbol, period and main value."""
     found = []
-    for name, (period, value) in STORED_VALUES.items():
+    for name, (period, value) in tables.items():
         try:
             df = store.read_raw(spark, f"{out_dir}/{name}") if name == "raw_prices" else store.read_table(spark, f"{out_dir}/{name}")
         except (AnalysisException, LookupError):  # nothing was published
@@ -245,6 +273,14 @@ def refresh_clean_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored_values(spark, out)
 
 
+def quarantine_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh the marts from the rows that pass all checks, with the failing
+    ones set aside; return both, the marts by the fact and the cumulative alpha."""
+    out = new_run_dir(spark, "daily_refresh")
+    daily_refresh(spark, tables_dir, out, quarantine=True)
+    return stored_values(spark, out, QUARANTINE_VALUES)
+
+
 def read_raw_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the tables, then read the stored prices of the listed symbols that have any."""
     raw = ingest_run(spark, tables_dir)

@@ -259,6 +259,28 @@ UNION ALL SELECT 'mart_cumulative_performance', symbol, trading_date, cumulative
 UNION ALL SELECT 'mart_monthly_summary', symbol, month_start, monthly_volatility_stddev FROM monthly""",
 )
 
+# Failing rows, and the fact and cumulative alpha built from the others.
+QUARANTINE_REFRESH_SQL = _with(
+    _STAGED.replace("staged AS (", "all_staged AS (")
+    + """,
+checked_prices AS (
+  SELECT *, COALESCE(close_price > 0, FALSE) AND count(*) OVER (PARTITION BY symbol, trading_date) = 1 AS passes
+  FROM (SELECT DISTINCT * FROM all_staged)
+),
+checked_listings AS (
+  SELECT *, symbol IS NOT NULL AND count(*) OVER (PARTITION BY symbol) = 1 AS passes
+  FROM (SELECT DISTINCT symbol, company_name, sector, industry FROM listings)
+),
+staged AS (SELECT * FROM checked_prices WHERE passes),"""
+    + _CUMULATIVE.removeprefix(_STAGED + ",").replace(_DIM, "\ndim AS (SELECT * FROM checked_listings WHERE passes)"),
+    """
+SELECT 'quarantined_prices' AS table_name, symbol, trading_date AS period, close_price AS value
+FROM checked_prices WHERE NOT passes
+UNION ALL SELECT 'quarantined_listings', symbol, NULL, NULL FROM checked_listings WHERE NOT passes
+UNION ALL SELECT 'fct_stock_prices', symbol, trading_date, ma_200_day FROM facts
+UNION ALL SELECT 'mart_cumulative_performance', symbol, trading_date, cumulative_alpha FROM cumulative""",
+)
+
 RESTATED_HISTORY_SQL = _with(
     _FEED
     + """,
