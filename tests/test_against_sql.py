@@ -62,6 +62,7 @@ CASES = {
     "flatten_panel_download": (queries.flatten_panel_download, sql.FLATTEN_PANEL_DOWNLOAD_SQL),
     "merge_feed_layouts": (queries.merge_feed_layouts, sql.MERGE_FEED_LAYOUTS_SQL),
     "daily_refresh": (jobs.daily_refresh_run, sql.DAILY_REFRESH_SQL),
+    "backfill_published_alpha": (jobs.backfill_published_alpha, sql.PUBLISHED_ALPHA_SQL),
     "quarantine_refresh": (jobs.quarantine_refresh, sql.QUARANTINE_REFRESH_SQL),
     "incremental_price_facts": (jobs.incremental_price_facts, sql.FACTS_AFTER_CUTOFF_SQL),
     "replace_symbol_history": (jobs.replace_symbol_history, sql.NEWEST_LOAD_ROWS_SQL),

@@ -30,7 +30,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 
 from tickerlake import schemas
 from tickerlake.functions.expressions import price_window
-from tickerlake.operators import loads, metrics, monthly, peers, quality, staging
+from tickerlake.operators import backfill, loads, metrics, monthly, peers, quality, staging
 from tickerlake.plans.landing import replace_in_landing_batches
 from tickerlake.plans.pipeline import DEFAULT_AS_OF, PricePipeline
 from tickerlake.session import new_run_dir, shared_work_dir
@@ -264,12 +264,21 @@ def stored_values(
     return reduce(DataFrame.unionByName, found)
 
 
+CLEAN_TABLES = {"price_feed": "clean_feed", "fetch_requests": "clean_requests", "listings": "clean_listings"}
+
+
+def backfill_published_alpha(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each symbol's latest cumulative alpha as every past run would have
+    published it, from the faultless copy of the feed."""
+    t = PriceTables(spark, tables_dir, CLEAN_TABLES)
+    return backfill.published_alpha(t.price_feed, t.fetch_requests, staging.stock_dimension(t.listings))
+
+
 def refresh_clean_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh from the faultless copy of the feed, whose rows pass all checks,
     and return what the refresh stored."""
     out = new_run_dir(spark, "daily_refresh")
-    names = {"price_feed": "clean_feed", "fetch_requests": "clean_requests", "listings": "clean_listings"}
-    daily_refresh(spark, tables_dir, out, table_names=names)
+    daily_refresh(spark, tables_dir, out, table_names=CLEAN_TABLES)
     return stored_values(spark, out)
 
 

@@ -281,6 +281,34 @@ UNION ALL SELECT 'fct_stock_prices', symbol, trading_date, ma_200_day FROM facts
 UNION ALL SELECT 'mart_cumulative_performance', symbol, trading_date, cumulative_alpha FROM cumulative""",
 )
 
+# Every run from scratch: its newest loads, their returns, the sector's mean.
+PUBLISHED_ALPHA_SQL = """
+WITH runs AS (SELECT DISTINCT run_date FROM clean_requests),
+loads AS (SELECT symbol, load_id, max(fetched_at) AS fetched_at FROM clean_feed GROUP BY symbol, load_id),
+ranked AS (
+  SELECT r.run_date, l.symbol, l.load_id,
+         row_number() OVER (PARTITION BY r.run_date, l.symbol ORDER BY l.fetched_at DESC, l.load_id DESC) AS place
+  FROM runs r JOIN clean_requests q ON q.run_date <= r.run_date
+  JOIN loads l ON l.load_id = q.request_id AND l.symbol = q.symbol
+),
+bars AS (
+  SELECT n.run_date, f.symbol, CAST(f.date AS DATE) AS trading_date, COALESCE(f.adj_close, f.close) AS close
+  FROM ranked n JOIN clean_feed f ON f.symbol = n.symbol AND f.load_id = n.load_id
+  WHERE n.place = 1 AND CAST(f.date AS DATE) BETWEEN n.run_date - INTERVAL 60 MONTH AND n.run_date
+),
+returns AS (
+  SELECT *, close / NULLIF(lag(close) OVER (
+              PARTITION BY run_date, symbol ORDER BY trading_date, close NULLS FIRST), 0) - 1 AS daily_return
+  FROM bars
+),
+excess AS (
+  SELECT r.run_date, r.symbol, r.trading_date,
+         r.daily_return - avg(r.daily_return) OVER (PARTITION BY r.run_date, r.trading_date, d.sector) AS excess
+  FROM returns r JOIN clean_listings d ON d.symbol = r.symbol AND d.sector IS NOT NULL
+)
+SELECT run_date, symbol, max(trading_date) AS trading_date, sum(excess) AS cumulative_alpha
+FROM excess GROUP BY run_date, symbol"""
+
 RESTATED_HISTORY_SQL = _with(
     _FEED
     + """,
