@@ -28,7 +28,7 @@ TOXIC = 0.5
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that their nearest labelled examples don't call toxic."""
     index = toxicity.learn(documents(spark, sf_dir), toxicity_labels(spark, sf_dir))
-    return docs.where(toxicity.score_column(spark, index)(F.col("text")) < TOXIC)
+    return toxicity.without_toxic(docs, index, TOXIC)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

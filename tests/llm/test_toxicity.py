@@ -4,7 +4,8 @@ import random
 
 import numpy as np
 
-from tickerlake.llm.toxicity import fit, learn, term_counts, with_toxicity
+from tickerlake.llm import toxicity
+from tickerlake.llm.toxicity import fit, learn, term_counts, with_toxicity, without_toxic
 
 
 def made_up_examples(rng, count, first=0):
@@ -23,14 +24,41 @@ def made_up_examples(rng, count, first=0):
 
 def test_nearest_examples_are_exact():
     rng = random.Random(1)
-    index = fit(made_up_examples(rng, 500), {0: 0.7, 1: 0.3})
-    every = np.concatenate(list(index.weights), axis=1)
+    examples = made_up_examples(rng, 500)
+    terms, counts = np.unique(np.concatenate([term_counts(t)[0] for _, t, _ in examples]), return_counts=True)
+    index = fit(examples, {0: 0.7, 1: 0.3}, terms, counts, 500)
+    every = np.zeros((len(terms), 500))
+    for i, (_, text, _) in enumerate(sorted(examples, key=lambda e: (e[2], e[0]))):
+        at, weights, _ = index.vector(*term_counts(text))
+        every[at, i] = weights / np.linalg.norm(weights)
     for _, text, _ in made_up_examples(rng, 60):
-        at, weights = index.vector(term_counts(text))
-        places, cosines = index.nearest(at, weights)
+        at, weights, _ = index.vector(*term_counts(text))
+        weights /= np.linalg.norm(weights)
+        places, cosines = index.nearest(at, weights, index.common_products([(at, weights)])[0])
         expected = np.sort(weights @ every[at])[::-1][: index.neighbours]
-        assert np.allclose(cosines, expected[expected > 1e-9])
-        assert np.allclose(weights @ every[at][:, places], cosines)
+        assert np.allclose(cosines, expected[expected > 1e-9], atol=1e-6)
+        assert np.allclose(weights @ every[at][:, places], cosines, atol=1e-6)
+
+
+def test_all_words_of_a_text_count(spark, monkeypatch):
+    rng = random.Random(3)
+    train = made_up_examples(rng, 400)
+    # Made-up words that no example has, around one rude stand-in.
+    letters = "abcdefghij"
+    clean = " ".join(f"zu{a}{b}{c}" for a in letters for b in letters for c in letters[:4])
+    rows = [(1000, "grobian mufflig"), (1001, f"{clean} grobian mufflig"), (1002, clean), (1003, None)]
+    docs = spark.createDataFrame([r[:2] for r in train] + rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, l) for i, _, l in train], "doc_id long, label int")
+    every = learn(docs, labels)
+    scores = {r.doc_id: r.score for r in with_toxicity(docs, every).collect()}
+    assert scores[1000] > 0.5 > scores[1001]
+    monkeypatch.setattr(toxicity, "SENT_TERMS", 0)
+    joined = learn(docs, labels)
+    assert joined.frequencies and len(joined.terms) < len(every.terms)
+    again = {r.doc_id: r.score for r in with_toxicity(docs, joined).collect()}
+    assert again.keys() == scores.keys() and all(abs(again[i] - scores[i]) < 1e-6 for i in scores)
+    kept = {r.doc_id for r in without_toxic(docs, joined).collect()}
+    assert kept == {i for i, s in scores.items() if s < 0.5}
 
 
 def test_held_out_accuracy_and_odd_rows(spark):

@@ -1,112 +1,166 @@
 """Toxicity from the nearest labelled examples.
 
 A bounded sample of labelled documents becomes an inverted index of TF-IDF
-vectors, its examples in blocks with the largest weight of every term in each
-block. These maxima bound what any example of a block can score, so a search
-reads the most promising blocks first and stops where no other block can hold
-a nearer neighbour: the nearest ones are exact. They vote with their cosine as
-weight, and a logistic curve fitted on the examples themselves, each judged by
-the others, turns the votes into probabilities.
+vectors over all of their terms. A document is compared with every example
+that shares a term with it, so the nearest ones are exact. They vote with
+their cosine as weight, and a logistic curve fitted on the examples
+themselves, each judged by the others, turns the votes into probabilities.
+
+Each term weighs by its frequency over all documents and by how differently
+the labels use it: by frequency alone, subject and language would choose the
+neighbours. The most frequent terms are sent around with the index; a
+document's rarer ones only add to its length, which a join with the counted
+frequencies completes.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerlake.llm.stored import stored
+from tickerlake.operators.joins import broadcast_if_within
+from tickerlake.session import new_run_dir
+
 WORDS = re.compile(r"[^\W\d_]+")
 # Inflected and compounded forms share their beginning.
 PREFIX_LETTERS = (4, 5)
-LEAST_DOCUMENTS = 4
-BLOCK = 64
+# Distinct words remembered by one worker; beyond this it starts anew.
+CACHED_WORDS = 500_000
+TERMS_AT_ONCE = 4_000_000
+TEXTS_AT_ONCE = 64
+# Terms whose frequencies every worker holds, besides those of the examples.
+SENT_TERMS = 1_000_000
+# What a term weighs that both labels use alike, or no example has.
+UNTELLING = 1.0
+# Terms in at least this share of the examples have a row for all of them.
+COMMON = 0.04
+# Neighbours vote by the share of label 1 in their cosines, with this added to
+# the cosines' sum: fewer and more distant ones count less.
+DISTANT = 3.0
 
 
 def terms_of(word: str) -> tuple[str, ...]:
     return (word, *(word[:n] + "-" for n in PREFIX_LETTERS if len(word) >= n))
 
 
-def term_counts(text: str | None, known: dict[str, int] | None = None) -> Counter:
-    """How often each term occurs in ``text``; only ``known`` ones if given."""
-    found: Counter = Counter()
+class TermHashes(dict):
+    """The hashed terms of each word, computed once."""
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        found = self[word] = tuple(xxhash.xxh64_intdigest(t) >> 1 for t in terms_of(word))
+        return found
+
+
+HASHES = TermHashes()
+
+
+def distinct_terms(text: str | None) -> set[int]:
+    return set().union(*map(HASHES.__getitem__, set(WORDS.findall((text or "").lower()))))
+
+
+def term_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed terms of ``text`` in order, and how often each occurs."""
+    found: dict[int, int] = {}
     for word, times in Counter(WORDS.findall((text or "").lower())).items():
-        for term in terms_of(word):
-            if known is None or term in known:
-                found[term] += times
-    return found
+        for term in HASHES[word]:
+            found[term] = found.get(term, 0) + times
+    terms = np.fromiter(found, np.int64, len(found))
+    order = np.argsort(terms)
+    return terms[order], np.fromiter(found.values(), np.int64, len(found))[order]
 
 
 @dataclass
 class ExampleIndex:
-    """Labelled examples as unit vectors over ``terms``, in blocks."""
+    """Labelled examples as unit vectors, by term."""
 
-    terms: dict[str, int]
-    idf: np.ndarray
-    weights: np.ndarray  # block, term, example within the block
+    terms: np.ndarray  # in order
+    worth: np.ndarray  # of one occurrence of each term
     labels: np.ndarray
     ids: np.ndarray
+    documents: int  # that the frequencies were counted over
+    frequencies: str | None = None  # table of all terms, if ``terms`` lacks some
     neighbours: int = 15
     curve: tuple[float, float] = (0.0, 0.0)  # log-odds = first + second * vote
-    most: np.ndarray = field(init=False)
-
-    def __post_init__(self) -> None:
-        self.most = np.ascontiguousarray(self.weights.max(axis=2)) if len(self.weights) else np.zeros((0, len(self.idf)))
-
-    def vector(self, counts: Counter) -> tuple[np.ndarray, np.ndarray]:
-        """Known terms of a document and their weights, of length one."""
-        found = sorted((self.terms[t], n) for t, n in counts.items() if t in self.terms)
-        if not found:
-            return np.empty(0, np.int64), np.empty(0)
-        at, times = map(np.array, zip(*found))
-        weights = (1 + np.log(times)) * self.idf[at]
-        return at, weights / np.linalg.norm(weights)
-
-    def nearest(self, at: np.ndarray, weights: np.ndarray, leave_out: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the nearest examples that share a term."""
-        places, cosines = np.empty(0, np.int64), np.empty(0)
-        if not len(at) or not len(self.weights):
-            return places, cosines
-        bounds = self.most[:, at] @ weights
-        for block in np.argsort(-bounds):
-            if bounds[block] <= 0 or len(cosines) == self.neighbours and bounds[block] < cosines[-1]:
-                break
-            scores = weights @ self.weights[block][at]
-            places = np.concatenate([places, block * BLOCK + np.arange(BLOCK)])
-            cosines = np.concatenate([cosines, scores])
-            use = (cosines > 1e-9) & (places != leave_out)
-            places, cosines = places[use], cosines[use]
-            best = np.lexsort((places, -cosines))[: self.neighbours]
-            places, cosines = places[best], cosines[best]
-        return places, cosines
-
-    def vote(self, places: np.ndarray, cosines: np.ndarray) -> float:
-        """Weighted share of label 1 among the neighbours, less for fewer and
-        more distant ones; 0 without any."""
-        return float(cosines @ self.labels[places]) / (float(cosines.sum()) + 0.5) if len(places) else 0.0
-
-    def score(self, text: str | None) -> tuple[float, list[int]]:
-        """Probability of label 1, and the ids of the deciding examples."""
-        places, cosines = self.nearest(*self.vector(term_counts(text, self.terms)))
-        odds = self.curve[0] + self.curve[1] * self.vote(places, cosines)
-        return float(1 / (1 + np.exp(-odds))), self.ids[places].tolist()
-
-
-def _telling_terms(counts: list[Counter], labels: np.ndarray, most_terms: int) -> list[str]:
-    """The terms whose presence goes most with one label (chi-square)."""
-    with_term = [Counter(t for c, l in zip(counts, labels) if l == label for t in c) for label in (0, 1)]
-    n = np.array([max(1, int((labels == label).sum())) for label in (0, 1)])
-    terms = sorted(t for t in with_term[0] | with_term[1] if with_term[0][t] + with_term[1][t] >= LEAST_DOCUMENTS)
-    has = np.array([[w[t] for t in terms] for w in with_term], dtype=float).reshape(2, -1)
-    expected = n[:, None] * has.sum(axis=0) / n.sum()
-    chi = ((has - expected) ** 2 / np.maximum(expected, 1e-9)).sum(axis=0)
-    return [terms[i] for i in np.argsort(-chi, kind="stable")[:most_terms]]
+
+    def post(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        """Store the examples' vectors by term."""
+        at = np.concatenate([np.empty(0, np.int64), *(at for at, _ in vectors)])
+        weights = np.concatenate([np.empty(0), *(w for _, w in vectors)])
+        places = np.repeat(np.arange(len(vectors)), [len(at) for at, _ in vectors])
+        have = np.bincount(at, minlength=len(self.terms))
+        common = np.flatnonzero(have > COMMON * len(vectors))
+        self.row = np.full(len(self.terms), -1, np.int32)
+        self.row[common] = np.arange(len(common))
+        self.rows = np.zeros((len(common), len(vectors)), np.float32)
+        dense = self.row[at] >= 0
+        self.rows[self.row[at[dense]], places[dense]] = weights[dense]
+        have[common] = 0
+        self.starts = np.r_[0, np.cumsum(have)]
+        order = np.flatnonzero(~dense)[np.argsort(at[~dense], kind="stable")]
+        self.places, self.weights = places[order], weights[order]
+
+    def vector(self, terms: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Places and weights of the known ``terms``, and which these are."""
+        if not len(self.terms):
+            return np.empty(0, np.int64), np.empty(0), np.zeros(len(terms), bool)
+        at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
+        known = self.terms[at] == terms
+        return at[known], (1 + np.log(times[known])) * self.worth[at[known]], known
+
+    def common_products(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """What the common terms add to each vector's products with all
+        examples."""
+        own = np.zeros((len(vectors), len(self.rows)), np.float32)
+        for mine, (at, weights) in zip(own, vectors):
+            common = self.row[at] >= 0
+            mine[self.row[at[common]]] = weights[common]
+        return own @ self.rows
+
+    def nearest(
+        self, at: np.ndarray, weights: np.ndarray, products: np.ndarray, leave_out: int = -1
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the nearest examples that share a term, and the products
+        of their vectors with the one given, whose common ones are known."""
+        first, sizes = self.starts[at], self.starts[at + 1] - self.starts[at]
+        postings = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        shared = np.repeat(weights, sizes) * self.weights[postings]
+        products = products + np.bincount(self.places[postings], shared, len(self.labels))
+        if leave_out >= 0:
+            products[leave_out] = 0
+        last = np.partition(products, -self.neighbours)[-self.neighbours] if len(products) > self.neighbours else 0
+        best = np.flatnonzero((products >= last) & (products > 1e-9))
+        best = best[np.argsort(-products[best], kind="stable")[: self.neighbours]]
+        return best, products[best]
+
+    def compare(self, texts: list[str | None]) -> Iterator[tuple[float, float, float, list[int], list[tuple[int, float]]]]:
+        """For each text its products with the nearest examples of label 1 and
+        with all nearest ones, its squared length over the known terms, the ids
+        of the nearest examples, and the other terms with their squared weights
+        before their frequency counts."""
+        found = [term_counts(text) for text in texts]
+        vectors = [self.vector(*f) for f in found]
+        common = self.common_products([v[:2] for v in vectors])
+        for (terms, times), (at, weights, known), products in zip(found, vectors, common):
+            places, products = self.nearest(at, weights, products)
+            others = (UNTELLING * (1 + np.log(times[~known]))) ** 2
+            squares, rest = float(weights @ weights), []
+            if self.frequencies:
+                rest = list(zip(terms[~known].tolist(), others.tolist()))
+            else:  # in none of the documents counted, so as rare as can be
+                squares += float(others.sum()) * np.log1p(self.documents) ** 2
+            yield float(products @ self.labels[places]), float(products.sum()), squares, self.ids[places].tolist(), rest
 
 
 def _logistic(votes: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
@@ -120,75 +174,149 @@ def _logistic(votes: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tup
     return float(line[0]), float(line[1])
 
 
-def fit(examples: list[tuple[int, str | None, int]], shares: dict[int, float], most_terms: int = 1500) -> ExampleIndex:
+def _telling(vectors: list[np.ndarray], labels: np.ndarray, size: int) -> np.ndarray:
+    """How far apart the labels' shares of examples with each term are, as a
+    difference of logarithms."""
+    logs = []
+    for label in (0, 1):
+        own = [at for at, l in zip(vectors, labels) if l == label]
+        have = np.bincount(np.concatenate([np.empty(0, np.int64), *own]), minlength=size)
+        logs.append(np.log(have / max(1, len(own)) + 2 / max(1, len(labels))))
+    return np.abs(logs[1] - logs[0])
+
+
+def fit(
+    examples: list[tuple[int, str | None, int]],
+    shares: dict[int, float],
+    terms: np.ndarray,
+    counts: np.ndarray,
+    documents: int,
+    frequencies: str | None = None,
+) -> ExampleIndex:
     """Index ``examples`` (id, text, label). ``shares`` are the labels' shares
-    among all labelled documents, for probabilities that hold there."""
+    among all labelled documents, for probabilities that hold there. ``terms``,
+    in order, are those of the examples and perhaps others; ``counts`` of all
+    ``documents`` have them."""
     examples = sorted(examples, key=lambda e: (e[2], e[0]))
     labels = np.array([e[2] for e in examples], dtype=float)
-    counts = [term_counts(text) for _, text, _ in examples]
-    terms = {t: i for i, t in enumerate(_telling_terms(counts, labels, most_terms))}
-    df = Counter(t for c in counts for t in c if t in terms)
-    idf = np.log1p(len(examples) / np.array([df[t] for t in terms], dtype=float)) if terms else np.empty(0)
-    blocks = -(-len(examples) // BLOCK)
-    index = ExampleIndex(terms, idf, np.zeros((blocks, len(terms), BLOCK)), np.r_[labels, np.zeros(blocks * BLOCK - len(labels))],
-                         np.array([*(e[0] for e in examples), *[-1] * (blocks * BLOCK - len(labels))], dtype=np.int64))
-    vectors = [index.vector(c) for c in counts]
-    for i, (at, weights) in enumerate(vectors):
-        index.weights[i // BLOCK, at, i % BLOCK] = weights
-    index.__post_init__()
-    if len(examples):
-        votes = np.array([index.vote(*index.nearest(*v, leave_out=i)) for i, v in enumerate(vectors)])
-        weights = np.array([shares[int(x)] / (labels == x).mean() for x in labels])
-        index.curve = _logistic(votes, labels, weights)
+    ids = np.array([e[0] for e in examples], dtype=np.int64)
+    index = ExampleIndex(terms, np.log1p(documents / counts), labels, ids, documents, frequencies)
+    found = [term_counts(text) for _, text, _ in examples]
+    index.worth *= UNTELLING + _telling([index.vector(*f)[0] for f in found], labels, len(terms))
+    vectors = [index.vector(*f)[:2] for f in found]
+    vectors = [(at, weights / max(np.linalg.norm(weights), 1e-300)) for at, weights in vectors]
+    index.post(vectors)
+    if examples:
+        common = index.common_products(vectors)
+        near = [index.nearest(*v, common[i], leave_out=i) for i, v in enumerate(vectors)]
+        votes = np.array([p @ labels[at] / (p.sum() + DISTANT) for at, p in near])
+        index.curve = _logistic(votes, labels, np.array([shares[int(x)] / (labels == x).mean() for x in labels]))
     return index
 
 
+def term_frequencies(docs: DataFrame) -> DataFrame:
+    """``term`` (hashed) and ``documents``, the number of texts that have it."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, size = [], 0
+        for text in chain.from_iterable(batch.column(0) for batch in batches):
+            terms = distinct_terms(text.as_py())
+            own.append(np.fromiter(terms, np.int64, len(terms)))
+            size += len(terms)
+            if size >= TERMS_AT_ONCE:
+                yield counts(own)
+                own, size = [], 0
+        if own:
+            yield counts(own)
+
+    def counts(own: list[np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in np.unique(np.concatenate(own), return_counts=True)], names)
+
+    names = ["term", "documents"]
+    return docs.select("text").mapInArrow(counted, "term long, documents long").groupBy("term").agg(F.sum("documents").alias("documents"))
+
+
 def learn(docs: DataFrame, labels: DataFrame, max_examples: int = 3000) -> ExampleIndex:
     """Fit on at most ``max_examples`` documents of those that ``labels``
     (``doc_id`` and ``label``, 0 or 1) has, half with either label where there
     are so many, chosen by a hash of the id. Other labels are left out.
 
     The examples are chosen before their texts are read, so no text is
-    shuffled, and what is sent around is bounded by their number.
+    shuffled, and what is sent around is bounded by their number and
+    ``SENT_TERMS``.
     """
+    spark = docs.sparkSession
     known = labels.where("label IN (0, 1)").select(F.col("doc_id").cast("long"), F.col("label").cast("int"))
     totals = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
     chosen = []
     for label in sorted(totals):
         own = known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples // 2)
         chosen += [(r.doc_id, r.label) for r in own.collect()]
-    wanted = F.broadcast(docs.sparkSession.createDataFrame(chosen, "wanted_id long, wanted_label int"))
+    wanted = F.broadcast(spark.createDataFrame(chosen, "wanted_id long, wanted_label int"))
     found = docs.join(wanted, docs.doc_id == wanted.wanted_id).select("wanted_id", docs.text, "wanted_label")
-    return fit([tuple(r) for r in found.collect()], {k: n / sum(totals.values()) for k, n in totals.items()})
-
-
-def score_column(spark: SparkSession, index: ExampleIndex) -> Callable[[Column], Column]:
-    """The score alone, as a function of a text column, to filter by."""
-    shared = spark.sparkContext.broadcast(index)
-
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: shared.value.score(t)[0]).astype(float)
-
-    return score
+    examples = [tuple(r) for r in found.collect()]
+
+    path = new_run_dir(spark, "term-frequencies")
+    term_frequencies(docs).write.parquet(path)
+    counted = spark.read.schema("term long, documents long").parquet(path)
+    least, sent = 1 << 62, 0
+    by_count = sorted(((r.documents, r["count"]) for r in counted.groupBy("documents").count().collect()), reverse=True)
+    for documents, terms in by_count:
+        if sent + terms > SENT_TERMS:
+            break
+        least, sent = documents, sent + terms
+    theirs = pa.table({"own": pa.array(sorted(set().union(*(distinct_terms(t) for _, t, _ in examples))), pa.int64())})
+    theirs = F.broadcast(spark.createDataFrame(theirs))
+    held = counted.join(theirs, counted.term == theirs.own, "left").where((F.col("documents") >= least) | F.col("own").isNotNull())
+    held = held.select("term", "documents").toArrow()
+    terms, counts = (held.column(i).to_numpy() for i in (0, 1))
+    order = np.argsort(terms)
+    all_held = len(terms) == sum(n for _, n in by_count)
+    shares = {k: n / sum(totals.values()) for k, n in totals.items()}
+    return fit(examples, shares, terms[order], counts[order], docs.count(), None if all_held else path)
 
 
 def with_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
     """``doc_id``, ``score`` (probability of label 1) and ``evidence`` (ids of
     the examples that decided) of every document, by its whole text alone.
 
-    A text without a known term, a null or an empty one gets the probability
-    that goes with no toxic neighbour. Without examples every score is 0.5.
-    Repeated rows are scored each; other columns are ignored.
+    A text that shares no term with an example, a null or an empty one gets the
+    probability that goes with no toxic neighbour. Without examples every score
+    is 0.5. Repeated rows are scored each; other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(index)
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [shared.value.score(t.as_py()) for t in batch.column(1)]
-            scores = pa.array([s for s, _ in found], pa.float64())
-            evidence = pa.array([e for _, e in found], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), scores, evidence], ["doc_id", "score", "evidence"])
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast(index)
 
-    narrow = docs.select(F.col("doc_id").cast("long"), "text")
-    return narrow.mapInArrow(scored, "doc_id long, score double, evidence array<long>")
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chain.from_iterable(map(in_pieces, batches)):
+            columns = zip(*shared.value.compare(batch.column(1).to_pylist()))
+            arrays = [batch.column(0), *(pa.array(c, k) for c, k in zip(columns, kinds))]
+            yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "toxic", "near", "squares", "evidence", "rest"])
+
+    def in_pieces(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+        return [batch.slice(i, TEXTS_AT_ONCE) for i in range(0, batch.num_rows, TEXTS_AT_ONCE)]
+
+    kinds = [pa.float64()] * 3 + [pa.list_(pa.int64()), pa.map_(pa.int64(), pa.float64())]
+    schema = "doc_id long, toxic double, near double, squares double, evidence array<long>, rest map<long, double>"
+    found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(compared, schema)
+    squares = F.col("squares")
+    if index.frequencies:
+        found = stored(found.withColumn("row", F.monotonically_increasing_id()), "toxicity")
+        counted = spark.read.schema("term long, documents long").parquet(index.frequencies)
+        idf = F.log1p(F.lit(float(index.documents)) / F.coalesce("documents", F.lit(1)))
+        rest = found.select("row", F.explode("rest").alias("term", "square")).join(counted, "term", "left")
+        rest = rest.groupBy("row").agg(F.sum(F.col("square") * idf * idf).alias("others"))
+        found = found.join(rest, "row", "left")
+        squares = squares + F.coalesce("others", F.lit(0.0))
+    # Divided by the document's length, the products are cosines.
+    vote = F.when(F.col("near") > 0, F.col("toxic") / (F.col("near") + DISTANT * F.sqrt(squares))).otherwise(0.0)
+    score = 1 / (1 + F.exp(-(index.curve[0] + index.curve[1] * vote)))
+    return found.select("doc_id", score.alias("score"), "evidence")
+
+
+def without_toxic(docs: DataFrame, index: ExampleIndex, least: float = 0.5) -> DataFrame:
+    """``docs`` but for those that score ``least`` or more. Equal texts go
+    together, whatever their ids."""
+    scored = with_toxicity(docs.select(F.xxhash64("text").alias("doc_id"), "text"), index)
+    toxic = stored(scored.where(F.col("score") >= least).select(F.col("doc_id").alias("toxic_text")).distinct(), "toxic")
+    return docs.join(broadcast_if_within(toxic), F.xxhash64(docs.text) == toxic.toxic_text, "left_anti")
