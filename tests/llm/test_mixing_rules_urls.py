@@ -72,3 +72,11 @@ def test_urls_are_judged_by_the_lists_of_their_time(spark):
     assert len(got) == len(captures)
     assert {tuple(r.blocked_by) for r in got if r.page_id == 7} == {("bad: other.org/a",)}
     assert not any(r.blocked for r in judge_urls(pages, listed.limit(0)).collect())
+
+
+def test_case_counts_in_paths_only(spark):
+    when = datetime(2025, 1, 1)
+    listed = spark.createDataFrame([("bad", " Example.com/Promo", when, True)], "list_name string, pattern string, changed_at timestamp, listed boolean")
+    urls = ["http://example.com/Promo/x", "http://EXAMPLE.com/Promo", "http://example.com/promo/x", "http://example.com/"]
+    pages = spark.createDataFrame([(u, when) for u in urls], "url string, fetched_at timestamp")
+    assert {r.url: r.blocked for r in judge_urls(pages, listed).collect()} == dict(zip(urls, [True, True, False, False]))

@@ -42,10 +42,12 @@ def validity(entries: DataFrame) -> DataFrame:
     ``entries`` has ``list_name``, ``pattern``, ``changed_at`` and ``listed``
     (true where the pattern is added, false where it is removed). A change
     holds from its time until the next one; of two at the same time, the one
-    that lists wins. Repeated entries change nothing. Entries with a null in
-    these columns are left out.
+    that lists wins. Case counts in a path, not in a host. Repeated entries
+    change nothing. Entries with a null in these columns are left out.
     """
-    known = entries.select("list_name", F.lower(F.trim("pattern")).alias("pattern"), "changed_at", "listed").dropna()
+    given = F.trim("pattern")
+    pattern = F.concat(F.lower(F.regexp_extract(given, r"^[^/]*", 0)), F.regexp_extract(given, r"(?s)/.*", 0))
+    known = entries.select("list_name", pattern.alias("pattern"), "changed_at", "listed").dropna()
     at_once = known.groupBy("list_name", "pattern", "changed_at").agg(F.max("listed").alias("listed"))
     changes = at_once.groupBy("list_name", "pattern").agg(
         F.array_sort(F.collect_list(F.struct("changed_at", "listed"))).alias("changes")
