@@ -14,7 +14,8 @@ from tickerlake.llm.url_filter import judge_urls
 def test_raked_shares_are_the_targets():
     tokens = np.random.default_rng(1).uniform(50, 100, (4, 3, 2))
     targets = [np.array(t) for t in ([0.3, 0.3, 0.2, 0.2], [0.4, 0.3, 0.3], [0.55, 0.45])]
-    sample = rake(tokens, targets, 0.5) * tokens
+    categories = list(np.indices(tokens.shape).reshape(3, -1))
+    sample = rake(tokens.ravel(), categories, targets, 0.5).reshape(tokens.shape) * tokens
     assert (sample <= tokens + 1e-9).all()
     for axis, target in enumerate(targets):
         now = sample.sum(axis=tuple(i for i in range(3) if i != axis)) / sample.sum()
@@ -34,6 +35,17 @@ def test_sample_has_the_target_shares(spark):
     assert keep_probabilities(docs.limit(0)).count() == 0
 
 
+def test_every_category_has_its_own_target(spark):
+    # 300 sources of falling size; the smallest are wanted most.
+    rows = [(i, "word " * 5, "en", f"s{s}") for i, s in enumerate(s for s in range(300) for _ in range(2 + (s < 250)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    targets = {"source": {f"s{s}": 1.0 + (s >= 250) for s in range(300)}}
+    found = keep_probabilities(docs, targets, keep=0.3).select("source", "mix_probability").distinct().collect()
+    chances = {r.source: r.mix_probability for r in found}
+    assert len(chances) == len(found) == 300
+    assert abs(chances["s299"] * 2 / (chances["s0"] * 3) - 2) < 1e-3
+
+
 def test_text_counts():
     assert fertility.text_counts("") == (0, 0, 0, 0, 0)
     assert fertility.text_counts("a b c\nx a b c # é\n\n \na b c") == (12, 12, 1, 1, 9)

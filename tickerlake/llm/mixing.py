@@ -10,13 +10,13 @@ tokens are the targets, and nothing is repeated.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerlake.operators.joins import broadcast_if_within
+
 DIMENSIONS = ("source", "lang", "topic")
-# Categories of a dimension with a target of their own, by tokens; the rest of
-# them are sampled as one. It bounds the table of combinations.
-OWN_TARGETS = 200
 ROUNDS, TOLERANCE = 200, 1e-6
 
 # What a document is about, by the words that its first match has.
@@ -35,10 +35,11 @@ def topic_of(text: Column, topics: dict[str, str] = TOPICS) -> Column:
     return found
 
 
-def rake(tokens: np.ndarray, targets: list[np.ndarray], keep: float) -> np.ndarray:
-    """Probabilities by which a sample of the cells of ``tokens`` has a share
-    ``keep`` of all tokens and meets the ``targets``: one array of shares for
-    each axis, over the categories in order.
+def rake(tokens: np.ndarray, categories: list[np.ndarray], targets: list[np.ndarray], keep: float) -> np.ndarray:
+    """Probabilities by which a sample of the cells with so many ``tokens`` has
+    a share ``keep`` of all tokens and meets the ``targets``: one array of
+    shares for each dimension. ``categories`` has, for each dimension, the
+    place of every cell's category in it; only cells that occur are listed.
 
     No cell gives more tokens than it has; the others make up for it. Where
     the targets can't all hold even so, the sample comes as close as the
@@ -48,12 +49,11 @@ def rake(tokens: np.ndarray, targets: list[np.ndarray], keep: float) -> np.ndarr
     fitted = tokens * keep
     for _ in range(ROUNDS):
         furthest = 0.0
-        for axis, target in enumerate(targets):
-            now = fitted.sum(axis=tuple(i for i in range(tokens.ndim) if i != axis))
-            scale = np.divide(total * target, now, out=np.ones_like(now), where=now > 0)
+        for category, target in zip(categories, targets):
+            now = np.bincount(category, fitted, len(target))
+            scale = np.divide(total * target, now, out=np.ones(len(now)), where=now > 0)
             furthest = max(furthest, float(np.abs(scale - 1).max(initial=0)))
-            scale = scale.reshape([-1 if i == axis else 1 for i in range(tokens.ndim)])
-            fitted = np.minimum(fitted * scale, tokens)
+            fitted = np.minimum(fitted * scale[category], tokens)
         if furthest < TOLERANCE:
             break
     return np.divide(fitted, tokens, out=np.zeros_like(fitted), where=tokens > 0)
@@ -84,31 +84,20 @@ def keep_probabilities(
     column = {"source": F.col("source"), "lang": F.col("lang"), "topic": F.col("mix_topic")}
     column = {d: F.coalesce(c.cast("string"), F.lit("\x00null")) for d, c in column.items()}
     cells = told.groupBy(*(column[d].alias(d) for d in DIMENSIONS)).agg(F.sum("mix_tokens").alias("tokens"))
-    cells = cells.persist()
-    own = {}
+    cells = cells.toArrow()
+    tokens = cells["tokens"].to_numpy().astype(float)
+    categories, shares = [], []
     for d in DIMENSIONS:
-        top = cells.groupBy(d).agg(F.sum("tokens").alias("t")).orderBy(F.desc("t"), d).limit(OWN_TARGETS)
-        own[d] = [r[d] for r in top.collect()]
-    pooled = [F.when(F.col(d).isin(own[d]), F.col(d)).otherwise(F.lit("\x00other")).alias(d) for d in DIMENSIONS]
-    rows = cells.groupBy(*pooled).agg(F.sum("tokens").alias("tokens")).collect()
-    cells.unpersist()
-    names = {d: sorted({r[d] for r in rows}) for d in DIMENSIONS}
-    tokens = np.zeros([len(names[d]) for d in DIMENSIONS])
-    for r in rows:
-        tokens[tuple(names[d].index(r[d]) for d in DIMENSIONS)] = r.tokens
-    shares = []
-    for axis, d in enumerate(DIMENSIONS):
-        now = tokens.sum(axis=tuple(i for i in range(3) if i != axis))
-        wanted = np.array([(targets or {}).get(d, {}).get(n, 0.0) for n in names[d]])
+        coded = cells[d].combine_chunks().dictionary_encode()
+        categories.append(coded.indices.to_numpy())
+        names = coded.dictionary.to_pylist()
+        wanted = np.array([(targets or {}).get(d, {}).get(n, 0.0) for n in names])
+        now = np.bincount(categories[-1], tokens, len(names))
         shares.append(wanted / wanted.sum() if wanted.sum() else smoothed(now, temperature))
-    chances = rake(tokens, shares, keep)
-    weights = [(*(r[d] for d in DIMENSIONS), float(chances[tuple(names[d].index(r[d]) for d in DIMENSIONS)])) for r in rows]
-    schema = "mix_source string, mix_lang string, mix_cell_topic string, mix_probability double"
-    weights = F.broadcast(docs.sparkSession.createDataFrame(weights, schema))
-    on = [
-        F.when(column[d].isin(own[d]), column[d]).otherwise(F.lit("\x00other")) == weights[c]
-        for d, c in zip(DIMENSIONS, weights.columns)
-    ]
+    chances = pa.array(rake(tokens, categories, shares, keep), pa.float64())
+    weights = pa.table([*(cells[d] for d in DIMENSIONS), chances], ["mix_source", "mix_lang", "mix_cell_topic", "mix_probability"])
+    weights = broadcast_if_within(docs.sparkSession.createDataFrame(weights))
+    on = [column[d] == weights[c] for d, c in zip(DIMENSIONS, weights.columns)]
     return told.join(weights, on, "left").drop(*weights.columns[:3])
 
 
