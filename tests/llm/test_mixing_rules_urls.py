@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tickerlake.llm import fertility
 from tickerlake.llm.mixing import keep_probabilities, mixed, rake
-from tickerlake.llm.tokens import tokenizer_path
+from tickerlake.llm.tokens import tokenizer_path, word_tokenizer
 from tickerlake.llm.url_filter import judge_urls
 
+TOKENIZER = tokenizer_path("byte_bpe_50k.json")
+
 
 def test_raked_shares_are_the_targets():
     tokens = np.random.default_rng(1).uniform(50, 100, (4, 3, 2))
@@ -26,13 +28,13 @@ def test_sample_has_the_target_shares(spark):
     rows = [(i, "word " * 20, "en" if i % 4 else "de", "big" if i % 3 else None, 0.5) for i in range(6000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, mix_tokens double")
     targets = {"lang": {"en": 0.6, "de": 0.4}}
-    sample = mixed(docs, targets, keep=0.5)
+    sample = mixed(docs, TOKENIZER, targets, keep=0.5)
     assert sample.columns == docs.columns
     share = sample.agg(F.avg((F.col("lang") == "de").cast("int"))).first()[0]
     assert abs(share - 0.4) < 0.04
     assert abs(sample.count() - 3000) < 200
-    assert sorted(r.doc_id for r in sample.collect()) == sorted(r.doc_id for r in mixed(docs.repartition(7), targets, keep=0.5).collect())
-    assert keep_probabilities(docs.limit(0)).count() == 0
+    assert sorted(r.doc_id for r in sample.collect()) == sorted(r.doc_id for r in mixed(docs.repartition(7), TOKENIZER, targets, keep=0.5).collect())
+    assert keep_probabilities(docs.limit(0), TOKENIZER).count() == 0
 
 
 def test_every_category_has_its_own_target(spark):
@@ -40,12 +42,22 @@ def test_every_category_has_its_own_target(spark):
     rows = [(i, "word " * 5, "en", f"s{s}") for i, s in enumerate(s for s in range(300) for _ in range(2 + (s < 250)))]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
     targets = {"source": {f"s{s}": 1.0 + (s >= 250) for s in range(300)}}
-    found = keep_probabilities(docs, targets, keep=0.3).select("source", "mix_probability").distinct().collect()
+    found = keep_probabilities(docs, TOKENIZER, targets, keep=0.3).select("source", "mix_probability").distinct().collect()
     chances = {r.source: r.mix_probability for r in found}
     assert len(chances) == len(found) == 300
     assert abs(chances["s299"] * 2 / (chances["s0"] * 3) - 2) < 1e-3
 
 
+def test_texts_without_spaces_count_by_their_tokens(spark):
+    # Made-up texts of equal length in tokens, with and without spaces.
+    rows = [(i, "天地玄黄宇宙洪荒" * 20 if i % 2 else "天 地 玄 黄 宇 宙 洪 荒 " * 20, "zh" if i % 2 else "xx", "s") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    sizes = {r.lang: len(next(word_tokenizer(TOKENIZER).encode([r.text]))) // 4 + 1 for r in docs.limit(2).collect()}
+    found = keep_probabilities(docs, TOKENIZER, {"lang": {"zh": 0.5, "xx": 0.5}}, keep=0.4)
+    chances = {r.lang: r.mix_probability for r in found.collect()}
+    assert abs(chances["zh"] * sizes["zh"] / (chances["xx"] * sizes["xx"]) - 1) < 1e-4
+
+
 def test_text_counts():
     assert fertility.text_counts("") == (0, 0, 0, 0, 0)
     assert fertility.text_counts("a b c\nx a b c # é\n\n \na b c") == (12, 12, 1, 1, 9)

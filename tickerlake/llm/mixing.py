@@ -9,11 +9,14 @@ tokens are the targets, and nothing is repeated.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerlake.llm.tokens import word_tokenizer
 from tickerlake.operators.joins import broadcast_if_within
 
 DIMENSIONS = ("source", "lang", "topic")
@@ -66,24 +69,39 @@ def smoothed(tokens: np.ndarray, temperature: float) -> np.ndarray:
     return shares / max(shares.sum(), 1e-300)
 
 
+def _with_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """``docs``, ending with ``text``, with the number of its ``tokens`` and an
+    end id in its place."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = (t.as_py() or "" for t in batch.column(len(names)))
+            tokens = [len(ids) // 4 + 1 for ids in word_tokenizer(tokenizer).encode(texts)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(tokens, pa.int64())], [*names, "tokens"])
+
+    names = docs.columns[:-1]
+    return docs.mapInArrow(counted, ", ".join([*(f"{n} string" for n in names), "tokens long"]))
+
+
 def keep_probabilities(
     docs: DataFrame,
+    tokenizer: str,
     targets: dict[str, dict[str, float]] | None = None,
     keep: float = 0.7,
     temperature: float = 0.9,
 ) -> DataFrame:
-    """``docs`` with ``mix_topic``, ``mix_tokens`` (its words) and
-    ``mix_probability``, with which a sample has the target shares of tokens.
+    """``docs`` with ``mix_topic`` and ``mix_probability``, with which a sample
+    has the target shares of tokens, as the file ``tokenizer`` makes them.
 
     ``targets`` gives shares by category for "source", "lang" or "topic"; a
     dimension without any gets its present shares, smoothed. Null is a category
     of its own. The sample has about a share ``keep`` of all tokens.
     """
-    words = F.size(F.split(F.trim(F.coalesce("text", F.lit(""))), r"\s+")).cast("long")
-    told = docs.withColumns({"mix_topic": topic_of(F.coalesce("text", F.lit(""))), "mix_tokens": words})
+    told = docs.withColumn("mix_topic", topic_of(F.coalesce("text", F.lit(""))))
     column = {"source": F.col("source"), "lang": F.col("lang"), "topic": F.col("mix_topic")}
     column = {d: F.coalesce(c.cast("string"), F.lit("\x00null")) for d, c in column.items()}
-    cells = told.groupBy(*(column[d].alias(d) for d in DIMENSIONS)).agg(F.sum("mix_tokens").alias("tokens"))
+    counted = _with_tokens(told.select(*(column[d].alias(d) for d in DIMENSIONS), "text"), tokenizer)
+    cells = counted.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens"))
     cells = cells.toArrow()
     tokens = cells["tokens"].to_numpy().astype(float)
     categories, shares = [], []
@@ -103,6 +121,7 @@ def keep_probabilities(
 
 def mixed(
     docs: DataFrame,
+    tokenizer: str,
     targets: dict[str, dict[str, float]] | None = None,
     keep: float = 0.7,
     temperature: float = 0.9,
@@ -115,4 +134,4 @@ def mixed(
     Empty texts count one token. An empty table gives an empty one.
     """
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id")), F.lit(1 << 53)) / F.lit(float(1 << 53))
-    return keep_probabilities(docs, targets, keep, temperature).where(draw < F.col("mix_probability")).select(*docs.columns)
+    return keep_probabilities(docs, tokenizer, targets, keep, temperature).where(draw < F.col("mix_probability")).select(*docs.columns)
