@@ -51,7 +51,7 @@ def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A sample with more even sources, languages and topics."""
-    return mixing.mixed(docs, tokenizer_path("byte_bpe_50k.json"))
+    return mixing.mixed(docs, tokenizer_path("byte_bpe_50k.json"), temperature=0.3)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

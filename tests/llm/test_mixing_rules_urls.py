@@ -5,8 +5,10 @@ from datetime import datetime
 import numpy as np
 from pyspark.sql import functions as F
 
+from corpus_pipeline import mix_sources
 from tickerlake.llm import fertility
 from tickerlake.llm.mixing import keep_probabilities, mixed, rake
+from tickerlake.llm.queries import mixed_sources
 from tickerlake.llm.tokens import tokenizer_path, word_tokenizer
 from tickerlake.llm.url_filter import judge_urls
 
@@ -58,6 +60,15 @@ def test_texts_without_spaces_count_by_their_tokens(spark):
     assert abs(chances["zh"] * sizes["zh"] / (chances["xx"] * sizes["xx"]) - 1) < 1e-4
 
 
+def test_a_large_source_is_evened_out(spark, scratch):
+    # One source with a third of all texts beside 19 equal ones.
+    rows = [(i, "word " * 5, "en", "big" if i % 3 == 0 else f"s{i % 19}") for i in range(5700)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    for sample in (mixed_sources(spark, scratch), mix_sources(spark, docs, scratch)):
+        assert sample.agg(F.avg((F.col("source") == "big").cast("int"))).first()[0] < 0.15
+
+
 def test_text_counts():
     assert fertility.text_counts("") == (0, 0, 0, 0, 0)
     assert fertility.text_counts("a b c\nx a b c # é\n\n \na b c") == (12, 12, 1, 1, 9)

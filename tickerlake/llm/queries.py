@@ -59,7 +59,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The documents sampled towards more even sources, languages and topics."""
-    return mixing.mixed(documents(spark, folder), tokenizer_path("byte_bpe_50k.json"))
+    return mixing.mixed(documents(spark, folder), tokenizer_path("byte_bpe_50k.json"), temperature=0.3)
 
 
 def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
