@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm import fertility, lines, mixing, packing, passages, simhash, token_files, toxicity
+from tickerlake.llm import (
+    alignment,
+    fertility,
+    lines,
+    mixing,
+    packing,
+    passages,
+    sharding,
+    simhash,
+    token_files,
+    toxicity,
+)
 from tickerlake.llm.tokens import tokenizer_path
 from tickerlake.session import new_run_dir
 
@@ -83,3 +94,28 @@ def lines_removed(spark: SparkSession, folder: str) -> DataFrame:
     or within two edits."""
     found = lines.without_repeated_lines(documents(spark, folder), edits=2)
     return found.select("doc_id", "n_lines_removed", "text")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How two public vocabularies split each document, where their tokens
+    correspond, and how well the corpus supports the links between them."""
+    found = alignment.align_tokens(
+        documents(spark, folder), tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
+    )
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return alignment.with_link_support(found.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in 24 equal shards, and its shard if there were 25."""
+    docs, text = documents(spark, folder), F.coalesce("text", F.lit(""))
+    placed = docs.select(
+        "doc_id",
+        (F.octet_length(text) + 8).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("key").alias("law"),
+        sharding.shard_of(F.col("doc_id"), dict.fromkeys(range(24), 1.0)).alias("shard"),
+        sharding.shard_of(F.col("doc_id"), dict.fromkeys(range(25), 1.0)).alias("grown_shard"),
+    )
+    slotted = sharding.with_slots(placed)
+    return slotted.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
