@@ -30,9 +30,9 @@ TEXTS_AT_ONCE = 256
 # How byte-level vocabularies split a text before they merge.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Distinct parts remembered by one worker, some 500 bytes each.
-CACHED_PARTS = 300_000
+CACHED_PARTS = 250_000
 # Links of the documents that share one table of distinct links.
-LINKS_AT_ONCE = 3_000_000
+LINKS_AT_ONCE = 1_000_000
 
 
 def coalesced(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -132,10 +132,11 @@ class Aligner:
         and all links."""
         texts = iter(texts)
         while some := list(islice(texts, TEXTS_AT_ONCE)):
-            if len(self.known) > CACHED_PARTS:
-                self.known.clear()
             cut = [PARTS.findall(" " + text) if text else [] for text in some]
-            if new := list(set(chain.from_iterable(cut)).difference(self.known)):
+            used = set(chain.from_iterable(cut))
+            if len(self.known) > CACHED_PARTS:  # frequent parts are in use now, too
+                self.known = {part: self.known[part] for part in used.intersection(self.known)}
+            if new := list(used.difference(self.known)):
                 # White space at the end of a text would join what follows it.
                 for part in [part for part in new if part[-1].isspace()]:
                     self._learn([part])
@@ -143,7 +144,7 @@ class Aligner:
                     self._learn(new)
             for parts in cut:
                 found = list(map(self.known.__getitem__, parts))
-                if not found or None in found:
+                if not found or not all(found):
                     yield 0, 0, 0, "", np.empty(0, np.int64)
                     continue
                 n_a, n_b, n_groups, groups, links = zip(*found)
