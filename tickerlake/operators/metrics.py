@@ -111,8 +111,12 @@ def with_metadata(metrics: DataFrame, dim: DataFrame) -> DataFrame:
 
 def price_facts(metrics: DataFrame, dim: DataFrame) -> DataFrame:
     """The daily fact: metrics, company attributes and the two trend flags."""
-    joined = with_metadata(metrics, dim)
-    return joined.select(
+    return flagged_facts(with_metadata(metrics, dim))
+
+
+def flagged_facts(described: DataFrame) -> DataFrame:
+    """The fact's columns from metrics that carry their company attributes."""
+    return described.select(
         "trading_date",
         "symbol",
         "company_name",

@@ -35,7 +35,7 @@ from tickerlake.plans.landing import replace_in_landing_batches
 from tickerlake.plans.pipeline import DEFAULT_AS_OF, PricePipeline
 from tickerlake.session import new_run_dir, shared_work_dir
 from tickerlake.sources import store
-from tickerlake.sources.tables import PriceTables
+from tickerlake.sources.tables import CLEAN_TABLES, PriceTables
 
 
 class NothingLoadedError(RuntimeError):
@@ -264,9 +264,6 @@ def stored_values(
     return reduce(DataFrame.unionByName, found)
 
 
-CLEAN_TABLES = {"price_feed": "clean_feed", "fetch_requests": "clean_requests", "listings": "clean_listings"}
-
-
 def backfill_published_alpha(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each symbol's latest cumulative alpha as every past run would have
     published it, from the faultless copy of the feed."""

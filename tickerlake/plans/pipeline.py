@@ -31,9 +31,15 @@ DEFAULT_AS_OF = dt.date(2025, 12, 31)
 
 
 class PricePipeline:
-    def __init__(self, spark: SparkSession, tables_dir: str, as_of: str | dt.date = DEFAULT_AS_OF):
+    def __init__(
+        self,
+        spark: SparkSession,
+        tables_dir: str,
+        as_of: str | dt.date = DEFAULT_AS_OF,
+        table_names: dict[str, str] | None = None,
+    ):
         self.spark = spark
-        self.tables = PriceTables(spark, tables_dir)
+        self.tables = PriceTables(spark, tables_dir, table_names)
         self.as_of = as_of
 
     @cached_property

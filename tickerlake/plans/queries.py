@@ -13,10 +13,23 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.operators import loads, metrics, peers, quality, reports
+from tickerlake.operators import (
+    adjustment,
+    alpha_reports,
+    correlation,
+    dated_listings,
+    gaps,
+    loads,
+    metrics,
+    peers,
+    quality,
+    reports,
+    returns,
+    similar_names,
+)
 from tickerlake.plans.pipeline import PricePipeline
 from tickerlake.sources import panel, store
-from tickerlake.sources.tables import PriceTables
+from tickerlake.sources.tables import CLEAN_TABLES, PriceTables
 
 # The index fund shown on the single-symbol report cards and charts.
 REPORT_SYMBOL = "HAQ3J"
@@ -269,3 +282,62 @@ def nonpositive_close_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def restated_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dates that each fetch added, dropped or restated against the one before."""
     return loads.restated_history(PriceTables(spark, tables_dir).price_feed)
+
+
+# Histories and returns -----------------------------------------------------
+
+
+def price_facts_dated_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily fact with the company listing in force on each trading day."""
+    p = PricePipeline(spark, tables_dir)
+    return metrics.flagged_facts(dated_listings.with_listing_in_force(p.metrics, p.tables.listings))
+
+
+def rebuild_adjusted_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Adjusted closes of unadjusted loads computed again from dividends and splits."""
+    return adjustment.rebuilt_adjusted_prices(PriceTables(spark, tables_dir).price_feed)
+
+
+def missing_trading_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of trading days that each symbol's history lacks."""
+    p = PricePipeline(spark, tables_dir)
+    return gaps.missing_trading_days(p.raw, p.history_days)
+
+
+def correlated_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten symbols whose returns move most closely with each symbol's own."""
+    closes = returns.daily_closes(PricePipeline(spark, tables_dir).raw)
+    return correlation.most_correlated(returns.daily_returns(closes))
+
+
+def market_beta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stock's returns regressed on those of the index fund."""
+    p = PricePipeline(spark, tables_dir)
+    return returns.market_beta(returns.daily_returns(returns.daily_closes(p.raw)), REPORT_SYMBOL, history_days=p.history_days)
+
+
+def exponential_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every close with exponentially weighted 50- and 200-day averages."""
+    closes = returns.daily_closes(PricePipeline(spark, tables_dir).raw)
+    return returns.exponential_averages(closes, {"ema_50_day": 50, "ema_200_day": 200})
+
+
+def sector_return_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Low, middle and high quantiles of each sector's daily returns, by month and year."""
+    facts = PricePipeline(spark, tables_dir, table_names=CLEAN_TABLES).facts
+    return alpha_reports.return_quantiles(alpha_reports.return_sketches(facts))
+
+
+def alpha_drawdowns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each symbol's worst fall of cumulative alpha and when it was made good."""
+    return alpha_reports.worst_falls(PricePipeline(spark, tables_dir, table_names=CLEAN_TABLES).cumulative)
+
+
+def alpha_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly returns of the stocks that beat their sector the month before."""
+    return alpha_reports.alpha_backtest(PricePipeline(spark, tables_dir, table_names=CLEAN_TABLES).vs_sector)
+
+
+def similar_company_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of symbols whose company names are nearly alike."""
+    return similar_names.similar_names(PriceTables(spark, tables_dir).listings)

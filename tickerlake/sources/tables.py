@@ -104,6 +104,10 @@ def read_panel_download(spark: SparkSession, path: str) -> DataFrame:
     return panel
 
 
+# Names under which a second, faultless feed lies beside the first one.
+CLEAN_TABLES = {"price_feed": "clean_feed", "fetch_requests": "clean_requests", "listings": "clean_listings"}
+
+
 class PriceTables:
     """The landed tables of one folder, read lazily with declared schemas.
 
@@ -133,4 +137,3 @@ class PriceTables:
     @property
     def panel_downloads(self) -> DataFrame:
         return read_panel_download(self.spark, self.path("panel_downloads"))
-
