@@ -13,7 +13,7 @@ from __future__ import annotations
 import pytest
 
 from compare import close_enough, duckdb_rows
-from tickerlake.plans import jobs, queries
+from tickerlake.plans import history_sql, jobs, queries
 from tickerlake.plans import reference_sql as sql
 
 CASES = {
@@ -70,6 +70,15 @@ CASES = {
     "stock_vs_sector_table": (jobs.stock_vs_sector_table, sql.STOCK_VS_SECTOR_SQL),
     "cumulative_alpha_table": (jobs.cumulative_alpha_table, sql.CUMULATIVE_ALPHA_SQL),
     "monthly_summary_table": (jobs.monthly_summary_table, sql.MONTHLY_SUMMARY_SQL),
+    "price_facts_dated_listings": (queries.price_facts_dated_listings, history_sql.DATED_FACTS_SQL),
+    "rebuild_adjusted_prices": (queries.rebuild_adjusted_prices, history_sql.REBUILT_PRICES_SQL),
+    "missing_trading_days": (queries.missing_trading_days, history_sql.MISSING_DAYS_SQL),
+    "correlated_symbols": (queries.correlated_symbols, history_sql.CORRELATED_SYMBOLS_SQL),
+    "market_beta": (queries.market_beta, history_sql.MARKET_BETA_SQL),
+    "exponential_averages": (queries.exponential_averages, history_sql.EXPONENTIAL_AVERAGES_SQL),
+    "alpha_drawdowns": (queries.alpha_drawdowns, history_sql.DRAWDOWNS_SQL),
+    "alpha_backtest": (queries.alpha_backtest, history_sql.BACKTEST_SQL),
+    "similar_company_names": (queries.similar_company_names, history_sql.SIMILAR_NAMES_SQL),
 }
 
 
