@@ -16,8 +16,8 @@ frequencies completes.
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+import struct
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 
@@ -35,11 +35,15 @@ WORDS = re.compile(r"[^\W\d_]+")
 # Inflected and compounded forms share their beginning.
 PREFIX_LETTERS = (4, 5)
 # Distinct words remembered by one worker; beyond this it starts anew.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
 TERMS_AT_ONCE = 4_000_000
 TEXTS_AT_ONCE = 64
 # Terms whose frequencies every worker holds, besides those of the examples.
 SENT_TERMS = 1_000_000
+# Bits that tell which other terms occur in several documents. A term without
+# its bit occurs in one, so its frequency needs no look-up; the bits are shared,
+# and the look-up is exact, so too few of them cost time and nothing else.
+REPEATED_BITS = 1 << 25
 # What a term weighs that both labels use alike, or no example has.
 UNTELLING = 1.0
 # Terms in at least this share of the examples have a row for all of them.
@@ -54,31 +58,31 @@ def terms_of(word: str) -> tuple[str, ...]:
 
 
 class TermHashes(dict):
-    """The hashed terms of each word, computed once."""
+    """The hashed terms of each word as 64-bit integers, computed once. A task
+    clears them when it ends, so that they don't burden what runs next."""
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
+    def __missing__(self, word: str) -> bytes:
         if len(self) > CACHED_WORDS:
             self.clear()
-        found = self[word] = tuple(xxhash.xxh64_intdigest(t) >> 1 for t in terms_of(word))
+        hashes = [xxhash.xxh64_intdigest(t) >> 1 for t in terms_of(word)]
+        found = self[word] = struct.pack(f"<{len(hashes)}q", *hashes)
         return found
 
 
 HASHES = TermHashes()
 
 
-def distinct_terms(text: str | None) -> set[int]:
-    return set().union(*map(HASHES.__getitem__, set(WORDS.findall((text or "").lower()))))
+def hashed_terms(words: Iterable[str]) -> np.ndarray:
+    return np.frombuffer(b"".join(map(HASHES.__getitem__, words)), np.int64)
+
+
+def distinct_terms(text: str | None) -> np.ndarray:
+    return np.unique(hashed_terms(set(WORDS.findall((text or "").lower()))))
 
 
 def term_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """The hashed terms of ``text`` in order, and how often each occurs."""
-    found: dict[int, int] = {}
-    for word, times in Counter(WORDS.findall((text or "").lower())).items():
-        for term in HASHES[word]:
-            found[term] = found.get(term, 0) + times
-    terms = np.fromiter(found, np.int64, len(found))
-    order = np.argsort(terms)
-    return terms[order], np.fromiter(found.values(), np.int64, len(found))[order]
+    return np.unique(hashed_terms(WORDS.findall((text or "").lower())), return_counts=True)
 
 
 @dataclass
@@ -91,6 +95,7 @@ class ExampleIndex:
     ids: np.ndarray
     documents: int  # that the frequencies were counted over
     frequencies: str | None = None  # table of all terms, if ``terms`` lacks some
+    repeated: np.ndarray | None = None  # bits of those among them in several documents
     neighbours: int = 15
     curve: tuple[float, float] = (0.0, 0.0)  # log-odds = first + second * vote
 
@@ -144,6 +149,13 @@ class ExampleIndex:
         best = best[np.argsort(-products[best], kind="stable")[: self.neighbours]]
         return best, products[best]
 
+    def looked_up(self, terms: np.ndarray) -> np.ndarray:
+        """Which of the ``terms`` that the index lacks need their frequency."""
+        if self.repeated is None:
+            return np.zeros(len(terms), bool)
+        at = terms % REPEATED_BITS
+        return (self.repeated[at >> 5] >> (at & 31)) & 1 == 1
+
     def compare(self, texts: list[str | None]) -> Iterator[tuple[float, float, float, list[int], list[tuple[int, float]]]]:
         """For each text its products with the nearest examples of label 1 and
         with all nearest ones, its squared length over the known terms, the ids
@@ -155,11 +167,10 @@ class ExampleIndex:
         for (terms, times), (at, weights, known), products in zip(found, vectors, common):
             places, products = self.nearest(at, weights, products)
             others = (UNTELLING * (1 + np.log(times[~known]))) ** 2
-            squares, rest = float(weights @ weights), []
-            if self.frequencies:
-                rest = list(zip(terms[~known].tolist(), others.tolist()))
-            else:  # in none of the documents counted, so as rare as can be
-                squares += float(others.sum()) * np.log1p(self.documents) ** 2
+            terms, again = terms[~known], self.looked_up(terms[~known])
+            # The rest are in one document or none, so as rare as can be.
+            squares = float(weights @ weights) + float(others[~again].sum()) * np.log1p(self.documents) ** 2
+            rest = list(zip(terms[again].tolist(), others[again].tolist()))
             yield float(products @ self.labels[places]), float(products.sum()), squares, self.ids[places].tolist(), rest
 
 
@@ -192,6 +203,7 @@ def fit(
     counts: np.ndarray,
     documents: int,
     frequencies: str | None = None,
+    repeated: np.ndarray | None = None,
 ) -> ExampleIndex:
     """Index ``examples`` (id, text, label). ``shares`` are the labels' shares
     among all labelled documents, for probabilities that hold there. ``terms``,
@@ -200,7 +212,7 @@ def fit(
     examples = sorted(examples, key=lambda e: (e[2], e[0]))
     labels = np.array([e[2] for e in examples], dtype=float)
     ids = np.array([e[0] for e in examples], dtype=np.int64)
-    index = ExampleIndex(terms, np.log1p(documents / counts), labels, ids, documents, frequencies)
+    index = ExampleIndex(terms, np.log1p(documents / counts), labels, ids, documents, frequencies, repeated)
     found = [term_counts(text) for _, text, _ in examples]
     index.worth *= UNTELLING + _telling([index.vector(*f)[0] for f in found], labels, len(terms))
     vectors = [index.vector(*f)[:2] for f in found]
@@ -220,12 +232,12 @@ def term_frequencies(docs: DataFrame) -> DataFrame:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, size = [], 0
         for text in chain.from_iterable(batch.column(0) for batch in batches):
-            terms = distinct_terms(text.as_py())
-            own.append(np.fromiter(terms, np.int64, len(terms)))
-            size += len(terms)
+            own.append(distinct_terms(text.as_py()))
+            size += len(own[-1])
             if size >= TERMS_AT_ONCE:
                 yield counts(own)
                 own, size = [], 0
+        HASHES.clear()
         if own:
             yield counts(own)
 
@@ -236,6 +248,17 @@ def term_frequencies(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(counted, "term long, documents long").groupBy("term").agg(F.sum("documents").alias("documents"))
 
 
+def repeated_terms(counted: DataFrame) -> np.ndarray:
+    """The bits of all terms in several documents, in 32-bit words. However many
+    terms there are, the driver gets ``REPEATED_BITS`` at most."""
+    at = F.pmod("term", F.lit(REPEATED_BITS))
+    words = counted.where("documents > 1").groupBy(F.shiftright(at, 5).cast("int").alias("word"))
+    found = words.agg(F.bit_or(F.expr(f"shiftleft(1L, CAST(pmod(term, {REPEATED_BITS}) & 31 AS INT))")).alias("bits")).toArrow()
+    bits = np.zeros(REPEATED_BITS // 32, np.uint32)
+    bits[found["word"].to_numpy()] = found["bits"].to_numpy()
+    return bits
+
+
 def learn(docs: DataFrame, labels: DataFrame, max_examples: int = 3000) -> ExampleIndex:
     """Fit on at most ``max_examples`` documents of those that ``labels``
     (``doc_id`` and ``label``, 0 or 1) has, half with either label where there
@@ -253,7 +276,8 @@ def learn(docs: DataFrame, labels: DataFrame, max_examples: int = 3000) -> Examp
         own = known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples // 2)
         chosen += [(r.doc_id, r.label) for r in own.collect()]
     wanted = F.broadcast(spark.createDataFrame(chosen, "wanted_id long, wanted_label int"))
-    found = docs.join(wanted, docs.doc_id == wanted.wanted_id).select("wanted_id", docs.text, "wanted_label")
+    texts = docs.select("doc_id", "text")
+    found = texts.join(wanted, texts.doc_id == wanted.wanted_id).select("wanted_id", "text", "wanted_label")
     examples = [tuple(r) for r in found.collect()]
 
     path = new_run_dir(spark, "term-frequencies")
@@ -265,7 +289,8 @@ def learn(docs: DataFrame, labels: DataFrame, max_examples: int = 3000) -> Examp
         if sent + terms > SENT_TERMS:
             break
         least, sent = documents, sent + terms
-    theirs = pa.table({"own": pa.array(sorted(set().union(*(distinct_terms(t) for _, t, _ in examples))), pa.int64())})
+    own = np.unique(np.concatenate([np.empty(0, np.int64), *(distinct_terms(t) for _, t, _ in examples)]))
+    theirs = pa.table({"own": own})
     theirs = F.broadcast(spark.createDataFrame(theirs))
     held = counted.join(theirs, counted.term == theirs.own, "left").where((F.col("documents") >= least) | F.col("own").isNotNull())
     held = held.select("term", "documents").toArrow()
@@ -273,7 +298,10 @@ def learn(docs: DataFrame, labels: DataFrame, max_examples: int = 3000) -> Examp
     order = np.argsort(terms)
     all_held = len(terms) == sum(n for _, n in by_count)
     shares = {k: n / sum(totals.values()) for k, n in totals.items()}
-    return fit(examples, shares, terms[order], counts[order], docs.count(), None if all_held else path)
+    rarer = None if all_held else repeated_terms(counted.where(F.col("documents") < least))
+    index = fit(examples, shares, terms[order], counts[order], docs.count(), None if all_held else path, rarer)
+    HASHES.clear()
+    return index
 
 
 def with_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
@@ -292,6 +320,7 @@ def with_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
             columns = zip(*shared.value.compare(batch.column(1).to_pylist()))
             arrays = [batch.column(0), *(pa.array(c, k) for c, k in zip(columns, kinds))]
             yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "toxic", "near", "squares", "evidence", "rest"])
+        HASHES.clear()
 
     def in_pieces(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
         return [batch.slice(i, TEXTS_AT_ONCE) for i in range(0, batch.num_rows, TEXTS_AT_ONCE)]
