@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.llm.passages import LAST_ID, later_of_equals
 from tickerlake.llm.stored import stored
+from tickerlake.llm.worker_memory import hold
 from tickerlake.operators.joins import broadcast_if_within
 
 SPACES = " \t\n\v\f\r"
@@ -99,6 +100,7 @@ def letter_signs(line: str) -> int:
 
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, list[tuple[int, int]]]]:
     """The places (document, line number) of each distinct line with a word."""
+    hold("lines")
     lines: dict[str, list[tuple[int, int]]] = {}
     for batch in batches:
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.llm.components import connected_components
 from tickerlake.llm.stored import stored
+from tickerlake.llm.worker_memory import hold
 from tickerlake.operators.joins import broadcast_if_within
 
 SEGMENTS, SEGMENT_BITS = 8, 8
@@ -54,6 +55,7 @@ def with_simhash(docs: DataFrame, text: str = "text", shingle_words: int = 3) ->
     """``doc_id`` and ``simhash`` (the 64 bits as a signed long) of every row."""
 
     def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hold("fingerprints")
         for batch in batches:
             found = np.fromiter((simhash64(t.as_py(), shingle_words) for t in batch.column(1)), np.uint64, len(batch))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "simhash"])

@@ -16,6 +16,8 @@ from itertools import chain, islice
 
 import numpy as np
 
+from tickerlake.llm.worker_memory import hold
+
 # Distinct words remembered by one worker (about 200 bytes each); beyond this
 # the memory is emptied and filled again.
 CACHED_WORDS = 800_000
@@ -112,6 +114,12 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=2)
+def _tokenizer(path: str) -> WordTokenizer:
+    return WordTokenizer(path)
+
+
 def word_tokenizer(path: str) -> WordTokenizer:
     """One tokenizer per worker process and file, so its words outlive a task."""
-    return WordTokenizer(path)
+    found = _tokenizer(path)
+    hold(f"words of {path}", found.known.clear)
+    return found

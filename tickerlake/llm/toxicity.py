@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.llm.stored import stored
+from tickerlake.llm.worker_memory import hold
 from tickerlake.operators.joins import broadcast_if_within
 from tickerlake.session import new_run_dir
 
@@ -58,8 +59,7 @@ def terms_of(word: str) -> tuple[str, ...]:
 
 
 class TermHashes(dict):
-    """The hashed terms of each word as 64-bit integers, computed once. A task
-    clears them when it ends, so that they don't burden what runs next."""
+    """The hashed terms of each word as 64-bit integers, computed once."""
 
     def __missing__(self, word: str) -> bytes:
         if len(self) > CACHED_WORDS:
@@ -230,6 +230,7 @@ def term_frequencies(docs: DataFrame) -> DataFrame:
     """``term`` (hashed) and ``documents``, the number of texts that have it."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hold("terms", HASHES.clear)
         own, size = [], 0
         for text in chain.from_iterable(batch.column(0) for batch in batches):
             own.append(distinct_terms(text.as_py()))
@@ -237,7 +238,6 @@ def term_frequencies(docs: DataFrame) -> DataFrame:
             if size >= TERMS_AT_ONCE:
                 yield counts(own)
                 own, size = [], 0
-        HASHES.clear()
         if own:
             yield counts(own)
 
@@ -316,11 +316,11 @@ def with_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
     shared = spark.sparkContext.broadcast(index)
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hold("terms", HASHES.clear)
         for batch in chain.from_iterable(map(in_pieces, batches)):
             columns = zip(*shared.value.compare(batch.column(1).to_pylist()))
             arrays = [batch.column(0), *(pa.array(c, k) for c, k in zip(columns, kinds))]
             yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "toxic", "near", "squares", "evidence", "rest"])
-        HASHES.clear()
 
     def in_pieces(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
         return [batch.slice(i, TEXTS_AT_ONCE) for i in range(0, batch.num_rows, TEXTS_AT_ONCE)]
