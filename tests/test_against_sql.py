@@ -77,6 +77,7 @@ CASES = {
     "market_beta": (queries.market_beta, history_sql.MARKET_BETA_SQL),
     "exponential_averages": (queries.exponential_averages, history_sql.EXPONENTIAL_AVERAGES_SQL),
     "alpha_drawdowns": (queries.alpha_drawdowns, history_sql.DRAWDOWNS_SQL),
+    "monthly_summary_upkeep": (jobs.monthly_summary_upkeep, history_sql.SUMMARY_UPKEEP_SQL),
     "alpha_backtest": (queries.alpha_backtest, history_sql.BACKTEST_SQL),
     "similar_company_names": (queries.similar_company_names, history_sql.SIMILAR_NAMES_SQL),
 }

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import itertools
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType, Tim
 
 from tickerlake import schemas
 from tickerlake.operators import loads, staging
-from tickerlake.plans.landing import LandingStore, replace_in_landing_batches
+from tickerlake.plans.landing import land, read_current, replace_in_landing_batches
 from tickerlake.sources import panel, store
 from tickerlake.sources.tables import MissingColumnError, read_listings, read_metadata_csv, read_price_feed
 
@@ -193,12 +192,11 @@ def test_landing_batches_keep_newest_fetch_in_any_order(spark, scratch):
     result = replace_in_landing_batches(spark, feed, f"{scratch}/in_order")
     assert sorted((r["symbol"], r["close"], r["load_id"]) for r in result.collect()) == expected
 
-    batches = [feed.where(F.dayofmonth("loaded_at") == d) for d in (5, 4, 3, 2)]
-    reverse = LandingStore(spark, f"{scratch}/reverse")
-    for batch_id, batch in zip(itertools.count(10), batches):
-        reverse.apply(batch, batch_id)
-        reverse.apply(batch, batch_id)
-    assert sorted((r["symbol"], r["close"], r["load_id"]) for r in reverse.read().collect()) == expected
+    reverse = f"{scratch}/reverse"
+    for batch in [feed.where(F.dayofmonth("loaded_at") == d) for d in (5, 4, 3, 2)]:
+        land(batch, reverse)
+        land(batch, reverse)
+    assert sorted((r["symbol"], r["close"], r["load_id"]) for r in read_current(spark, reverse).collect()) == expected
 
 
 def test_read_price_history_filters_symbols_and_nan(spark, scratch):
@@ -273,13 +271,22 @@ def test_a_landing_day_applied_again_brings_its_new_loads(spark, scratch):
     assert close_prices(first + later) == [("AAA", 2.0), ("BBB", 3.0)]
 
 
-def test_a_new_stream_checkpoint_over_a_filled_store_is_refused(spark, scratch):
+def test_a_stopped_stream_takes_each_file_once(spark, scratch):
     from tickerlake.streaming.feed_ingest import run_until_caught_up
 
-    landing = f"{scratch}/landing"
-    feed_frame(spark, [feed_row(1, "AAA", dt.date(2025, 1, 2), 1.0)]).coalesce(1).write.parquet(f"{landing}/landed_day=1")
-    assert run_until_caught_up(spark, landing, f"{scratch}/store", f"{scratch}/checkpoint").count() == 1
-    feed_frame(spark, [feed_row(2, "BBB", dt.date(2025, 1, 2), 2.0)]).coalesce(1).write.parquet(f"{landing}/landed_day=2")
-    with pytest.raises(Exception, match="same checkpoint"):
-        run_until_caught_up(spark, landing, f"{scratch}/store", f"{scratch}/other_checkpoint")
-    assert run_until_caught_up(spark, landing, f"{scratch}/store", f"{scratch}/checkpoint").count() == 2
+    landing, t0 = f"{scratch}/landing", dt.datetime(2025, 12, 2, 6, tzinfo=UTC)
+    first = [feed_row(2, "AAA", dt.date(2025, 1, d), 1.0, fetched=t0 + dt.timedelta(hours=1)) for d in (2, 3)]
+    late = [feed_row(1, "AAA", dt.date(2025, 1, 2), 9.0, fetched=t0), feed_row(2, "AAA", dt.date(2025, 1, 4), 1.0, fetched=t0 + dt.timedelta(hours=1))]
+    for landed_day, rows, dates in ((1, first, [2, 3]), (2, late, [2, 3, 4])):
+        feed_frame(spark, rows).coalesce(1).write.parquet(f"{landing}/landed_day={landed_day}")
+        for _ in range(2):  # the second run finds nothing new
+            current = run_until_caught_up(spark, landing, f"{scratch}/store").collect()
+            assert sorted((r["load_id"], r["date"].day, r["close"]) for r in current) == [(2, d, 1.0) for d in dates]
+
+
+def test_history_files_must_have_every_column(spark, scratch):
+    from tickerlake.sources.tables import read_price_history
+
+    feed_frame(spark, [feed_row(1, "AAA", dt.date(2025, 1, 2), 1.0)]).drop("close").write.parquet(f"{scratch}/bars")
+    with pytest.raises(MissingColumnError, match="close"):
+        read_price_history(spark, f"{scratch}/bars")

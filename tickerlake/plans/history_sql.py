@@ -6,7 +6,7 @@ of rows, days or symbols, which the Spark queries avoid.
 
 from __future__ import annotations
 
-from tickerlake.plans.reference_sql import _CUMULATIVE, _FACTS, _FEED, _METRICS, _RAW, _VS_SECTOR, _with
+from tickerlake.plans.reference_sql import _CUMULATIVE, _FACTS, _FEED, _METRICS, _MONTHLY, _RAW, _VS_SECTOR, _with
 
 _CLEAN = """
 price_feed AS (SELECT * FROM clean_feed),
@@ -200,3 +200,16 @@ pairs AS (
 )
 SELECT symbol_a, symbol_b, max(shared / (total - shared)) AS similarity
 FROM pairs WHERE 2 * shared >= total - shared GROUP BY symbol_a, symbol_b"""
+
+_FIGURES = ("avg_close_price", "max_close_price", "min_close_price", "total_monthly_return", "monthly_volatility_stddev")
+
+_EARLY = _CLEAN.replace("FROM clean_feed", "FROM clean_feed WHERE loaded_at < TIMESTAMPTZ '2025-12-17 00:00:00+00'")
+
+# Both summaries from scratch, compared month by month.
+SUMMARY_UPKEEP_SQL = f"""
+WITH now AS ({_with(_CLEAN + _MONTHLY, "SELECT * FROM monthly")}),
+before AS ({_with(_EARLY + _MONTHLY, "SELECT *, TRUE AS known FROM monthly")})
+SELECT n.*, b.known IS NULL
+       OR {" OR ".join(f"COALESCE(abs(n.{f} - b.{f}) > abs(b.{f}) / 1000000, (n.{f} IS NULL) <> (b.{f} IS NULL))" for f in _FIGURES)} AS changed
+FROM now n LEFT JOIN before b ON n.month_start = b.month_start AND n.symbol = b.symbol
+     AND n.sector IS NOT DISTINCT FROM b.sector AND n.industry IS NOT DISTINCT FROM b.industry"""

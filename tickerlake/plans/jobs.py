@@ -31,6 +31,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 from tickerlake import schemas
 from tickerlake.functions.expressions import price_window
 from tickerlake.operators import backfill, loads, metrics, monthly, peers, quality, staging
+from tickerlake.operators.joins import broadcast_if_within
 from tickerlake.plans.landing import replace_in_landing_batches
 from tickerlake.plans.pipeline import DEFAULT_AS_OF, PricePipeline
 from tickerlake.session import new_run_dir, shared_work_dir
@@ -271,6 +272,33 @@ def backfill_published_alpha(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backfill.published_alpha(t.price_feed, t.fetch_requests, staging.stock_dimension(t.listings))
 
 
+def monthly_summary_upkeep(
+    spark: SparkSession, tables_dir: str, cutoff: dt.datetime = dt.datetime(2025, 12, 17, tzinfo=dt.timezone.utc)
+) -> DataFrame:
+    """Store the monthly summary of what had landed before ``cutoff``, then
+    bring it up to date with what landed since; ``changed`` marks the months
+    whose figures moved."""
+    t = PriceTables(spark, tables_dir, CLEAN_TABLES)
+    feed, dim = t.price_feed, staging.stock_dimension(t.listings)
+    path = new_run_dir(spark, "monthly_summary")
+
+    def stored(summary: DataFrame, name: str) -> DataFrame:
+        summary.write.parquet(f"{path}/{name}")
+        return spark.read.schema(summary.schema).parquet(f"{path}/{name}")
+
+    def facts(landed: DataFrame) -> DataFrame:
+        raw = loads.raw_prices(landed, t.fetch_requests, DEFAULT_AS_OF)
+        return metrics.price_facts(metrics.price_metrics(staging.stage_prices(raw)), dim)
+
+    early = F.col("loaded_at") < F.lit(cutoff)
+    before = stored(monthly.summary_to_keep(facts(feed.where(early))), "before")
+    # A symbol is touched if its newest fetch has rows that landed since.
+    newest = loads.current_rows(feed, t.fetch_requests.select("symbol").distinct())
+    touched = stored(newest.where(~early).select("symbol").distinct(), "touched")
+    now = facts(feed.join(broadcast_if_within(touched), "symbol", "left_semi"))
+    return stored(monthly.updated_summary(before, now, touched), "now").drop("rows_print")
+
+
 def refresh_clean_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh from the faultless copy of the feed, whose rows pass all checks,
     and return what the refresh stored."""

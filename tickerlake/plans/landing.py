@@ -1,63 +1,33 @@
-"""Keeping a per-symbol raw store current from landing batches.
-
-Landed rows arrive in batches (one landing day, or one micro-batch of a
-stream). Each load delivers a symbol's whole history, so a symbol's stored
-history is replaced wholesale by a newer fetch, while a late-landing older
-fetch must never overwrite a newer one. A load may also land in several
-batches (a second landing of the same load), and those rows extend the
-stored history of that load.
-
-Every stored row remembers the batch that brought it. Applying a batch
-again replaces what that batch brought before, so a replay changes nothing
-and a landing day that has grown since brings its new rows. Batch ids only
-mean something within one source (a stream's checkpoint, or the landing
-days of the feed), so a store takes batches of one source and refuses others.
-
-The store is append-only; nothing is ever deleted or overwritten. Layout
-below ``root``:
-
-- ``content/part=P/``: for every symbol that a batch changed, its complete
-  current rows.
-- ``ledger/part=P/``: per symbol, its current load and fetch time and the
-  content part that holds its rows.
-- ``commits/``: one row per applied batch, naming the ledger it made current.
-
-A batch counts once its commit row is written, as the last step; one that
-stopped before leaves parts that no commit names and is redone.
+"""Keeping a raw store current from landed rows.
+
+Each load delivers a symbol's whole history, so a symbol's current history is
+that of its newest fetch. The store is an ordinary Parquet table of landed rows
+to which every batch appends; reading it picks each symbol's newest load, so a
+fetch that lands late never hides a newer one, and a load whose rows land in
+several batches ends complete.
+
+Landing a batch again changes nothing: a landing is all rows of one load with
+one landing time, and those that the store has are skipped. Rows of loads that
+are older than a symbol's stored one are not stored at all.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from tickerlake import schemas
 from tickerlake.functions.expressions import utc_day
-from tickerlake.operators.joins import materialize_small
-from tickerlake.sources.store import append_row
-
-LEDGER = StructType(
-    [
-        StructField("symbol", StringType()),
-        StructField("load_id", LongType()),
-        StructField("fetched_at", TimestampType()),
-        StructField("content_part", StringType()),
-        StructField("part", StringType()),
-    ]
-)
-COMMITS = StructType(
-    [StructField("version", IntegerType()), StructField("ledger_part", StringType()), StructField("source", StringType())]
-)
-CONTENT = StructType(
-    [*schemas.LANDED_PRICES.fields, StructField("batch_id", LongType()), StructField("part", StringType())]
-)
+from tickerlake.operators.joins import broadcast_if_within
+from tickerlake.operators.loads import current_rows, fetch_order
 
-STORE_COLUMNS = [f.name for f in schemas.LANDED_PRICES.fields]
+STORED = StructType(
+    [*schemas.LANDED_PRICES.fields, StructField("fetched_at", TimestampType()), StructField("loaded_at", TimestampType())]
+)
 RESULT_COLUMNS = (
     "symbol",
     "date",
@@ -71,106 +41,32 @@ RESULT_COLUMNS = (
     "stock_splits",
     "load_id",
 )
-POINTER_COLUMNS = ("symbol", "load_id", "fetched_at", "content_part")
-
-
-class OtherSourceError(ValueError):
-    """A store was asked to take batches of a second source."""
-
-
-class LandingStore:
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.content_dir = f"{self.root}/content"
-        self.ledger_dir = f"{self.root}/ledger"
-        self.commits_dir = f"{self.root}/commits"
-
-    def last_commit(self) -> Row | None:
-        """The newest commit: version, ledger part and source."""
-        try:
-            commits = self.spark.read.schema(COMMITS).parquet(self.commits_dir)
-        except AnalysisException:
-            return None
-        return commits.orderBy(F.desc("version")).first()
-
-    def _pointers(self, commit: Row | None) -> DataFrame:
-        if commit is None:
-            return self.spark.createDataFrame([], LEDGER).select(*POINTER_COLUMNS)
-        ledger = self.spark.read.schema(LEDGER).parquet(self.ledger_dir)
-        return ledger.where(F.col("part") == commit["ledger_part"]).select(*POINTER_COLUMNS)
-
-    def _current_rows(self, pointers: DataFrame) -> DataFrame:
-        """Rows of the content parts that ``pointers`` name, per symbol.
-
-        The parts (at most one per applied batch) are listed first and turned
-        into partition filters, so only those folders are read however much
-        history the store holds.
-        """
-        parts = sorted(r["content_part"] for r in pointers.select("content_part").distinct().collect())
-        if not parts:
-            return self.spark.createDataFrame([], CONTENT).drop("part")
-        content = self.spark.read.schema(CONTENT).parquet(self.content_dir).where(F.col("part").isin(parts))
-        keys = pointers.select("symbol", F.col("content_part").alias("part"))
-        return content.join(keys, ["symbol", "part"], "left_semi").select(*STORE_COLUMNS, "batch_id")
-
-    def read(self) -> DataFrame:
-        """The current store: every row of each symbol's current load."""
-        return self._current_rows(materialize_small(self._pointers(self.last_commit()))).select(*RESULT_COLUMNS)
-
-    def apply(self, rows: DataFrame, batch_id: int, source: str = "landing days") -> None:
-        """Apply one landing batch of feed rows (feed columns, NaN prices NULL).
-
-        ``rows`` are all rows that the batch ``batch_id`` of ``source`` has so far.
-        """
-        commit = self.last_commit()
-        if commit is not None and commit["source"] != source:
-            raise OtherSourceError(
-                f"{self.root} holds batches of {commit['source']}, whose rows {source} may repeat; "
-                "continue from the same checkpoint or start an empty store"
-            )
-        previous = self._pointers(commit)
-        batch_loads = rows.groupBy("symbol", "load_id").agg(F.max("fetched_at").alias("fetched_at"))
-        best = batch_loads.groupBy("symbol").agg(
-            F.max_by(F.struct("load_id", "fetched_at"), F.struct("fetched_at", "load_id")).alias("b")
-        ).select("symbol", F.col("b.load_id").alias("new_load"), F.col("b.fetched_at").alias("new_fetched"))
-        old = previous.select(
-            "symbol", F.col("load_id").alias("old_load"), F.col("fetched_at").alias("old_fetched"), "content_part"
-        )
-        newer = F.struct("new_fetched", "new_load") > F.struct("old_fetched", "old_load")
-        decisions = materialize_small(
-            best.join(old, "symbol", "left")
-            .select(
-                "symbol",
-                F.when(F.col("new_load") == F.col("old_load"), F.lit("extend"))
-                .when(F.col("old_load").isNull() | newer, F.lit("replace"))
-                .alias("mode"),
-                "new_load",
-                F.greatest("new_fetched", F.when(F.col("new_load") == F.col("old_load"), F.col("old_fetched"))).alias(
-                    "new_fetched"
-                ),
-                "content_part",
-            )
-            .where(F.col("mode").isNotNull())
-        )
-        landed = rows.withColumn("date", F.col("date").cast("date")).select(*STORE_COLUMNS)
-        arriving = landed.join(
-            decisions.select("symbol", F.col("new_load").alias("load_id")), ["symbol", "load_id"], "left_semi"
-        ).select(*STORE_COLUMNS, F.lit(batch_id).cast("bigint").alias("batch_id"))
-        kept = self._current_rows(decisions.where(F.col("mode") == "extend")).where(F.col("batch_id") != batch_id)
-        part = uuid.uuid4().hex
-        kept.unionByName(arriving).write.parquet(f"{self.content_dir}/part={part}")
-
-        changed = decisions.select(
-            "symbol",
-            F.col("new_load").alias("load_id"),
-            F.col("new_fetched").alias("fetched_at"),
-            F.lit(part).alias("content_part"),
-        )
-        ledger = previous.join(changed.select("symbol"), "symbol", "left_anti").unionByName(changed)
-        ledger.write.parquet(f"{self.ledger_dir}/part={part}")
-        version = 0 if commit is None else commit["version"] + 1
-        append_row(self.spark, self.commits_dir, (version, part, source), COMMITS)
+
+
+def landed_rows(feed: DataFrame) -> DataFrame:
+    """Feed rows as the store keeps them: values unchanged, dates as dates."""
+    return feed.withColumn("date", F.col("date").cast("date")).select(*STORED.names)
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """Every stored row of each symbol's newest load."""
+    return current_rows(spark.read.schema(STORED).parquet(path)).select(*RESULT_COLUMNS)
+
+
+def land(rows: DataFrame, path: str) -> None:
+    """Append a batch of feed rows to the store at ``path``."""
+    rows, landing = landed_rows(rows), ["symbol", "load_id", "loaded_at"]
+    try:
+        stored = rows.sparkSession.read.schema(STORED).parquet(path)
+    except AnalysisException:  # nothing has landed yet
+        rows.write.parquet(path)
+        return
+    loads = stored.groupBy(*landing).agg(F.max("fetched_at").alias("fetched_at"))
+    newest = loads.groupBy("symbol").agg(F.max(fetch_order()).alias("stored_load"))
+    new = rows.join(broadcast_if_within(loads.select(*landing)), landing, "left_anti")
+    new = new.join(broadcast_if_within(newest), "symbol", "left")
+    outdated = F.coalesce(fetch_order() < F.col("stored_load"), F.lit(False))
+    new.where(~outdated).select(*STORED.names).write.mode("append").parquet(path)
 
 
 def landing_days(feed: DataFrame) -> list[int]:
@@ -180,16 +76,15 @@ def landing_days(feed: DataFrame) -> list[int]:
     return [r["day"] for r in days.collect()]
 
 
-def replace_in_landing_batches(spark: SparkSession, feed: DataFrame, root: str) -> DataFrame:
-    """Apply the feed to the store one landing day at a time, oldest first,
-    and return the resulting store.
+def replace_in_landing_batches(spark: SparkSession, feed: DataFrame, path: str) -> DataFrame:
+    """Land the feed in the store one landing day at a time, oldest first, and
+    return the current rows.
 
     A day is picked by literal bounds on ``loaded_at``, which the Parquet scan
     uses to skip row groups of other days: the feed lies in landing order.
     """
-    store = LandingStore(spark, root)
     for day in landing_days(feed):
         start = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(days=day)
         landed = F.col("loaded_at")
-        store.apply(feed.where((landed >= F.lit(start)) & (landed < F.lit(start + dt.timedelta(days=1)))), batch_id=day)
-    return store.read()
+        land(feed.where((landed >= F.lit(start)) & (landed < F.lit(start + dt.timedelta(days=1)))), path)
+    return read_current(spark, path)

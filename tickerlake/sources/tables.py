@@ -61,7 +61,9 @@ def read_price_history(
 ) -> DataFrame:
     """Landed daily bars of ``symbols`` (all when None) from files of any
     format, with the declared feed schema; malformed files fail the read, and so
-    do CSV files whose header has other columns or another order."""
+    do files that lack a column, and CSV files whose header has another order."""
+    if fmt in ("parquet", "orc"):  # a missing column would be read as NULL
+        require_columns(spark.read.format(fmt).load(path).columns, schemas.PRICE_FEED.names, path)
     reader = spark.read.format(fmt).schema(schemas.PRICE_FEED).option("mode", "FAILFAST")
     if fmt == "csv":
         reader = reader.option("header", True).option("enforceSchema", False)

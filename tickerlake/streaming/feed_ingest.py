@@ -1,17 +1,13 @@
 """Keep the raw store current from the landed feed read as a stream.
 
-Landed files are read with Structured Streaming's file source and a
-declared schema. Each micro-batch is applied to the per-symbol store by the
-same landing-batch upsert as the batch replay (``LandingStore.apply``), with
-the micro-batch id as the batch id: the newest fetched load per symbol
-wins, a late-landing older fetch never replaces a newer one, and a load
-whose rows arrive in several micro-batches ends complete.
-
-Exactly-once: the stream's checkpoint records which files each micro-batch
-read. After a stop, the query restarts from its checkpoint, and a micro-batch
-that is replayed replaces what it stored before. Another checkpoint would
-number its micro-batches anew, so a store that one checkpoint filled refuses
-a stream with another one (``OtherSourceError``).
+Landed files are read with Structured Streaming's file source and a declared
+schema, and appended to the store by its file sink, which takes each
+micro-batch exactly once, also after a stop or a crash. Reading the store picks
+each symbol's newest load (``plans.landing.read_current``), so the order in
+which files land doesn't matter.
+
+The stream's checkpoint lies in the store's own folder: a store continues where
+it stopped and can't be filled twice from another checkpoint.
 """
 
 from __future__ import annotations
@@ -21,10 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickerlake import schemas
 from tickerlake.functions.expressions import nan_to_null
-from tickerlake.plans.landing import LandingStore
-
-# Names the running stream; the id lives in its checkpoint and outlasts restarts.
-QUERY_ID = "sql.streaming.queryId"
+from tickerlake.plans.landing import landed_rows, read_current
 
 
 def read_feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -39,36 +32,24 @@ def read_feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigge
 def start_feed_ingest(
     spark: SparkSession,
     landing_dir: str,
-    store_root: str,
-    checkpoint_dir: str,
-    max_files_per_trigger: int | None = 1,
+    store_dir: str,
+    max_files_per_trigger: int | None = None,
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Start the streaming upsert of landed files into the store at ``store_root``."""
-    store = LandingStore(spark, store_root)
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        query_id = batch.sparkSession.sparkContext.getLocalProperty(QUERY_ID)
-        store.apply(batch, batch_id, source=f"stream {query_id}")
-
-    writer = (
-        read_feed_stream(spark, landing_dir, max_files_per_trigger)
-        .writeStream.foreachBatch(apply_batch)
-        .option("checkpointLocation", checkpoint_dir)
-    )
+    """Start appending landed files to the store in ``store_dir``."""
+    stream = landed_rows(read_feed_stream(spark, landing_dir, max_files_per_trigger))
+    writer = stream.writeStream.format("parquet").option("checkpointLocation", f"{store_dir}/checkpoint")
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return writer.start(f"{store_dir}/rows")
 
 
 def run_until_caught_up(
-    spark: SparkSession, landing_dir: str, store_root: str, checkpoint_dir: str, max_files_per_trigger: int | None = 1
+    spark: SparkSession, landing_dir: str, store_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Process every file landed so far, stop, and return the current store."""
-    query = start_feed_ingest(
-        spark, landing_dir, store_root, checkpoint_dir, max_files_per_trigger, available_now=True
-    )
+    """Process every file landed so far, stop, and return the current rows."""
+    query = start_feed_ingest(spark, landing_dir, store_dir, max_files_per_trigger, available_now=True)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return LandingStore(spark, store_root).read()
+    return read_current(spark, f"{store_dir}/rows")
