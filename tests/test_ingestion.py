@@ -139,12 +139,15 @@ def test_raw_store_merges_added_columns(spark, scratch):
     assert staging.stage_prices(merged).columns == schemas.STAGED_PRICES.names
 
 
-def test_published_tables_keep_earlier_versions(spark, scratch):
+def test_stored_tables_keep_earlier_runs(spark, scratch):
     path = f"{scratch}/mart"
-    first = store.publish_table(spark.createDataFrame([(1,)], "x int"), path)
-    store.publish_table(spark.createDataFrame([(2,), (3,)], "x int"), path)
-    assert sorted(r["x"] for r in store.read_table(spark, path).collect()) == [2, 3]
-    assert [r["x"] for r in spark.read.parquet(first).collect()] == [1]
+    assert store.newest_run(spark, path) is None
+    tables = [spark.createDataFrame(rows, "x int") for rows in ([(1,)], [(2,), (3,)], [])]
+    runs = [store.new_run_id() for _ in tables]
+    for run, table in zip(runs, tables):
+        store.write_table(table, path, run)
+        assert store.newest_run(spark, path) == run
+    assert [store.read_table(spark, path, run).count() for run in runs] == [1, 2, 0]
 
 
 def brute_force_late(loads_rows):

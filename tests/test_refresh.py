@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from tickerlake import schemas
-from tickerlake.plans.jobs import MART_TABLES, append_new_days, daily_refresh
+from tickerlake.plans.jobs import MART_TABLES, append_new_days, current_marts, daily_refresh
 from tickerlake.plans.pipeline import PricePipeline
 from tickerlake.sources import store
 
@@ -46,8 +45,8 @@ def test_marts_published_only_when_checks_pass(spark, scratch):
     assert summary["raw_prices"] == (15, True)
     assert summary["fct_stock_prices"] == (15, True)
     assert all(summary[name][1] for name in MART_TABLES)
-    first_fact = store.current_versions(spark, f"{out}/fct_stock_prices")
-    facts = store.read_table(spark, f"{out}/fct_stock_prices")
+    first = current_marts(spark, out)
+    facts = store.read_table(spark, f"{out}/fct_stock_prices", first)
     assert facts.where(F.col("symbol") == "AAA").count() == 5
 
     failing = f"{scratch}/failing"
@@ -56,18 +55,16 @@ def test_marts_published_only_when_checks_pass(spark, scratch):
     assert summary["raw_prices"][1] is True
     assert not any(summary[name][1] for name in MART_TABLES)
     assert summary["fct_stock_prices"][0] == 20
-    assert store.current_versions(spark, f"{out}/fct_stock_prices") == first_fact
+    assert current_marts(spark, out) == first
+    assert all(store.newest_run(spark, f"{out}/{name}") == first for name in MART_TABLES)
 
 
 def test_appending_twice_stores_each_day_once(spark, scratch):
     tables, path = f"{scratch}/tables", f"{scratch}/marts/facts"
     write_tables(spark, tables, LISTINGS)
     p = PricePipeline(spark, tables)
-    cutoff = dt.date(2025, 11, 5)
-    store.publish_table(p.facts.where(F.col("trading_date") <= F.lit(cutoff)), path)
-    for _ in range(2):
-        assert append_new_days(spark, path, p.staged, p.dimension, cutoff).count() == 6
-        stored = store.read_table(spark, path).select(p.facts.columns)
+    p.facts.where(F.col("trading_date") <= F.lit(dt.date(2025, 11, 5))).write.parquet(path)
+    for new in (6, 0):
+        assert append_new_days(spark, path, p.staged, p.dimension).count() == new
+        stored = spark.read.parquet(path).select(p.facts.columns)
         assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, p.facts.collect()))
-    with pytest.raises(ValueError, match="after the cutoff"):
-        append_new_days(spark, path, p.staged, p.dimension, dt.date(2025, 11, 4))

@@ -1,10 +1,10 @@
-"""A refresh that stops before any of its log entries ends as if it never had."""
+"""A refresh that stops anywhere, and reads of symbols without prices."""
 
 from __future__ import annotations
 
 import pytest
 
-from tickerlake.plans.jobs import MART_TABLES, daily_refresh, stored_values
+from tickerlake.plans.jobs import MART_TABLES, current_marts, daily_refresh, stored_values
 from tickerlake.sources import store
 from test_refresh import LISTINGS, write_tables
 
@@ -13,37 +13,28 @@ class Stopped(Exception):
     pass
 
 
-def test_resume_after_a_stop_at_every_step(spark, scratch, monkeypatch):
+def test_a_stopped_refresh_leaves_the_earlier_marts_current(spark, scratch, monkeypatch):
     tables, out = f"{scratch}/tables", f"{scratch}/stopped"
     write_tables(spark, tables, LISTINGS)
-    daily_refresh(spark, tables, f"{scratch}/whole")
-    expected = sorted(map(tuple, stored_values(spark, f"{scratch}/whole").collect()), key=repr)
-    assert {r[0] for r in expected} == {"raw_prices", *MART_TABLES}
-
     daily_refresh(spark, tables, out)
-    before = {name: store.current_versions(spark, f"{out}/{name}") for name in MART_TABLES}
-    append_row, seen = store.append_row, set()
-
-    def stop_once(spark, path, row, schema):
-        # Stops each step once, after its tables are written and before they are noted.
-        step = (path, row[1] if path.endswith("_progress") else "")
-        if step not in seen:
-            seen.add(step)
-            raise Stopped
-        append_row(spark, path, row, schema)
-
-    monkeypatch.setattr(store, "append_row", stop_once)
-    for _ in range(20):
-        try:
-            summary = daily_refresh(spark, tables, out, run="unlucky").collect()
-            break
-        except Stopped:
-            if not any(path.endswith("_published") for path, _ in seen):
-                assert before == {name: store.current_versions(spark, f"{out}/{name}") for name in MART_TABLES}
-    assert len(seen) == 9
-    assert all(r["written"] for r in summary)
-    after = {name: store.current_versions(spark, f"{out}/{name}") for name in MART_TABLES}
-    assert all(after[name] != before[name] for name in MART_TABLES)
+    expected = sorted(map(tuple, stored_values(spark, out).collect()), key=repr)
+    assert {r[0] for r in expected} == {"raw_prices", *MART_TABLES}
+    before, write_table = current_marts(spark, out), store.write_table
+
+    for last in ("facts", *MART_TABLES):
+
+        def stop_before(df, path, *args):
+            if path.endswith(f"/{last}"):
+                raise Stopped
+            return write_table(df, path, *args)
+
+        monkeypatch.setattr(store, "write_table", stop_before)
+        with pytest.raises(Stopped):
+            daily_refresh(spark, tables, out)
+        assert current_marts(spark, out) == before
+    monkeypatch.setattr(store, "write_table", write_table)
+    assert all(r["written"] for r in daily_refresh(spark, tables, out).collect())
+    assert current_marts(spark, out) > before
     assert sorted(map(tuple, stored_values(spark, out).collect()), key=repr) == expected
 
 

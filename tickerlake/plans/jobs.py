@@ -6,16 +6,14 @@ The daily refresh is one straight-line Spark application:
    partitioned by symbol; only symbols that delivered rows are replaced,
    and a run in which no symbol delivered rows fails;
 2. staging and metrics are exposed as views, not stored;
-3. the fact is stored once as a version that no reader sees yet, and the
-   checks and all marts read it from there;
-4. all nine checks run before any other mart is written; a failing check
-   leaves the published marts in place;
-5. the other marts are stored, and all five become current together.
-
-Every step writes to a folder of its own and is then noted in a small
-progress log, so a refresh that stopped anywhere can be resumed: noted steps
-are read back and the others done again from the same raw prices, which
-yields the tables an uninterrupted run would have stored.
+3. the fact is written to a staging folder, once, for the checks and the marts;
+4. all nine checks run before any mart is written; a failing check leaves the
+   stored marts in place;
+5. the five marts are stored as full replacements. They become current
+   together, when the last one is there.
+
+A refresh that stopped is run again: nothing that it left is current, and a new
+run stores the tables that it would have stored.
 """
 
 from __future__ import annotations
@@ -23,8 +21,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
@@ -34,7 +31,7 @@ from tickerlake.operators import backfill, loads, metrics, monthly, peers, quali
 from tickerlake.operators.joins import broadcast_if_within
 from tickerlake.plans.landing import replace_in_landing_batches
 from tickerlake.plans.pipeline import DEFAULT_AS_OF, PricePipeline
-from tickerlake.session import new_run_dir, shared_work_dir
+from tickerlake.session import new_run_dir
 from tickerlake.sources import store
 from tickerlake.sources.tables import CLEAN_TABLES, PriceTables
 
@@ -48,7 +45,7 @@ MART_TABLES = (
     "fct_stock_prices",
     "mart_stock_vs_sector",
     "mart_cumulative_performance",
-    "mart_monthly_summary",
+    "mart_monthly_summary",  # stored last: a run that has it is complete
 )
 
 # Rows that a refresh with quarantine sets aside.
@@ -62,15 +59,6 @@ REFRESH_SUMMARY = StructType(
     ]
 )
 
-PROGRESS = StructType(
-    [
-        StructField("run", StringType()),
-        StructField("step", StringType()),
-        StructField("version", StringType()),
-        StructField("row_count", LongType()),
-    ]
-)
-
 # Rows that the marts are kept sorted by within their files.
 SORTED_BY = {
     "fct_stock_prices": ("symbol", "trading_date"),
@@ -107,45 +95,15 @@ def ingest(
     return report, rows
 
 
-class RefreshProgress:
-    """Steps of one refresh run that completed, each with the version it
-    stored and its row count, kept in an append-only log."""
-
-    def __init__(self, spark: SparkSession, out_dir: str, run: str):
-        self.spark = spark
-        self.path = f"{out_dir}/_progress"
-        self.run = run
-        self.steps = self._read()
-
-    def _read(self) -> dict[str, Row]:
-        try:
-            log = self.spark.read.schema(PROGRESS).parquet(self.path)
-        except AnalysisException:
-            return {}
-        return {r["step"]: r for r in log.where(F.col("run") == self.run).collect()}
-
-    def record(self, step: str, version: str, row_count: int) -> None:
-        store.append_row(self.spark, self.path, (self.run, step, version, row_count), PROGRESS)
-        self.steps[step] = Row(run=self.run, step=step, version=version, row_count=row_count)
+def current_marts(spark: SparkSession, out_dir: str) -> str | None:
+    """The run whose marts are current, if there is one."""
+    return store.newest_run(spark, f"{out_dir}/{MART_TABLES[-1]}")
 
-    def rows(self, step: str) -> int | None:
-        return self.steps[step]["row_count"] if step in self.steps else None
 
-
-def _stored_mart(progress: RefreshProgress, out_dir: str, name: str, df: DataFrame) -> DataFrame:
-    """``df`` as this run stored it, storing it first if that is still to do."""
-    path = f"{out_dir}/{name}"
-    reader = progress.spark.read.schema(df.schema)
-    if name not in progress.steps:
-        version = store.write_version(df, path, SORTED_BY.get(name, ()))
-        progress.record(name, version, reader.parquet(f"{path}/version={version}").count())
-    return reader.parquet(f"{path}/version={progress.steps[name]['version']}")
-
-
-def _set_aside_failing(progress: RefreshProgress, out_dir: str, name: str, checked: DataFrame) -> DataFrame:
+def _set_aside_failing(checked: DataFrame, out_dir: str, name: str, run: str) -> DataFrame:
     """The rows of ``checked`` that pass; the others are stored in a table apart."""
-    checked = _stored_mart(progress, out_dir, f"checked_{name}", checked)
-    _stored_mart(progress, out_dir, f"quarantined_{name}", checked.where("NOT passes").drop("passes"))
+    checked = store.write_table(checked, f"{out_dir}/staging/{name}", run)
+    store.write_table(checked.where("NOT passes").drop("passes"), f"{out_dir}/quarantined_{name}", run)
     return checked.where("passes").drop("passes")
 
 
@@ -154,47 +112,32 @@ def daily_refresh(
     tables_dir: str,
     out_dir: str,
     as_of: str | dt.date = DEFAULT_AS_OF,
-    stop_after: str | None = None,
-    run: str | None = None,
     table_names: dict[str, str] | None = None,
     quarantine: bool = False,
 ) -> DataFrame:
-    """Run (or, given the ``run`` id of an unfinished run, resume) the full
-    refresh into ``out_dir``.
+    """Run the full refresh into ``out_dir``.
 
-    The marts are published together and only when all checks pass, so a
-    failing or unfinished run leaves the previously published marts current.
-    Returns one row per stored relation: its row count on this input and
-    whether it was written. ``stop_after`` ends the run after the named step,
-    leaving the rest to a later resume with the same ``run``. ``table_names``
-    is for input tables stored under other names.
+    The marts become current together and only when all checks pass, so a
+    failing or unfinished run leaves the earlier marts current. Returns one row
+    per stored relation: its row count on this input and whether it was
+    written. ``table_names`` is for input tables stored under other names.
 
     With ``quarantine``, prices and listings that fail a check are stored in
-    tables of their own, published with the marts, which are built from the
-    other rows; exact repeats count once.
+    tables of their own, and the marts are built from the other rows; exact
+    repeats count once.
     """
     t = PriceTables(spark, tables_dir, table_names)
-    progress = RefreshProgress(spark, out_dir, run or store.new_version_id())
-    raw_path = f"{out_dir}/raw_prices"
-
-    if "raw_prices" not in progress.steps:
-        attempt = store.new_version_id()
-        report_path = f"{out_dir}/load_report/run={attempt}"
-        _, raw_rows = ingest(spark, t.price_feed, t.fetch_requests, raw_path, as_of, report_path, attempt)
-        progress.record("raw_prices", attempt, raw_rows)
-    if stop_after == "raw_prices":
-        return _summary(progress, {}, False)
-
-    raw = store.read_raw(spark, raw_path, last_run=progress.steps["raw_prices"]["version"])
+    run, raw_path = store.new_run_id(), f"{out_dir}/raw_prices"
+    _, raw_rows = ingest(spark, t.price_feed, t.fetch_requests, raw_path, as_of, f"{out_dir}/load_report/run={run}", run)
+
+    raw = store.read_raw(spark, raw_path)
     staged = store.publish_view(staging.stage_prices(raw), "stg_stock_prices")
     dim = staging.stock_dimension(t.listings)
     if quarantine:
-        staged = _set_aside_failing(progress, out_dir, "prices", quality.with_price_verdict(staged))
-        dim = _set_aside_failing(progress, out_dir, "listings", quality.with_listing_verdict(dim))
+        staged = _set_aside_failing(quality.with_price_verdict(staged), out_dir, "prices", run)
+        dim = _set_aside_failing(quality.with_listing_verdict(dim), out_dir, "listings", run)
     price_metrics = store.publish_view(metrics.price_metrics(staged), "int_stock_metrics")
-    facts = _stored_mart(progress, out_dir, "fct_stock_prices", metrics.price_facts(price_metrics, dim))
-    if stop_after == "fct_stock_prices":
-        return _summary(progress, {}, False)
+    facts = store.write_table(metrics.price_facts(price_metrics, dim), f"{out_dir}/staging/facts", run)
 
     passed = not quality.failed_checks(quality.quality_report(staged, dim, facts).collect())
     vs_sector = peers.stock_vs_sector(
@@ -202,27 +145,18 @@ def daily_refresh(
     )
     marts = {
         "dim_stock": dim,
+        "fct_stock_prices": facts,
         "mart_stock_vs_sector": vs_sector,
         "mart_cumulative_performance": peers.cumulative_alpha(vs_sector),
         "mart_monthly_summary": monthly.monthly_summary(facts),
     }
-    if not passed:
-        return _summary(progress, {name: df.count() for name, df in marts.items()}, False)
-    for name, df in marts.items():
-        _stored_mart(progress, out_dir, name, df)
-        if stop_after == name:
-            return _summary(progress, {}, False)
-    if "published" not in progress.steps:
-        tables = MART_TABLES + QUARANTINE_TABLES if quarantine else MART_TABLES
-        store.publish(spark, out_dir, {name: [progress.steps[name]["version"]] for name in tables})
-        progress.record("published", progress.run, len(tables))
-    return _summary(progress, {}, True)
-
-
-def _summary(progress: RefreshProgress, counted: dict[str, int], published: bool) -> DataFrame:
-    rows = [("raw_prices", progress.rows("raw_prices"), True)]
-    rows += [(name, counted.get(name, progress.rows(name)), published) for name in MART_TABLES]
-    return progress.spark.createDataFrame(rows, REFRESH_SUMMARY)
+    rows = [("raw_prices", raw_rows, True)]
+    for name in MART_TABLES:
+        df = marts[name]
+        if passed:
+            df = store.write_table(df, f"{out_dir}/{name}", run, SORTED_BY.get(name, ()))
+        rows.append((name, df.count(), passed))
+    return spark.createDataFrame(rows, REFRESH_SUMMARY)
 
 
 # The period and the value that stand for a row of each stored relation.
@@ -248,11 +182,13 @@ def stored_values(
 ) -> DataFrame:
     """One row per row that refreshes stored in ``out_dir`` and that is current:
     its table, symbol, period and main value."""
-    found = []
+    found, run = [], current_marts(spark, out_dir)
     for name, (period, value) in tables.items():
-        try:
-            df = store.read_raw(spark, f"{out_dir}/{name}") if name == "raw_prices" else store.read_table(spark, f"{out_dir}/{name}")
-        except (AnalysisException, LookupError):  # nothing was published
+        if name == "raw_prices":
+            df = store.read_raw(spark, f"{out_dir}/{name}")
+        elif run:
+            df = store.read_table(spark, f"{out_dir}/{name}", run)
+        else:  # no refresh has stored marts
             continue
         found.append(
             df.select(
@@ -334,9 +270,7 @@ def ingest_run(spark: SparkSession, tables_dir: str, as_of: str | dt.date = DEFA
 
 
 def _published(spark: SparkSession, df: DataFrame, table: str, sort_by: tuple[str, ...]) -> DataFrame:
-    path = f"{new_run_dir(spark, 'marts')}/{table}"
-    store.publish_table(df, path, sort_by)
-    return store.read_table(spark, path, df.schema)
+    return store.write_table(df, f"{new_run_dir(spark, 'marts')}/{table}", store.new_run_id(), sort_by)
 
 
 def price_facts_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -379,30 +313,23 @@ def append_new_days(
     fact_path: str,
     staged: DataFrame,
     dim: DataFrame,
-    cutoff: str | dt.date,
     history_rows: int = 199,
 ) -> DataFrame:
-    """Append fact rows for the staged days after ``cutoff`` to the fact table
-    at ``fact_path``; rows on or before the cutoff are untouched.
+    """Append fact rows for the staged days after the last stored one to the
+    fact table at ``fact_path``; stored rows are untouched. Returns them.
 
-    The new days are a version of their own that joins the published ones, in
-    place of what an earlier append with this cutoff or a later one brought:
-    appending twice stores each day once. A cutoff before days that the table
-    has otherwise is an error.
+    Appending again adds nothing, since the days are stored by then.
 
-    Only each symbol's last ``history_rows`` staged rows on or before the
-    cutoff (the longest frame minus one) are read back, so the windows of
+    Only each symbol's last ``history_rows`` staged rows up to the last stored
+    day (the longest frame minus one) are read back, so the windows of
     the new days see exactly the rows a full rebuild would, and history is
     not recomputed. That tail is a per-symbol top-k, which Spark runs as a
-    partial limit before the shuffle. Returns the appended rows.
+    partial limit before the shuffle.
     """
-    day = cutoff if isinstance(cutoff, dt.date) else dt.date.fromisoformat(cutoff)
-    kept = [v for v in store.current_versions(spark, fact_path) if not v.startswith("after-") or v[6:16] < str(day)]
-    last = store.read_versions(spark, fact_path, kept, schemas.PRICE_FACTS).agg(F.max("trading_date")).first()[0]
-    if last is not None and last > day:
-        raise ValueError(f"the fact has days up to {last}, after the cutoff {day}")
-    before = staged.where(F.col("trading_date") <= F.lit(day))
-    after = staged.where(F.col("trading_date") > F.lit(day))
+    stored = spark.read.schema(schemas.PRICE_FACTS).parquet(fact_path)
+    last = stored.agg(F.max("trading_date")).first()[0] or dt.date.min
+    before = staged.where(F.col("trading_date") <= F.lit(last))
+    after = staged.where(F.col("trading_date") > F.lit(last))
     newest_first = price_window(descending=True)
     tail = (
         before.withColumn("_rank", F.row_number().over(newest_first))
@@ -410,12 +337,9 @@ def append_new_days(
         .drop("_rank")
     )
     window_metrics = metrics.price_metrics(tail.unionByName(after))
-    new_metrics = window_metrics.where(F.col("trading_date") > F.lit(day))
-    new_facts = metrics.price_facts(new_metrics, dim)
-    version = store.write_version(new_facts, fact_path, SORTED_BY["fct_stock_prices"], label=f"after-{day}-")
-    root, table = fact_path.rsplit("/", 1)
-    store.publish(spark, root, {table: [*kept, version]})
-    return store.read_versions(spark, fact_path, [version], schemas.PRICE_FACTS)
+    new_facts = metrics.price_facts(window_metrics.where(F.col("trading_date") > F.lit(last)), dim)
+    new_facts.sortWithinPartitions(*SORTED_BY["fct_stock_prices"]).write.mode("append").parquet(fact_path)
+    return spark.read.schema(schemas.PRICE_FACTS).parquet(fact_path).where(F.col("trading_date") > F.lit(last))
 
 
 def incremental_price_facts(spark: SparkSession, tables_dir: str, cutoff: str = "2025-12-15") -> DataFrame:
@@ -423,14 +347,11 @@ def incremental_price_facts(spark: SparkSession, tables_dir: str, cutoff: str =
     return the appended days as stored."""
     run = new_run_dir(spark, "incremental_facts")
     t = PriceTables(spark, tables_dir)
-    raw_path = f"{run}/raw_prices"
+    raw_path, fact_path = f"{run}/raw_prices", f"{run}/fct_stock_prices"
     ingest(spark, t.price_feed, t.fetch_requests, raw_path)
     staged = staging.stage_prices(store.read_raw(spark, raw_path))
     dim = staging.stock_dimension(t.listings)
-    fact_path = f"{run}/fct_stock_prices"
-    day = dt.date.fromisoformat(cutoff)
-    full = metrics.price_facts(metrics.price_metrics(staged), dim)
-    store.publish_table(full.where(F.col("trading_date") <= F.lit(day)), fact_path, ("symbol", "trading_date"))
-    append_new_days(spark, fact_path, staged, dim, day)
-    stored = store.read_table(spark, fact_path, schemas.PRICE_FACTS)
-    return stored.where(F.col("trading_date") > F.lit(day))
+    until = F.col("trading_date") <= F.lit(dt.date.fromisoformat(cutoff))
+    metrics.price_facts(metrics.price_metrics(staged), dim).where(until).write.parquet(fact_path)
+    append_new_days(spark, fact_path, staged, dim)
+    return spark.read.schema(schemas.PRICE_FACTS).parquet(fact_path).where(~until)

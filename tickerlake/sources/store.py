@@ -1,18 +1,13 @@
-"""The raw price store, published marts, views, SQL and JDBC.
-
-Both stores are append-only: a write adds a new version and never deletes
-or overwrites files, and a small log says which version is current. A log
-entry is one small file, written last, so it is there as a whole or not at all.
-
-- Raw store: ``path/run=R/symbol=S/`` holds the rows written by run R for
-  symbol S, ``path/_manifest/run=R`` the symbols of that run, and
-  ``path/_runs`` lists the complete runs. A symbol's current history is the
-  one of its latest run, so a write replaces the history of exactly the
-  symbols it contains and leaves every other symbol's history current.
-- Marts: ``root/table/version=V/`` holds a table, or the days that were
-  appended to it, and ``root/_published`` logs in publishing order which
-  versions make up a table; the last entry is current. Tables that belong together are published in one entry, so
-  readers never see some of them new and others old.
+"""The raw price store, stored marts, views, SQL and JDBC.
+
+Tables are ordinary Parquet folders with a sub-folder ``run=R`` for each run
+that wrote them. A run adds its folder and leaves all others alone; readers
+take the newest run, whose ids sort in time.
+
+- Raw prices: ``path/run=R/symbol=S/``. A symbol's current history is the one
+  of its newest run, so a write replaces the history of exactly the symbols it
+  contains and leaves every other symbol's history current.
+- Marts: ``path/run=R/``, each run a full replacement.
 
 Partition values are declared as strings, so a ticker such as ``0700`` is
 not turned into a number by partition inference.
@@ -21,24 +16,17 @@ not turned into a number by partition inference.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tickerlake import schemas
-from tickerlake.operators.joins import broadcast_if_within
-
-MANIFEST = StructType([StructField("symbol", StringType()), StructField("run", StringType())])
-RUNS = StructType([StructField("run", StringType())])
-PUBLISHED = StructType(
-    [
-        StructField("versions", MapType(StringType(), ArrayType(StringType()))),
-        StructField("published_at", TimestampType()),
-    ]
-)
+from tickerlake.operators.joins import broadcast_if_within, materialize_small
 
 
 class MissingSymbolsError(LookupError):
@@ -49,50 +37,28 @@ class MissingSymbolsError(LookupError):
         super().__init__(f"no stored raw prices for {len(self.symbols)} symbol(s): {', '.join(self.symbols)}")
 
 
-def append_row(spark: SparkSession, path: str, row: tuple, schema: StructType) -> None:
-    """Add one entry to the log at ``path``."""
-    spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(path)
-
-
-def new_version_id() -> str:
-    """A version id that sorts in creation order (UTC time, then a random suffix)."""
+def new_run_id() -> str:
+    """A run id that sorts in creation order (UTC time, then a random suffix)."""
     now = dt.datetime.now(dt.timezone.utc)
     return f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
 def write_raw(df: DataFrame, path: str, run: str | None = None) -> int:
-    """Store ``df`` as run ``run`` of the raw store, making it the current
-    history of every symbol it contains. Returns the number of stored rows;
-    without any, no run is listed.
+    """Store ``df`` in the raw store, making it the current history of every
+    symbol it contains. Returns the number of stored rows.
 
     Rows are clustered by symbol before the write, so each symbol's folder
     is written as one file by one task rather than one file per input
     partition.
     """
-    run = run or new_version_id()
-    target = f"{path}/run={run}"
+    target = f"{path}/run={run or new_run_id()}"
     (
         df.repartition("symbol")
         .sortWithinPartitions("symbol", "date")
         .write.partitionBy("symbol")
         .parquet(target)
     )
-    spark = df.sparkSession
-    written = spark.read.schema(df.schema).parquet(target)
-    rows = written.count()
-    if rows:
-        written.select("symbol").distinct().write.parquet(f"{path}/_manifest/run={run}")
-        append_row(spark, f"{path}/_runs", (run,), RUNS)
-    return rows
-
-
-def current_runs(spark: SparkSession, path: str, last_run: str | None = None) -> DataFrame:
-    """Per symbol, the run holding its current history, or the one it had
-    after ``last_run``."""
-    complete = [r["run"] for r in spark.read.schema(RUNS).parquet(f"{path}/_runs").collect()]
-    runs = [r for r in complete if last_run is None or r <= last_run]
-    manifest = spark.read.schema(MANIFEST).parquet(f"{path}/_manifest").where(F.col("run").isin(runs))
-    return manifest.groupBy("symbol").agg(F.max("run").alias("run"))
+    return df.sparkSession.read.schema(df.schema).parquet(target).count()
 
 
 def read_raw(
@@ -101,10 +67,9 @@ def read_raw(
     symbols: Iterable[str] | None = None,
     schema: StructType = schemas.RAW_PRICES,
     merge_schema: bool = False,
-    last_run: str | None = None,
 ) -> DataFrame:
     """Current stored raw prices, optionally only of ``symbols``; one without
-    stored prices fails the read. ``last_run`` leaves later runs out.
+    stored prices fails the read.
 
     With ``merge_schema`` the stored runs may differ in their columns (a
     column added by a later load); the merged schema is read with the
@@ -119,7 +84,9 @@ def read_raw(
     else:
         fields = [f for f in schema.fields if f.name not in ("symbol", "run")]
         reader = spark.read.schema(StructType([*fields, *partition_fields]))
-    current = current_runs(spark, path, last_run)
+    stored = reader.parquet(path)
+    # Both are partition columns, so no price is read to find the newest runs.
+    current = materialize_small(stored.groupBy("symbol").agg(F.max("run").alias("run")))
     if symbols is not None:
         wanted = sorted(set(symbols))
         current = current.where(F.col("symbol").isin(wanted))
@@ -129,7 +96,7 @@ def read_raw(
     # One run per ingest: listing the current runs first lets partition
     # filters skip the folders of superseded runs.
     runs = sorted(r["run"] for r in current.select("run").distinct().collect())
-    stored = reader.parquet(path).where(F.col("run").isin(runs))
+    stored = stored.where(F.col("run").isin(runs))
     if symbols is not None:
         stored = stored.where(F.col("symbol").isin(wanted))
     raw = stored.join(broadcast_if_within(current), ["symbol", "run"], "left_semi")
@@ -137,53 +104,26 @@ def read_raw(
     return raw.select(*columns)
 
 
-def write_version(df: DataFrame, path: str, sort_by: Iterable[str] = (), label: str = "") -> str:
-    """Store ``df`` as a new version of the table at ``path``, not yet current.
-    Returns the version's id, which starts with ``label``."""
-    version = label + new_version_id()
+def write_table(df: DataFrame, path: str, run: str, sort_by: Iterable[str] = ()) -> DataFrame:
+    """Store ``df`` as run ``run`` of the table at ``path`` and return it as stored."""
     keys = list(sort_by)
     out = df.sortWithinPartitions(*keys) if keys else df
-    out.write.parquet(f"{path}/version={version}")
-    return version
+    out.write.parquet(f"{path}/run={run}")
+    return read_table(df.sparkSession, path, run)
 
 
-def publish(spark: SparkSession, root: str, versions: dict[str, list[str]]) -> None:
-    """Make the given versions of each named table below ``root`` its current
-    content, all tables at once."""
-    append_row(spark, f"{root}/_published", (versions, dt.datetime.now(dt.timezone.utc)), PUBLISHED)
-
-
-def publish_table(df: DataFrame, path: str, sort_by: Iterable[str] = ()) -> str:
-    """Store ``df`` as a new version of the table at ``path`` and make it
-    current. Returns the folder of the new version."""
-    root, table = path.rsplit("/", 1)
-    version = write_version(df, path, sort_by)
-    publish(df.sparkSession, root, {table: [version]})
-    return f"{path}/version={version}"
-
-
-def current_versions(spark: SparkSession, path: str) -> list[str]:
-    """Ids of the versions that make up the table at ``path`` as last published."""
-    root, table = path.rsplit("/", 1)
-    log = spark.read.schema(PUBLISHED).parquet(f"{root}/_published")
-    entry = log.select(F.col("versions")[table].alias("versions"), "published_at").where("versions IS NOT NULL")
-    row = entry.orderBy(F.desc("published_at"), F.desc("versions")).first()
-    if row is None:
-        raise LookupError(f"no published version of {path}")
-    return row["versions"]
-
-
-def read_versions(
-    spark: SparkSession, path: str, versions: Iterable[str], schema: StructType | None = None
-) -> DataFrame:
-    """The rows of the given versions of a table."""
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(*(f"{path}/version={v}" for v in versions))
+def newest_run(spark: SparkSession, path: str) -> str | None:
+    """The newest run of the table at ``path``, also if it stored no rows."""
+    try:
+        files = spark.read.parquet(path).inputFiles()
+    except AnalysisException:  # no run has written it
+        return None
+    return max(re.search(r"/run=([^/]+)/", f).group(1) for f in files)
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """The current content of a published table."""
-    return read_versions(spark, path, current_versions(spark, path), schema)
+def read_table(spark: SparkSession, path: str, run: str) -> DataFrame:
+    """What ``run`` stored in the table at ``path``."""
+    return spark.read.parquet(f"{path}/run={run}")
 
 
 def missing_symbols(listed: DataFrame, raw: DataFrame) -> DataFrame:
