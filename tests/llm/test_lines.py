@@ -1,6 +1,7 @@
 """Repeated lines against all lines compared with a plain edit distance."""
 
 import random
+import zlib
 
 from tickerlake.llm import lines
 from tickerlake.llm.lines import probes, segments, within_edits, without_repeated_lines
@@ -74,3 +75,24 @@ def test_equals_all_lines_compared(spark, monkeypatch):
     assert {r.doc_id: r.text for r in got} == expected
     assert sum(r.n_lines_removed for r in got) > 100
     assert without_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_rows_that_repeat_an_id_keep_their_own_lines(spark):
+    rows = [(1, "alpha\nbeta"), (1, "gamma\nalpha\ndelta"), (None, "one\ndelta"), (None, "two\none\ntwo"), (2, None), (2, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    seen, expected = set(), []
+    for doc_id, text in sorted(rows, key=lambda r: (r[0] is None, r[0] or 0, zlib.crc32((r[1] or "").encode()))):
+        kept = []
+        for line in (text or "").split("\n"):
+            if line not in seen or not line:
+                kept.append(line)
+            seen.add(line)
+        expected.append((doc_id, None if text is None else "\n".join(kept)))
+    found = without_repeated_lines(docs.repartition(3)).select("doc_id", "text").collect()
+    assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
+
+
+def test_very_many_repeated_lines(spark):
+    text = "\n".join(["the same"] * 60_000 + ["another"])
+    found = without_repeated_lines(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert (found.text, found.n_lines_removed) == ("the same\nanother", 59_999)

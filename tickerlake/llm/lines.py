@@ -11,14 +11,17 @@ distance decides. No pairs are passed on: a line only needs one earlier match.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tickerlake.llm.passages import LAST_ID, later_of_equals
 from tickerlake.llm.stored import stored
@@ -28,6 +31,9 @@ from tickerlake.operators.joins import broadcast_if_within
 SPACES = " \t\n\v\f\r"
 LINES_AT_ONCE = 100_000
 COMPARED_AT_ONCE = 2048
+# A line's place is its number, below a checksum of its text in the higher bits:
+# rows that repeat an id with another text keep their own lines.
+NUMBER_BITS = 31
 ROW = ["key", "line", "signs", "role", "doc", "place"]
 
 
@@ -104,7 +110,8 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, list[tupl
     lines: dict[str, list[tuple[int, int]]] = {}
     for batch in batches:
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            for place, line in enumerate((text.as_py() or "").split("\n")):
+            text = text.as_py() or ""
+            for place, line in enumerate(text.split("\n"), zlib.crc32(text.encode()) << NUMBER_BITS):
                 if line.strip(SPACES):
                     lines.setdefault(line, []).append((doc, place))
             if len(lines) >= LINES_AT_ONCE:
@@ -214,7 +221,7 @@ def _with_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for doc, text, asked in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
             lines = text.as_py().split("\n")
-            rows += [(a["key"], doc, a["place"], lines[a["place"]]) for a in asked.as_py()]
+            rows += [(a["key"], doc, a["place"], lines[a["place"] % (1 << NUMBER_BITS)]) for a in asked.as_py()]
         columns = zip(*rows) if rows else [[]] * 4
         kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string()]
         arrays = [pa.array(c, k) for c, k in zip(columns, kinds)]
@@ -245,9 +252,25 @@ def _later_matches(batches: Iterator[pa.RecordBatch], edits: int) -> Iterator[pa
         yield _batch(found, ["doc", "place", "line"])
 
 
+def _text_of(place: str) -> Column:
+    """The checksum of the text that a line's place belongs to."""
+    return F.shiftright(place, NUMBER_BITS).alias("checksum")
+
+
+@F.pandas_udf(StringType())
+def _without(texts: pd.Series, numbers: pd.Series) -> pd.Series:
+    """Each text without the lines of these numbers, where there are any."""
+    found = []
+    for text, own in zip(texts, numbers):
+        gone = set() if own is None else set(own)
+        found.append("\n".join([line for i, line in enumerate(text.split("\n")) if i not in gone]) if gone else None)
+    return pd.Series(found, dtype=object)
+
+
 def repeated_lines(docs: DataFrame, edits: int = 2, least: int = 20) -> DataFrame:
     """``doc`` and ``place`` of every line with an equal one, or one within
-    ``edits``, earlier: in a smaller ``doc``, or before in the same text.
+    ``edits``, earlier: in a smaller ``doc``, or before in the same text. A
+    place has the line's number in its lower ``NUMBER_BITS``.
     ``docs`` has ``doc`` and ``text``."""
     equal = (
         docs.mapInArrow(_places, "one long, two long, doc long, place long, run long")
@@ -261,12 +284,14 @@ def repeated_lines(docs: DataFrame, edits: int = 2, least: int = 20) -> DataFram
         .repartition("key")
         .sortWithinPartitions("key")
         .mapInArrow(lambda b: _in_company(b, edits), "key long, doc long, place long")
-        .groupBy("doc")
+        .groupBy("doc", _text_of("place"))
         .agg(F.collect_set(F.struct("key", "place")).alias("asked"))
     )
     company = stored(company, "lines")
     near = (
-        docs.join(broadcast_if_within(company), "doc")
+        docs.withColumn("checksum", F.crc32("text"))
+        .join(broadcast_if_within(company), ["doc", "checksum"])
+        .select("doc", "text", "asked")
         .mapInArrow(_with_lines, "key long, doc long, place long, line string")
         .repartition("key")
         .sortWithinPartitions("key", "doc", "place")
@@ -282,15 +307,19 @@ def without_repeated_lines(docs: DataFrame, edits: int = 2, least: int = 20) ->
     characters or more, has one within ``edits``: in a document with a smaller
     ``doc_id``, or before in the same one. Lines are judged on the texts as
     given. Lines without a word always stay. Null texts stay null; rows without
-    an id come last; an empty table gives an empty one.
+    an id come last. Rows that repeat an id come in a fixed order by their texts,
+    and those with the same text lose the same lines. An empty table gives an
+    empty one.
     """
     ids = F.coalesce(docs.doc_id.cast("long"), F.lit(LAST_ID))
     gone = repeated_lines(docs.select(ids.alias("doc"), "text"), edits, least)
-    gone = broadcast_if_within(stored(gone.groupBy("doc").agg(F.collect_set("place").alias("places")), "lines"))
+    number = F.col("place").bitwiseAND(F.lit((1 << NUMBER_BITS) - 1))
+    gone = gone.groupBy("doc", _text_of("place")).agg(F.collect_set(number).alias("numbers"))
+    gone = broadcast_if_within(stored(gone, "lines"))
 
-    lines = F.split(docs.text, "\n")
-    kept = F.filter(lines, lambda _, i: ~F.array_contains(gone.places, i.cast("long")))
-    text = F.when(gone.places.isNull(), docs.text).otherwise(F.array_join(kept, "\n"))
+    affected = F.when(gone.numbers.isNotNull(), docs.text)
+    text = F.when(gone.numbers.isNull(), docs.text).otherwise(_without(affected, gone.numbers))
     others = [text.alias(c) if c == "text" else docs[c] for c in docs.columns if c != "n_lines_removed"]
-    removed = F.coalesce(F.size(gone.places), F.lit(0)).alias("n_lines_removed")
-    return docs.join(gone, ids == gone.doc, "left").select(*others, removed)
+    removed = F.coalesce(F.size(gone.numbers), F.lit(0)).alias("n_lines_removed")
+    own = (ids == gone.doc) & (F.crc32(docs.text) == gone.checksum)
+    return docs.join(gone, own, "left").select(*others, removed)
