@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import mix_sources
 from tickerlake.llm import fertility
-from tickerlake.llm.mixing import keep_probabilities, mixed, rake
+from tickerlake.llm.mixing import keep_probabilities, mixed, rake, target_shares
 from tickerlake.llm.queries import mixed_sources
 from tickerlake.llm.tokens import tokenizer_path, word_tokenizer
 from tickerlake.llm.url_filter import judge_urls
@@ -115,3 +115,9 @@ def test_case_counts_in_paths_only(spark):
     urls = ["http://example.com/Promo/x", "http://EXAMPLE.com/Promo", "http://example.com/promo/x", "http://example.com/"]
     pages = spark.createDataFrame([(u, when) for u in urls], "url string, fetched_at timestamp")
     assert {r.url: r.blocked for r in judge_urls(pages, listed).collect()} == dict(zip(urls, [True, True, False, False]))
+
+
+def test_categories_without_a_target_keep_their_share():
+    tokens = np.array([60.0, 20.0, 20.0])
+    assert np.allclose(target_shares(["en", "de", "fr"], tokens, {"en": 1, "fr": 1}, 0.5), [0.4, 0.2, 0.4])
+    assert np.allclose(target_shares(["en", "de", "fr"], tokens, {"en": 1, "fr": 0}, 0.5), [0.8, 0.2, 0.0])

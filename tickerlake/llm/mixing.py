@@ -69,6 +69,17 @@ def smoothed(tokens: np.ndarray, temperature: float) -> np.ndarray:
     return shares / max(shares.sum(), 1e-300)
 
 
+def target_shares(names: list[str], tokens: np.ndarray, wanted: dict[str, float], temperature: float) -> np.ndarray:
+    """The share that each category should have. Those that ``wanted`` leaves
+    out keep their present share, and the others divide the rest as it says;
+    without any of them, the present shares are smoothed."""
+    asked = np.array([wanted.get(n, 0.0) for n in names])
+    if not asked.sum():
+        return smoothed(tokens, temperature)
+    present = np.where([n in wanted for n in names], 0.0, tokens / max(tokens.sum(), 1e-300))
+    return present + asked / asked.sum() * (1 - present.sum())
+
+
 def _with_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     """``docs``, ending with ``text``, with the number of its ``tokens`` and an
     end id in its place."""
@@ -94,7 +105,8 @@ def keep_probabilities(
     has the target shares of tokens, as the file ``tokenizer`` makes them.
 
     ``targets`` gives shares by category for "source", "lang" or "topic"; a
-    dimension without any gets its present shares, smoothed. Null is a category
+    dimension without any gets its present shares, smoothed, and a category that
+    is left out keeps its present share. Null is a category
     of its own. The sample has about a share ``keep`` of all tokens.
     """
     told = docs.withColumn("mix_topic", topic_of(F.coalesce("text", F.lit(""))))
@@ -109,9 +121,8 @@ def keep_probabilities(
         coded = cells[d].combine_chunks().dictionary_encode()
         categories.append(coded.indices.to_numpy())
         names = coded.dictionary.to_pylist()
-        wanted = np.array([(targets or {}).get(d, {}).get(n, 0.0) for n in names])
         now = np.bincount(categories[-1], tokens, len(names))
-        shares.append(wanted / wanted.sum() if wanted.sum() else smoothed(now, temperature))
+        shares.append(target_shares(names, now, (targets or {}).get(d, {}), temperature))
     chances = pa.array(rake(tokens, categories, shares, keep), pa.float64())
     weights = pa.table([*(cells[d] for d in DIMENSIONS), chances], ["mix_source", "mix_lang", "mix_cell_topic", "mix_probability"])
     weights = broadcast_if_within(docs.sparkSession.createDataFrame(weights))
