@@ -10,7 +10,7 @@ from tickerlake.llm.packing import best_fit_decreasing, cut, pack_documents
 from tickerlake.llm.tokens import WordTokenizer, tokenizer_path
 
 ODD_TEXTS = [  # made up for the test
-    "a  b\n\n\nc \n d\t\t", "  x", " ", "", "  a　 b\n \nc", "don't 'S 12 3, <|endoftext|>z", "a\x1cb \x1f c",
+    "a  b\n\n\nc \n d\t\t", "  x", " ", "", "  a　 b\n \nc", "don't 'S 12 3, <|endoftext|>z", "one <|EndOfText|> two <|endoftext|>\n<|startoftext|>", "a\x1cb \x1f c",
     "É́ x", "x\u0085y  z", "ΑΣ ΑΣ. İx x.\nY z\n", "it's.\nA", "a.\n", "\n", ".\n.", "x!\n!y", "naïve, 漢字 🙂! Wörd.",
 ]
 
@@ -19,9 +19,9 @@ def test_cached_words_give_the_tokenizers_ids():
     rng = random.Random(1)
     mixed = ["".join(rng.choices("ab Cé.\n'1!  \t", k=40)) for _ in range(500)]
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
-        own = WordTokenizer(tokenizer_path(name))
+        own, plain = WordTokenizer(tokenizer_path(name)), Tokenizer.from_file(tokenizer_path(name))
         for text, ids in zip(ODD_TEXTS + mixed, own.encode(ODD_TEXTS + mixed)):
-            assert np.frombuffer(ids, "<u4").tolist() == own.tokenizer.encode(text, add_special_tokens=False).ids, text
+            assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text
 
 
 def test_best_fit_equals_a_plain_search():
@@ -48,7 +48,6 @@ def test_pieces_cover_documents_and_sequences(spark):
     path, capacity = tokenizer_path("byte_bpe_50k.json"), 64
     rows = sorted(pack_documents(docs, path, capacity).collect(), key=lambda r: (r.doc_id, r.piece))
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     for doc_id, text in enumerate(texts):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], dtype="<u4")
         own = [r for r in rows if r.doc_id == doc_id]

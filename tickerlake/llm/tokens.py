@@ -56,7 +56,9 @@ class WordTokenizer:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # Nothing matches where a vocabulary has no such tokens.
+        self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)", re.IGNORECASE)
         self.letters = byte_letters()
         # A vocabulary with word ends drops white space; others encode it.
         self.drops_space = not self._whole(" ")
@@ -106,11 +108,12 @@ class WordTokenizer:
         while some := list(islice(texts, TEXTS_AT_ONCE)):
             if len(self.known) > CACHED_WORDS:
                 self.known.clear()
-            parts = [self._parts(t) for t in some]
-            for new in set(chain.from_iterable(parts)).difference(self.known):
+            # A special token's string in a text becomes that token, across words.
+            parts = [None if self.special.search(t) else self._parts(t) for t in some]
+            for new in set(chain.from_iterable(filter(None, parts))).difference(self.known):
                 self._word(new)
-            for words in parts:
-                yield b"".join(map(self.known.__getitem__, words))
+            for text, words in zip(some, parts):
+                yield self._whole(text) if words is None else b"".join(map(self.known.__getitem__, words))
 
 
 @lru_cache(maxsize=2)
