@@ -2,9 +2,12 @@
 
 import random
 import zlib
+from itertools import combinations
+
+import numpy as np
 
 from tickerlake.llm import lines
-from tickerlake.llm.lines import probes, segments, within_edits, without_repeated_lines
+from tickerlake.llm.lines import keys_by_runs, letter_signs, pair_signs, probes, rarest, segments, within_edits, without_repeated_lines
 
 
 def edit_distance(a, b):
@@ -48,6 +51,41 @@ def test_lines_within_reach_share_a_segment():
             assert indexed & {(length, i, b[at : at + n]) for length, i, at, n in probes(len(b), edits)}, (a, b)
 
 
+def test_lines_within_reach_share_a_rare_run():
+    rng = random.Random(8)
+    counts = np.array(rng.choices(range(50), k=lines.COUNTERS))
+    for _ in range(4000):
+        edits = rng.choice([1, 2, 3])
+        a = "".join(rng.choices("abcdé", k=rng.randrange(1, 40)))
+        b = edited(rng, a, edits, "abcdé")
+        own, other = (set(rarest(keys_by_runs(5, x), counts, edits).tolist()) for x in (a, b))
+        assert own & other, (a, b, edits)
+        if len(a) > 1 and len(b) > 1:
+            for signs, most in ((letter_signs, 2), (pair_signs, 4)):
+                assert ((signs(a) ^ signs(b)) % 2**64).bit_count() <= most * edits, (a, b, edits)
+
+
+def test_many_lines_of_one_template(spark):
+    rng = random.Random(4)
+    numbers = [f"{rng.randrange(10**12):012}" for _ in range(19_000)]
+    numbers += [edited(rng, rng.choice(numbers), 2, "0123456789") for _ in range(1000)]
+    rng.shuffle(numbers)
+    rows = [(i, f"The parcel with number {n} has left our house.") for i, n in enumerate(numbers)]
+    # Numbers within two edits are equal after at most two of each one's digits are left out.
+    without: dict[str, list[int]] = {}
+    expected = set()
+    for i, n in enumerate(numbers):
+        left = {"".join(n[x:y] for x, y in zip((0, *(c + 1 for c in cut)), (*cut, len(n)))) for k in range(3) for cut in combinations(range(len(n)), k)}
+        near = {j for part in left for j in without.get(part, ())}
+        if any(edit_distance(numbers[j], n) <= 2 for j in near):
+            expected.add(i)
+        for part in left:
+            without.setdefault(part, []).append(i)
+    found = without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").repartition(8))
+    assert {r.doc_id for r in found.where("n_lines_removed > 0").collect()} == expected
+    assert len(expected) > 900
+
+
 def test_equals_all_lines_compared(spark, monkeypatch):
     monkeypatch.setattr(lines, "LINES_AT_ONCE", 40)
     rng = random.Random(9)
@@ -74,6 +112,8 @@ def test_equals_all_lines_compared(spark, monkeypatch):
     got = without_repeated_lines(docs.repartition(4)).collect()
     assert {r.doc_id: r.text for r in got} == expected
     assert sum(r.n_lines_removed for r in got) > 100
+    dealt = without_repeated_lines(docs.repartition(4), crowd=3).collect()
+    assert {r.doc_id: r.text for r in dealt} == expected
     assert without_repeated_lines(docs.limit(0)).count() == 0
 
 

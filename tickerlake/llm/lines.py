@@ -7,13 +7,18 @@ indexed by their segments, and each line looks up those of its substrings that
 can be such a segment in a line of its own length or slightly less. Lines that
 find company are fetched with their text, and a banded bit-parallel edit
 distance decides. No pairs are passed on: a line only needs one earlier match.
+
+Lines from one template, which differ in a number only, share a segment by the
+thousand. Such a crowd is dealt out anew by its lines' rarest runs of three
+characters, of which lines within reach share one.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -29,8 +34,19 @@ from tickerlake.llm.worker_memory import hold
 from tickerlake.operators.joins import broadcast_if_within
 
 SPACES = " \t\n\v\f\r"
-LINES_AT_ONCE = 100_000
+LINES_AT_ONCE = 50_000
+SEGMENTED_AT_ONCE = 5_000
 COMPARED_AT_ONCE = 2048
+# Lines with one key that are compared as they are; more are dealt out anew, a
+# few times at most. Lines that stay together even then have much in common, and
+# are compared all the same.
+CROWD = 10_000
+TIMES_DEALT = 3
+# Fewer candidates than this are compared without looking at their pairs of characters.
+FEW = 8
+# Counters of runs of characters. Any order of the runs gives right results, so
+# those that share a counter cost time at most.
+COUNTERS = 1 << 20
 # A line's place is its number, below a checksum of its text in the higher bits:
 # rows that repeat an id with another text keep their own lines.
 NUMBER_BITS = 31
@@ -104,6 +120,34 @@ def letter_signs(line: str) -> int:
     return int(np.packbits(np.bincount(letters, minlength=64) & 1, bitorder="little").view("<i8")[0])
 
 
+def pair_signs(line: str) -> int:
+    """The same of neighbouring characters. An edit changes four bits at most."""
+    letters = np.frombuffer(line.encode("utf-32-le"), dtype="<u4").astype(np.uint64)
+    pairs = (letters[:-1] * np.uint64(0x9E3779B97F4A7C15) + letters[1:]) * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(58)
+    return int(np.packbits(np.bincount(pairs.astype(np.int64), minlength=64) & 1, bitorder="little").view("<i8")[0])
+
+
+def keys_by_runs(key: int, line: str) -> np.ndarray:
+    """A key for each distinct run of three characters, ends included."""
+    letters = np.frombuffer(f"\0\0{line}\0\0".encode("utf-32-le"), dtype="<u4").astype(np.uint64)
+    mixed = np.full(len(letters) - 2, key % 2**64, np.uint64)
+    for i in range(3):
+        mixed = (mixed ^ letters[i : len(letters) - 2 + i]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(29)
+    return np.unique(mixed.view(np.int64))
+
+
+def rarest(keys: np.ndarray, counts: np.ndarray, edits: int) -> np.ndarray:
+    """Those of a line's ``keys`` that it is found by: of two lines within
+    reach, each lacks at most ``3 * edits`` of the other's, so the first that
+    they share, in an order by their counts, is among this many. Lines with so
+    few that they need not share any also have key 0 in common."""
+    few = 3 * edits + 1
+    if len(keys) < few:
+        return np.r_[keys, 0]
+    return keys[np.lexsort([keys, counts[keys % COUNTERS]])[:few]]
+
+
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, list[tuple[int, int]]]]:
     """The places (document, line number) of each distinct line with a word."""
     hold("lines")
@@ -155,48 +199,55 @@ def _cuts(length: int, edits: int) -> tuple[list[tuple[int, int, int]], list[int
 
 def _segment_rows(batches: Iterator[pa.RecordBatch], edits: int, least: int) -> Iterator[pa.RecordBatch]:
     """Index rows (role 0) and look-ups (role 1) of each distinct line."""
-    for lines in _gathered(batches):
-        keys, roles, own = [], [], []
-        for line, places in lines.items():
-            if len(line) >= least:
-                cuts, role = _cuts(len(line), edits)
-                keys += [xxhash.xxh64_intdigest(line[a:b], seed) for a, b, seed in cuts]
-                roles += role
-                whole = _signed(xxhash.xxh64_intdigest(line))
-                own.append((len(cuts), whole, letter_signs(line), *min(places)))
-        times, whole, signs, doc, place = np.array(own, dtype=np.int64).reshape(-1, 5).T
-        columns = [np.array(keys, dtype=np.uint64).view(np.int64), *(np.repeat(c, times) for c in (whole, signs))]
-        columns += [np.array(roles, dtype=np.int64), *(np.repeat(c, times) for c in (doc, place))]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ROW)
-
-
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """Rows with equal first columns, from batches sorted by it."""
-    rest = None
+    for lines in map(dict.items, _gathered(batches)):
+        lines = iter(lines)
+        while some := list(islice(lines, SEGMENTED_AT_ONCE)):
+            keys, roles, own = [], [], []
+            for line, places in some:
+                if len(line) >= least:
+                    cuts, role = _cuts(len(line), edits)
+                    keys += [xxhash.xxh64_intdigest(line[a:b], seed) for a, b, seed in cuts]
+                    roles += role
+                    whole = _signed(xxhash.xxh64_intdigest(line))
+                    own.append((len(cuts), whole, letter_signs(line), *min(places)))
+            times, whole, signs, doc, place = np.array(own, dtype=np.int64).reshape(-1, 5).T
+            columns = [np.array(keys, dtype=np.uint64).view(np.int64), *(np.repeat(c, times) for c in (whole, signs))]
+            columns += [np.array(roles, dtype=np.int64), *(np.repeat(c, times) for c in (doc, place))]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ROW)
+
+
+def _runs(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[np.ndarray, bool]]:
+    """Rows with equal first columns, from batches sorted by it, and whether
+    there are more than ``most`` of them; those come in parts."""
+    rest, crowd = np.empty((0, len(ROW)), np.int64), None
     for batch in batches:
         if not batch.num_rows:
             continue
-        rows = np.column_stack([c.to_numpy() for c in batch.columns])
-        rows = rows if rest is None else np.concatenate([rest, rows])
+        rows = np.concatenate([rest, np.column_stack([c.to_numpy() for c in batch.columns])])
         last = np.searchsorted(rows[:, 0], rows[-1, 0])
         done, rest = rows[:last], rows[last:]
-        ends = np.flatnonzero(np.diff(done[:, 0])) + 1
-        starts = np.r_[0, ends]
+        starts = np.r_[0, np.flatnonzero(np.diff(done[:, 0])) + 1]
         for start, size in zip(starts, np.diff(np.r_[starts, len(done)])):
-            if size > 1:
-                yield done[start : start + size]
-    if rest is not None and len(rest) > 1:
-        yield rest
-
-
-def _in_company(batches: Iterator[pa.RecordBatch], edits: int) -> Iterator[pa.RecordBatch]:
-    """Lines that meet another line whose letters allow for a match."""
+            if size and (size > 1 or done[start, 0] == crowd):
+                yield done[start : start + size], size > most or done[start, 0] == crowd
+        if len(rest) > most:
+            crowd = rest[0, 0]
+            yield rest, True
+            rest = rest[:0]
+    if len(rest):
+        yield rest, len(rest) > most or rest[0, 0] == crowd
+
+
+def _in_company(batches: Iterator[pa.RecordBatch], edits: int, most: int) -> Iterator[pa.RecordBatch]:
+    """Lines that meet another line whose letters allow for a match. Where more
+    than ``most`` rows meet, all count, and the comparison is left for later."""
     found: list[np.ndarray] = []
-    for rows in _runs(batches):
-        if (rows[:, 1] == rows[0, 1]).all():
+    waiting = 0
+    for rows, crowd in _runs(batches, most):
+        near = np.full(len(rows), crowd)
+        if not crowd and (rows[:, 1] == rows[0, 1]).all():
             continue
-        indexed, asking = np.flatnonzero(rows[:, 3] == 0), np.flatnonzero(rows[:, 3] == 1)
-        near = np.zeros(len(rows), dtype=bool)
+        indexed, asking = (np.flatnonzero(rows[:, 3] == role) if not crowd else [] for role in (0, 1))
         signs = rows[:, 2].astype(np.uint64)
         for i in range(0, len(indexed), COMPARED_AT_ONCE):
             a = indexed[i : i + COMPARED_AT_ONCE]
@@ -208,9 +259,10 @@ def _in_company(batches: Iterator[pa.RecordBatch], edits: int) -> Iterator[pa.Re
                 near[b] |= fit.any(axis=0)
         if near.any():
             found.append(rows[near][:, [0, 4, 5]])
-        if len(found) > 10_000:
+            waiting += len(found[-1])
+        if waiting > 10_000:
             yield _batch(np.concatenate(found), ["key", "doc", "place"])
-            found = []
+            found, waiting = [], 0
     if found:
         yield _batch(np.concatenate(found), ["key", "doc", "place"])
 
@@ -228,27 +280,79 @@ def _with_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(arrays, ["key", "doc", "place", "line"])
 
 
+def _crowded(keys: DataFrame, most: int) -> DataFrame:
+    """The keys that more than ``most`` rows have."""
+    return stored(keys.groupBy("key").count().where(F.col("count") > most).select("key"), "crowds")
+
+
+def _dealt_anew(rows: DataFrame, edits: int) -> DataFrame:
+    """``rows`` (``key``, ``doc``, ``place``, ``line``) with keys that fewer of
+    them share. Lines within reach that shared a key share a new one. The driver
+    gets ``COUNTERS`` counts at most."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for key, line in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                np.add.at(counts, keys_by_runs(key, line) % COUNTERS, 1)
+        own = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(counts[own])], ["counter", "times"])
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = zip(batch.column("key").to_pylist(), batch.column("line").to_pylist())
+            keys = [rarest(keys_by_runs(key, line), shared.value, edits) for key, line in lines]
+            own = batch.take(pa.array(np.repeat(np.arange(len(keys)), [len(k) for k in keys])))
+            yield own.set_column(0, "key", pa.array(np.concatenate([np.empty(0, np.int64), *keys])))
+
+    found = rows.select("key", "line").mapInArrow(counted, "counter long, times long")
+    found = found.groupBy("counter").agg(F.sum("times").alias("times")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[found["counter"].to_numpy()] = found["times"].to_numpy()
+    shared = rows.sparkSession.sparkContext.broadcast(counts)
+    return rows.mapInArrow(dealt, rows.schema)
+
+
+def _without_crowds(rows: DataFrame, crowds: DataFrame, edits: int, most: int) -> DataFrame:
+    """``rows`` with those that share one of the keys ``crowds`` dealt out anew."""
+    parts = []
+    for _ in range(TIMES_DEALT):
+        if crowds.isEmpty():
+            break
+        keys = broadcast_if_within(crowds)
+        parts.append(rows.join(keys, "key", "left_anti"))
+        crowd = stored(rows.join(keys, "key", "left_semi"), "lines")
+        rows = stored(_dealt_anew(crowd, edits), "lines")
+        crowds = _crowded(rows, most)
+    return reduce(DataFrame.unionByName, parts, rows)
+
+
 def _later_matches(batches: Iterator[pa.RecordBatch], edits: int) -> Iterator[pa.RecordBatch]:
     """Lines with an earlier one within reach; rows sorted by key and place."""
-    now, earlier, signs = None, {}, np.empty(0, np.uint64)
+    now, earlier, texts = None, set(), []
+    letters = pairs = np.empty(0, np.uint64)
     for batch in batches:
         found = []
         for key, doc, place, line in zip(*(c.to_pylist() for c in batch.columns)):
             if key != now:
-                now, earlier, signs, used = key, {}, np.empty(16, np.uint64), 0
+                now, earlier, texts, paired = key, set(), [], 0
             if line in earlier:
                 continue
-            own = np.uint64(letter_signs(line) % 2**64)
-            texts = list(earlier) if used else []
-            for i in np.flatnonzero(np.bitwise_count(signs[:used] ^ own) <= 2 * edits):
+            own, used = np.uint64(letter_signs(line) % 2**64), len(texts)
+            fit = np.flatnonzero(np.bitwise_count(letters[:used] ^ own) <= 2 * edits)
+            if len(fit) >= FEW:
+                pairs[paired:used] = [pair_signs(t) % 2**64 for t in texts[paired:]]
+                paired = used
+                fit = fit[np.bitwise_count(pairs[fit] ^ np.uint64(pair_signs(line) % 2**64)) <= 4 * edits]
+            for i in fit:
                 if within_edits(texts[i], line, edits):
                     found.append((doc, place, xxhash.xxh64_intdigest(line.encode()) >> 1))
                     break
-            earlier[line] = None
-            if used == len(signs):
-                signs = np.concatenate([signs, np.empty_like(signs)])
-            signs[used] = own
-            used += 1
+            if used == len(letters):
+                letters, pairs = (np.concatenate([s, np.zeros(used + 16, np.uint64)]) for s in (letters, pairs))
+            letters[used] = own
+            earlier.add(line)
+            texts.append(line)
         yield _batch(found, ["doc", "place", "line"])
 
 
@@ -267,11 +371,11 @@ def _without(texts: pd.Series, numbers: pd.Series) -> pd.Series:
     return pd.Series(found, dtype=object)
 
 
-def repeated_lines(docs: DataFrame, edits: int = 2, least: int = 20) -> DataFrame:
+def repeated_lines(docs: DataFrame, edits: int = 2, least: int = 20, crowd: int = CROWD) -> DataFrame:
     """``doc`` and ``place`` of every line with an equal one, or one within
     ``edits``, earlier: in a smaller ``doc``, or before in the same text. A
-    place has the line's number in its lower ``NUMBER_BITS``.
-    ``docs`` has ``doc`` and ``text``."""
+    place has the line's number in its lower ``NUMBER_BITS``. More than ``crowd``
+    lines with one key are dealt out anew. ``docs`` has ``doc`` and ``text``."""
     equal = (
         docs.mapInArrow(_places, "one long, two long, doc long, place long, run long")
         .repartition("one")
@@ -283,16 +387,20 @@ def repeated_lines(docs: DataFrame, edits: int = 2, least: int = 20) -> DataFram
         docs.mapInArrow(lambda b: _segment_rows(b, edits, least), ", ".join(f"{c} long" for c in ROW))
         .repartition("key")
         .sortWithinPartitions("key")
-        .mapInArrow(lambda b: _in_company(b, edits), "key long, doc long, place long")
+        .mapInArrow(lambda b: _in_company(b, edits, 5 * crowd), "key long, doc long, place long")
         .groupBy("doc", _text_of("place"))
         .agg(F.collect_set(F.struct("key", "place")).alias("asked"))
     )
     company = stored(company, "lines")
-    near = (
+    rows = (
         docs.withColumn("checksum", F.crc32("text"))
         .join(broadcast_if_within(company), ["doc", "checksum"])
         .select("doc", "text", "asked")
         .mapInArrow(_with_lines, "key long, doc long, place long, line string")
+    )
+    crowds = _crowded(company.select(F.explode("asked.key").alias("key")), crowd)
+    near = (
+        _without_crowds(rows, crowds, edits, crowd)
         .repartition("key")
         .sortWithinPartitions("key", "doc", "place")
         .mapInArrow(lambda b: _later_matches(b, edits), "doc long, place long, line long")
@@ -300,7 +408,7 @@ def repeated_lines(docs: DataFrame, edits: int = 2, least: int = 20) -> DataFram
     return equal.unionByName(near.select("doc", "place"))
 
 
-def without_repeated_lines(docs: DataFrame, edits: int = 2, least: int = 20) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, edits: int = 2, least: int = 20, crowd: int = CROWD) -> DataFrame:
     """``docs`` with such lines taken out of ``text``, and ``n_lines_removed``.
 
     A line goes if the corpus has it earlier, or, where it has ``least``
@@ -312,7 +420,7 @@ def without_repeated_lines(docs: DataFrame, edits: int = 2, least: int = 20) ->
     empty one.
     """
     ids = F.coalesce(docs.doc_id.cast("long"), F.lit(LAST_ID))
-    gone = repeated_lines(docs.select(ids.alias("doc"), "text"), edits, least)
+    gone = repeated_lines(docs.select(ids.alias("doc"), "text"), edits, least, crowd)
     number = F.col("place").bitwiseAND(F.lit((1 << NUMBER_BITS) - 1))
     gone = gone.groupBy("doc", _text_of("place")).agg(F.collect_set(number).alias("numbers"))
     gone = broadcast_if_within(stored(gone, "lines"))
