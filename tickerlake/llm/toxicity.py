@@ -37,7 +37,7 @@ WORDS = re.compile(r"[^\W\d_]+")
 PREFIX_LETTERS = (4, 5)
 # Distinct words remembered by one worker; beyond this it starts anew.
 CACHED_WORDS = 300_000
-TERMS_AT_ONCE = 4_000_000
+TERMS_AT_ONCE = 1_000_000
 TEXTS_AT_ONCE = 64
 # Terms whose frequencies every worker holds, besides those of the examples.
 SENT_TERMS = 1_000_000
