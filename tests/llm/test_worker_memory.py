@@ -1,6 +1,6 @@
 """One operator's memory at a time."""
 
-from tickerlake.llm.worker_memory import hold
+from tickerlake.llm.worker_memory import hold, release
 
 
 def test_the_next_operator_releases_what_another_left():
@@ -12,3 +12,10 @@ def test_the_next_operator_releases_what_another_left():
     assert not words and terms
     hold("other")
     assert not terms
+
+
+def test_release_forgets_at_once():
+    words = {"a": 1}
+    hold("released words", words.clear)
+    release()
+    assert not words

@@ -187,7 +187,7 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _batch(rows, ["one", "two", "doc", "place", "run"])
 
 
-@lru_cache(maxsize=20_000)
+@lru_cache(maxsize=2_000)
 def _cuts(length: int, edits: int) -> tuple[list[tuple[int, int, int]], list[int]]:
     """(start, end, seed) of the substrings that a line of ``length`` is
     indexed by and looks up, and the role of each: 0 or 1."""

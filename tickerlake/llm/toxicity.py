@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.llm.stored import stored
-from tickerlake.llm.worker_memory import hold
+from tickerlake.llm.worker_memory import hold, release
 from tickerlake.operators.joins import broadcast_if_within
 from tickerlake.session import new_run_dir
 
@@ -114,7 +114,7 @@ class ExampleIndex:
         have[common] = 0
         self.starts = np.r_[0, np.cumsum(have)]
         order = np.flatnonzero(~dense)[np.argsort(at[~dense], kind="stable")]
-        self.places, self.weights = places[order], weights[order]
+        self.places, self.weights = places[order].astype(np.int32), weights[order].astype(np.float32)
 
     def vector(self, terms: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Places and weights of the known ``terms``, and which these are."""
@@ -240,6 +240,8 @@ def term_frequencies(docs: DataFrame) -> DataFrame:
                 own, size = [], 0
         if own:
             yield counts(own)
+        del own
+        release()
 
     def counts(own: list[np.ndarray]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(c) for c in np.unique(np.concatenate(own), return_counts=True)], names)
@@ -321,6 +323,7 @@ def with_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
             columns = zip(*shared.value.compare(batch.column(1).to_pylist()))
             arrays = [batch.column(0), *(pa.array(c, k) for c, k in zip(columns, kinds))]
             yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "toxic", "near", "squares", "evidence", "rest"])
+        release()
 
     def in_pieces(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
         return [batch.slice(i, TEXTS_AT_ONCE) for i in range(0, batch.num_rows, TEXTS_AT_ONCE)]

@@ -2,13 +2,17 @@
 
 Words and their hashes are remembered across tasks, since the next task of the
 same step needs them again. A later step doesn't, so whatever uses the memory
-next releases what another operator left.
+next releases what another operator left. Where a step without Python follows,
+the memory goes at the end of each task: an idle worker can't release any.
 """
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable
 
+import pyarrow as pa
+
 _held: list[tuple[str, Callable[[], None]]] = []
 
 
@@ -19,3 +23,14 @@ def hold(owner: str, release: Callable[[], None] = lambda: None) -> None:
     for _, forget in _held:
         forget()
     _held[:] = [(owner, release)]
+
+
+def release() -> None:
+    """Forget everything, and return freed memory to the system, which the
+    allocators of Arrow and of the C library would keep."""
+    for _, forget in _held:
+        forget()
+    _held.clear()
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
