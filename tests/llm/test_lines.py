@@ -5,6 +5,7 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 
 from tickerlake.llm import lines
 from tickerlake.llm.lines import keys_by_runs, letter_signs, pair_signs, probes, rarest, segments, within_edits, without_repeated_lines
@@ -65,6 +66,22 @@ def test_lines_within_reach_share_a_rare_run():
                 assert ((signs(a) ^ signs(b)) % 2**64).bit_count() <= most * edits, (a, b, edits)
 
 
+def test_rows_of_a_key_stay_together_and_crowds_come_in_parts():
+    rng = random.Random(1)
+    for _ in range(500):
+        keys = sorted(rng.choices(range(6), k=rng.randrange(1, 40)))
+        rows = np.zeros((len(keys), len(lines.ROW)), np.int64)
+        rows[:, 0], rows[:, 1] = keys, range(len(keys))
+        cuts = sorted({0, len(keys), *rng.choices(range(len(keys) + 1), k=4)})
+        batches = [pa.RecordBatch.from_arrays([pa.array(c) for c in rows[a:b].T], lines.ROW) for a, b in zip(cuts, cuts[1:])]
+        found, crowds = {}, set()
+        for part, crowd in lines._runs(iter(batches), 5):
+            found.setdefault(part[0, 0], []).extend(part[:, :2].tolist())
+            crowds |= {part[0, 0]} if crowd else set()
+        assert found == {k: [[k, i] for i, x in enumerate(keys) if x == k] for k in keys if keys.count(k) > 1}
+        assert crowds == {k for k in keys if keys.count(k) > 5}
+
+
 def test_many_lines_of_one_template(spark):
     rng = random.Random(4)
     numbers = [f"{rng.randrange(10**12):012}" for _ in range(19_000)]

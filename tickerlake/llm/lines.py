@@ -227,14 +227,17 @@ def _runs(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[np.nda
         last = np.searchsorted(rows[:, 0], rows[-1, 0])
         done, rest = rows[:last], rows[last:]
         starts = np.r_[0, np.flatnonzero(np.diff(done[:, 0])) + 1]
-        for start, size in zip(starts, np.diff(np.r_[starts, len(done)])):
-            if size and (size > 1 or done[start, 0] == crowd):
-                yield done[start : start + size], size > most or done[start, 0] == crowd
+        sizes = np.diff(np.r_[starts, len(done)])
+        if len(done) and done[0, 0] == crowd:
+            yield done[: sizes[0]], True
+            sizes[0] = 0
+        for start, size in zip(starts[sizes > 1], sizes[sizes > 1]):
+            yield done[start : start + size], size > most
         if len(rest) > most:
             crowd = rest[0, 0]
             yield rest, True
             rest = rest[:0]
-    if len(rest):
+    if len(rest) and (len(rest) > 1 or rest[0, 0] == crowd):
         yield rest, len(rest) > most or rest[0, 0] == crowd
 
 
@@ -244,9 +247,9 @@ def _in_company(batches: Iterator[pa.RecordBatch], edits: int, most: int) -> Ite
     found: list[np.ndarray] = []
     waiting = 0
     for rows, crowd in _runs(batches, most):
-        near = np.full(len(rows), crowd)
         if not crowd and (rows[:, 1] == rows[0, 1]).all():
             continue
+        near = np.full(len(rows), crowd)
         indexed, asking = (np.flatnonzero(rows[:, 3] == role) if not crowd else [] for role in (0, 1))
         signs = rows[:, 2].astype(np.uint64)
         for i in range(0, len(indexed), COMPARED_AT_ONCE):
