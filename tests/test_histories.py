@@ -3,12 +3,13 @@
 import datetime as dt
 import itertools
 import random
+import re
 
 import numpy as np
 import pytest
 
 from compare import duckdb_rows
-from tickerlake.operators import adjustment, alpha_reports, correlation, gaps, returns, similar_names
+from tickerlake.operators import adjustment, alpha_reports, correlation, gaps, joins, returns, similar_names
 from tickerlake.operators.dated_listings import with_listing_in_force
 from tickerlake.plans import history_sql, queries
 
@@ -19,6 +20,12 @@ def day(n):
     return MONDAY + dt.timedelta(days=n)
 
 
+def tasks_by_rows(df, capsys):
+    """The numbers of partitions that a query asks for itself."""
+    df.explain()
+    return [int(n) for n in re.findall(r", (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)]
+
+
 def test_listing_in_force_against_a_nested_loop(spark):
     rng = random.Random(1)
     edits = [("AAA1A", dt.datetime(2025, 6, 5, hour), f"Name {hour}") for hour in (3, 9, 6)]  # three on one day
@@ -64,6 +71,16 @@ def test_adjusted_closes_by_hand(spark):
     assert {d: r.differs for d, r in found.items()} == {day(0): True, day(1): True, day(3): True, day(4): False}
 
 
+def test_longer_feeds_are_rebuilt_in_more_tasks_not_larger_ones(spark, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "TASK_ROWS", 10)
+    feed = spark.range(95).selectExpr(
+        "id % 9 load_id", "'AAA1A' symbol", "date_add(DATE'2025-06-02', int(id)) date", "10D close", "10D adj_close", "0D dividends", "0D stock_splits"
+    )
+    rebuilt = adjustment.rebuilt_adjusted_prices(feed)
+    assert tasks_by_rows(rebuilt, capsys) == [10]
+    assert rebuilt.where("adjusted_close = 10 AND NOT differs").count() == 95
+
+
 def test_gaps_at_the_start_the_end_and_over_a_weekend(spark):
     present = {
         "ALL1A": range(5),  # Monday to Friday, then

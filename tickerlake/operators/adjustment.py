@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.expressions import nan_to_null
+from tickerlake.operators.joins import dealt_by
 
 # A larger relative distance between the two adjusted closes is a difference.
 TOLERANCE = 1e-6
@@ -29,12 +30,13 @@ def rebuilt_adjusted_prices(feed: DataFrame) -> DataFrame:
     on theirs.
 
     A series is one fetch's history, so its window is bounded however often a
-    symbol is fetched, and all steps share one shuffle.
+    symbol is fetched, and all steps share one shuffle. Its partitions grow in
+    number with the feed, not in size.
     """
     series = ["load_id", "symbol"]
     values = {c: nan_to_null(c) for c in ("close", "adj_close", "dividends", "stock_splits")}
     rows = feed.select(*series, F.col("date").cast("date").alias("date"), *(v.alias(c) for c, v in values.items()))
-    days = rows.repartition(*series).groupBy(*series, "date").agg(
+    days = dealt_by(rows, feed.count(), *series).groupBy(*series, "date").agg(
         F.min(F.when(F.col("close") > 0, F.col("close"))).alias("close"),
         F.max("dividends").alias("dividend"),
         F.max("stock_splits").alias("split"),

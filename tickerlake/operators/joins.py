@@ -9,6 +9,8 @@ to the planner (sort-merge join, with adaptive skew-join splitting).
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from tickerlake.session import shared_work_dir
 # Rows of a small relation (a dimension, a per-symbol control table) that may
 # be broadcast: a few tens of megabytes at most for the narrow rows used here.
 BROADCAST_MAX_ROWS = 500_000
+# Rows of one task that groups or sorts them: some hundreds of megabytes.
+TASK_ROWS = 500_000
 
 
 def within_rows(df: DataFrame, max_rows: int | None = None) -> bool:
@@ -50,3 +54,9 @@ def materialize_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     shared_work_dir(df.sparkSession)
     stored = df.checkpoint(eager=True)
     return broadcast_if_within(stored, max_rows)
+
+
+def dealt_by(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """``df`` partitioned by ``keys``, into more partitions the more ``rows``
+    it has at most, so that the memory of a task doesn't grow with the input."""
+    return df.repartition(max(1, math.ceil(rows / TASK_ROWS)), *keys)
