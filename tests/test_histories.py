@@ -141,6 +141,20 @@ def test_averages_follow_the_recurrence(spark):
             assert min(own) <= r.slow <= max(own)
 
 
+def test_more_closes_are_averaged_in_more_tasks_each_row_at_the_same_cost(spark, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "TASK_ROWS", 1000)
+    raw = spark.range(3500).selectExpr("'AAA1A' symbol", "date_add(DATE'2010-01-01', int(id)) date", "1D + id % 7 close")
+    found = returns.exponential_averages(returns.daily_closes(raw), {"fast": 5, "slow": 50})
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "REPARTITION_BY_NUM" in plan and "collect_list" not in plan
+    fast = slow = None
+    for row in sorted(found.collect(), key=lambda r: r.trading_date):
+        fast = row.close_price if fast is None else row.close_price / 3 + fast * 2 / 3
+        slow = row.close_price if slow is None else row.close_price * 2 / 51 + slow * 49 / 51
+        assert (row.fast, row.slow) == pytest.approx((fast, slow), rel=1e-12)
+
+
 def test_beta_of_a_known_line(spark):
     market = [0.01 * (d % 7 - 3) for d in range(40)]
     rows = [("IDX", day(d), m) for d, m in enumerate(market)]
