@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from compare import duckdb_rows
-from tickerlake.operators import adjustment, alpha_reports, correlation, gaps, joins, returns, similar_names
+from tickerlake.operators import adjustment, alpha_reports, correlation, gaps, joins, loads, returns, similar_names
 from tickerlake.operators.dated_listings import with_listing_in_force
 from tickerlake.plans import history_sql, queries
 
@@ -102,6 +102,17 @@ def test_gaps_at_the_start_the_end_and_over_a_weekend(spark):
     assert gaps.missing_trading_days(spark.createDataFrame([], "symbol string, date date")).count() == 0
 
 
+def test_longer_feeds_are_compared_in_more_tasks_not_larger_ones(spark, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "TASK_ROWS", 10)
+    feed = spark.range(60).selectExpr(
+        "id % 3 load_id", "'AAA1A' symbol", "date_add(DATE'2025-06-02', int(id / 3)) date", "1D + id % 3 close", "double(NULL) adj_close",
+        "timestamp_seconds(id % 3) fetched_at",
+    )
+    found = loads.restated_history(feed)
+    assert sorted(tasks_by_rows(found, capsys)) == [6, 12]
+    assert sorted(tuple(r)[1:] for r in found.collect()) == [(1, 0, 0, 0, 20, 0), (2, 1, 0, 0, 20, 0)]
+
+
 def test_partners_equal_those_of_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(correlation, "BLOCK_SYMBOLS", 12)
     rng = np.random.default_rng(3)

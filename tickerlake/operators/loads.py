@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerlake.operators.joins import broadcast_if_bounded, broadcast_if_within, materialize_small
+from tickerlake.operators.joins import broadcast_if_bounded, broadcast_if_within, dealt_by, materialize_small
 
 DEFAULT_HISTORY_MONTHS = 60
 
@@ -278,8 +278,10 @@ def restated_history(feed: DataFrame) -> DataFrame:
 
     Every price is handed to its own load and to the next one, where the two
     meet by symbol, load and date, so a symbol with very many loads is spread
-    over tasks; only its list of loads is ordered in one.
+    over tasks; only its list of loads is ordered in one. More rows make more
+    tasks, not larger ones.
     """
+    rows = feed.count()
     feed = feed.where("symbol IS NOT NULL")
     fetched = Window.partitionBy("symbol").orderBy("fetched_at", "load_id")
     loads = feed.groupBy("symbol", "load_id").agg(F.max("fetched_at").alias("fetched_at")).select(
@@ -289,11 +291,11 @@ def restated_history(feed: DataFrame) -> DataFrame:
         F.lead("load_id").over(fetched).alias("next_load_id"),
     )
     loads = materialize_small(loads)
-    prices = (
-        feed.where("date IS NOT NULL")
-        .groupBy("symbol", "load_id", F.col("date").cast("date").alias("date"))
-        .agg(F.max(F.coalesce("adj_close", "close")).alias("price"))
+    priced = feed.where("date IS NOT NULL").select(
+        "symbol", "load_id", F.col("date").cast("date").alias("date"), F.coalesce("adj_close", "close").alias("price")
     )
+    day = ("symbol", "load_id", "date")
+    prices = dealt_by(priced, rows, *day).groupBy(*day).agg(F.max("price").alias("price"))
     own = F.struct(F.col("load_id").alias("load"), F.lit(True).alias("own"))
     following = F.struct(F.col("next_load_id").alias("load"), F.lit(False).alias("own"))
     handed = (
@@ -302,7 +304,7 @@ def restated_history(feed: DataFrame) -> DataFrame:
         .select("symbol", F.col("to.load").alias("load_id"), "date", "price", "to.own")
         .where("load_id IS NOT NULL")
     )
-    dates = handed.groupBy("symbol", "load_id", "date").agg(
+    dates = dealt_by(handed, 2 * rows, *day).groupBy(*day).agg(
         F.bool_or("own").alias("now"),
         F.bool_or(~F.col("own")).alias("before"),
         F.max(F.when(F.col("own"), F.col("price"))).alias("price"),
