@@ -249,3 +249,12 @@ def test_similar_names_equal_those_of_all_pairs(spark):
     found = similar_names.similar_names(spark.createDataFrame(rows * 2, "symbol string, company_name string")).collect()
     assert {(r.symbol_a, r.symbol_b): pytest.approx(r.similarity) for r in found} == expected
     assert len(found) == len(expected) > 20
+
+
+def test_a_part_of_many_names_is_dealt_out(spark, monkeypatch, capsys):
+    monkeypatch.setattr(similar_names, "CROWD", 2)
+    monkeypatch.setattr(similar_names, "TASK_NAMES", 2)
+    rows = [(f"S{i:02}", f"Holding {chr(97 + i)}") for i in range(26)]  # every two share 6 of 8 or more parts
+    found = similar_names.similar_names(spark.createDataFrame(rows, "symbol string, company_name string"))
+    assert 14 in tasks_by_rows(found, capsys)
+    assert {(r.symbol_a, r.symbol_b) for r in found.collect()} == set(itertools.combinations([s for s, _ in rows], 2))
