@@ -137,6 +137,21 @@ def test_partners_equal_those_of_all_pairs(spark, monkeypatch):
     assert all(by_pair.get((b, a), c) == c for (a, b), c in by_pair.items())
 
 
+def test_copies_of_a_symbol_grow_slower_than_the_symbols():
+    assert [correlation.block_count(n) for n in (0, 1, 2_000, 20_000)] == [1, 1, 2, 8]
+    assert correlation.block_count(126_000) == 31
+
+
+def test_partners_across_tiles_of_one_block(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    rows = [(f"S{i:02}", day(d), float(x)) for i, own in enumerate(rng.normal(size=(20, 40))) for d, x in enumerate(own)]
+    table = spark.createDataFrame(rows, "symbol string, date date, daily_return double")
+    whole = correlation.most_correlated(table, top=3).collect()
+    monkeypatch.setattr(correlation, "TILE_SYMBOLS", 7)
+    tiled = correlation.most_correlated(table, top=3).collect()
+    assert {r[:3]: pytest.approx(r.correlation) for r in whole} == {r[:3]: r.correlation for r in tiled}
+
+
 def test_averages_follow_the_recurrence(spark):
     rng = random.Random(4)
     closes = {"LONG1A": [10 * 1.01 ** rng.gauss(0, 30) for _ in range(2000)], "FLAT1A": [7.1] * 300, "ONE1A": [3.0]}
