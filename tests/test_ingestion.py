@@ -125,6 +125,20 @@ def test_raw_store_replaces_only_written_symbols(spark, scratch):
         store.read_raw_for_listing(listed, store.read_raw(spark, path))
 
 
+def test_replacing_histories_lists_the_store_once(spark, scratch, monkeypatch):
+    path, listed, all_runs = f"{scratch}/raw", [], store._all_runs
+    monkeypatch.setattr(store, "_all_runs", lambda *args: listed.append(args[1]) or all_runs(*args))
+    # Symbols and prices are made up for the test.
+    prices = spark.createDataFrame([("AAA", 1.0), ("AAA", 2.0), ("BBB", 3.0)], "symbol string, close double")
+    prices = prices.withColumn("date", F.lit(dt.date(2024, 1, 2)))
+    assert store.write_raw(prices, path) == 3
+    current, rows = store.replace_histories(prices.where("close = 1"), path)
+    assert rows == 1
+    assert sorted((r["symbol"], r["close"]) for r in current.collect()) == [("AAA", 1.0), ("BBB", 3.0)]
+    assert store.replace_histories(prices.where("close > 9"), path)[1] == 0
+    assert listed == [path] * 3
+
+
 def test_raw_store_merges_added_columns(spark, scratch):
     path = f"{scratch}/raw"
     base = "symbol string, date date, open double, high double, low double, close double, volume long"

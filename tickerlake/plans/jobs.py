@@ -76,23 +76,22 @@ def ingest(
     as_of: str | dt.date = DEFAULT_AS_OF,
     report_path: str | None = None,
     run: str | None = None,
-) -> tuple[DataFrame, int]:
+) -> tuple[DataFrame, DataFrame, int]:
     """Store each requested symbol's newest history in the raw store.
 
-    Returns the load report (one row per fetch request) and the number of
-    stored rows of the requested symbols. Symbols whose requests delivered
-    nothing keep their stored history; a run in which no symbol delivered
-    rows raises and changes nothing. With ``report_path`` the load report is
-    stored there too.
+    Returns the load report (one row per fetch request), the store's current
+    prices and the number of stored rows of the requested symbols. Symbols
+    whose requests delivered nothing keep their stored history; a run in which
+    no symbol delivered rows raises and changes nothing. With ``report_path``
+    the load report is stored there too.
     """
     report = loads.load_report(requests, feed)
-    raw = loads.raw_prices(feed, requests, as_of)
-    rows = store.write_raw(raw, raw_path, run)
+    current, rows = store.replace_histories(loads.raw_prices(feed, requests, as_of), raw_path, run)
     if not rows:
         raise NothingLoadedError("no requested symbol delivered any rows")
     if report_path:
         report.write.parquet(report_path)
-    return report, rows
+    return report, current, rows
 
 
 def current_marts(spark: SparkSession, out_dir: str) -> str | None:
@@ -128,9 +127,9 @@ def daily_refresh(
     """
     t = PriceTables(spark, tables_dir, table_names)
     run, raw_path = store.new_run_id(), f"{out_dir}/raw_prices"
-    _, raw_rows = ingest(spark, t.price_feed, t.fetch_requests, raw_path, as_of, f"{out_dir}/load_report/run={run}", run)
+    report_path = f"{out_dir}/load_report/run={run}"
+    _, raw, raw_rows = ingest(spark, t.price_feed, t.fetch_requests, raw_path, as_of, report_path, run)
 
-    raw = store.read_raw(spark, raw_path)
     staged = store.publish_view(staging.stage_prices(raw), "stg_stock_prices")
     dim = staging.stock_dimension(t.listings)
     if quarantine:
@@ -264,9 +263,10 @@ def ingest_run(spark: SparkSession, tables_dir: str, as_of: str | dt.date = DEFA
     load report beside it) and return the stored prices."""
     run = new_run_dir(spark, "ingest")
     t = PriceTables(spark, tables_dir)
-    raw_path = f"{run}/raw_prices"
-    ingest(spark, t.price_feed, t.fetch_requests, raw_path, as_of, report_path=f"{run}/load_report")
-    return store.read_raw(spark, raw_path).select(*loads.RAW_COLUMNS)
+    _, raw, _ = ingest(
+        spark, t.price_feed, t.fetch_requests, f"{run}/raw_prices", as_of, report_path=f"{run}/load_report"
+    )
+    return raw.select(*loads.RAW_COLUMNS)
 
 
 def _published(spark: SparkSession, df: DataFrame, table: str, sort_by: tuple[str, ...]) -> DataFrame:
@@ -347,9 +347,9 @@ def incremental_price_facts(spark: SparkSession, tables_dir: str, cutoff: str =
     return the appended days as stored."""
     run = new_run_dir(spark, "incremental_facts")
     t = PriceTables(spark, tables_dir)
-    raw_path, fact_path = f"{run}/raw_prices", f"{run}/fct_stock_prices"
-    ingest(spark, t.price_feed, t.fetch_requests, raw_path)
-    staged = staging.stage_prices(store.read_raw(spark, raw_path))
+    fact_path = f"{run}/fct_stock_prices"
+    _, raw, _ = ingest(spark, t.price_feed, t.fetch_requests, f"{run}/raw_prices")
+    staged = staging.stage_prices(raw)
     dim = staging.stock_dimension(t.listings)
     until = F.col("trading_date") <= F.lit(dt.date.fromisoformat(cutoff))
     metrics.price_facts(metrics.price_metrics(staged), dim).where(until).write.parquet(fact_path)

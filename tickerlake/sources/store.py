@@ -45,20 +45,58 @@ def new_run_id() -> str:
 
 def write_raw(df: DataFrame, path: str, run: str | None = None) -> int:
     """Store ``df`` in the raw store, making it the current history of every
-    symbol it contains. Returns the number of stored rows.
+    symbol it contains. Returns the number of stored rows."""
+    return replace_histories(df, path, run)[1]
+
+
+def replace_histories(df: DataFrame, path: str, run: str | None = None) -> tuple[DataFrame, int]:
+    """Like :func:`write_raw`, and also returns the current raw prices of the
+    whole store: its many folders are listed and counted once for both.
 
     Rows are clustered by symbol before the write, so each symbol's folder
     is written as one file by one task rather than one file per input
     partition.
     """
-    target = f"{path}/run={run or new_run_id()}"
+    run = run or new_run_id()
     (
         df.repartition("symbol")
         .sortWithinPartitions("symbol", "date")
         .write.partitionBy("symbol")
-        .parquet(target)
+        .parquet(f"{path}/run={run}")
     )
-    return df.sparkSession.read.schema(df.schema).parquet(target).count()
+    stored = _all_runs(df.sparkSession, path)
+    newest = _newest_runs(stored, run)
+    return _current_rows(stored, newest), newest.agg(F.sum("written")).first()[0] or 0
+
+
+def _all_runs(
+    spark: SparkSession, path: str, schema: StructType = schemas.RAW_PRICES, merge_schema: bool = False
+) -> DataFrame:
+    """What all runs stored, with ``run`` and, last, ``symbol``."""
+    reader = spark.read
+    if merge_schema:
+        schema = spark.read.option("mergeSchema", True).parquet(path).schema
+        reader = reader.option("mergeSchema", True)
+    fields = [f for f in schema.fields if f.name not in ("symbol", "run")]
+    partition_fields = [StructField("run", StringType()), schemas.RAW_PRICES["symbol"]]
+    return reader.schema(StructType([*fields, *partition_fields])).parquet(path)
+
+
+def _newest_runs(stored: DataFrame, run: str = "") -> DataFrame:
+    """Each symbol's newest run, and how many rows were ``written`` by ``run``."""
+    # Both are partition columns, so no price is read for this.
+    rows = F.count_if(F.col("run") == run)
+    return materialize_small(stored.groupBy("symbol").agg(F.max("run").alias("run"), rows.alias("written")))
+
+
+def _current_rows(stored: DataFrame, newest: DataFrame) -> DataFrame:
+    # Listing the current runs first lets partition filters skip the folders of
+    # superseded runs. If one run has all symbols, no row of it is outdated.
+    runs = sorted(r["run"] for r in newest.select("run").distinct().collect())
+    raw = stored.where(F.col("run").isin(runs) & F.col("symbol").isNotNull())
+    if len(runs) > 1:
+        raw = raw.join(broadcast_if_within(newest), ["symbol", "run"], "left_semi")
+    return raw.drop("run")
 
 
 def read_raw(
@@ -75,33 +113,15 @@ def read_raw(
     column added by a later load); the merged schema is read with the
     partition columns declared as strings.
     """
-    partition_fields = [StructField("run", StringType()), schemas.RAW_PRICES["symbol"]]
-    if merge_schema:
-        merged = spark.read.option("mergeSchema", True).parquet(path).schema
-        fields = [f for f in merged.fields if f.name not in ("symbol", "run")]
-        schema = StructType([*fields, *partition_fields])
-        reader = spark.read.option("mergeSchema", True).schema(schema)
-    else:
-        fields = [f for f in schema.fields if f.name not in ("symbol", "run")]
-        reader = spark.read.schema(StructType([*fields, *partition_fields]))
-    stored = reader.parquet(path)
-    # Both are partition columns, so no price is read to find the newest runs.
-    current = materialize_small(stored.groupBy("symbol").agg(F.max("run").alias("run")))
+    stored = _all_runs(spark, path, schema, merge_schema)
+    newest = _newest_runs(stored)
     if symbols is not None:
-        wanted = sorted(set(symbols))
-        current = current.where(F.col("symbol").isin(wanted))
-        absent = set(wanted) - {r["symbol"] for r in current.select("symbol").collect()}
+        wanted = F.col("symbol").isin(sorted(set(symbols)))
+        newest, stored = newest.where(wanted), stored.where(wanted)
+        absent = set(symbols) - {r["symbol"] for r in newest.select("symbol").collect()}
         if absent:
             raise MissingSymbolsError(absent)
-    # One run per ingest: listing the current runs first lets partition
-    # filters skip the folders of superseded runs.
-    runs = sorted(r["run"] for r in current.select("run").distinct().collect())
-    stored = stored.where(F.col("run").isin(runs))
-    if symbols is not None:
-        stored = stored.where(F.col("symbol").isin(wanted))
-    raw = stored.join(broadcast_if_within(current), ["symbol", "run"], "left_semi")
-    columns = [f.name for f in fields] + ["symbol"]
-    return raw.select(*columns)
+    return _current_rows(stored, newest)
 
 
 def write_table(df: DataFrame, path: str, run: str, sort_by: Iterable[str] = ()) -> DataFrame:
