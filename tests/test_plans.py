@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 import pytest
 
+from tickerlake import schemas
+from tickerlake.operators import quality
 from tickerlake.plans import queries
 
 
@@ -44,6 +47,16 @@ def test_metrics_use_one_shuffle_and_one_sort(spark, tables, capsys):
     assert len(re.findall(r"Sort \[symbol#\d+ ASC NULLS FIRST, trading_date", text)) == 1
 
 
+def test_quality_report_reads_prices_once(spark, scratch, capsys):
+    # Prices and names are made up for the test.
+    prices = spark.createDataFrame([("AAA", dt.date(2024, 1, 2), 1.0, 1, 1.0, 1.0, 1.0)], schemas.STAGED_PRICES)
+    prices.write.parquet(f"{scratch}/staged")
+    dim = spark.createDataFrame([("AAA", "Aster", "Tech", "Chips")], schemas.METADATA_CSV)
+    facts = prices.select("symbol", "trading_date")
+    text = plan_text(quality.quality_report(spark.read.parquet(f"{scratch}/staged"), dim, facts), capsys)
+    assert text.count("FileScan parquet") == 1
+
+
 def test_symbol_filter_reaches_every_scan(spark, tables, capsys):
     text = plan_text(queries.price_vs_averages(spark, tables), capsys, "formatted")
     scans = [b for b in scan_sections(text) if "price_feed.parquet" in b or "listings.parquet" in b]

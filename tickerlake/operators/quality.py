@@ -2,8 +2,8 @@
 
 Each check returns its violations as a DataFrame, and an empty result
 passes. ``quality_report`` computes all nine failure counts with one
-aggregate pass per relation (plus the key-repeat counts), so checking a
-relation costs one scan, not one per check.
+aggregate pass over the prices and one over the fact, so checking them costs
+one scan each, not one per check.
 """
 
 from __future__ import annotations
@@ -106,14 +106,23 @@ def _unpivot_counts(counts: DataFrame) -> DataFrame:
 
 def quality_report(staged: DataFrame, dim: DataFrame, facts: DataFrame) -> DataFrame:
     """One row per check: its failure count and whether it passed."""
-    stg = staged.agg(
-        F.count_if(F.col("symbol").isNull()).alias("stg_symbol_not_null"),
-        F.count_if(F.col("trading_date").isNull()).alias("stg_trading_date_not_null"),
-        F.count_if(F.col("close_price").isNull()).alias("stg_close_price_not_null"),
-        F.count_if(F.col("close_price") <= 0).alias("stg_close_price_positive"),
+    # Prices are counted by key first, so that one pass serves all their checks.
+    keys = staged.groupBy("symbol", "trading_date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("close_price").isNull()).alias("unpriced"),
+        F.count_if(F.col("close_price") <= 0).alias("nonpositive"),
     )
-    stg_keys = check_unique(staged, "symbol", "trading_date").agg(
-        F.count(F.lit(1)).alias("stg_symbol_date_unique")
+    no_symbol, no_date = F.col("symbol").isNull(), F.col("trading_date").isNull()
+
+    def total(rows: Column) -> Column:
+        return F.coalesce(F.sum(rows), F.lit(0))
+
+    stg = keys.agg(
+        total(F.when(no_symbol, F.col("rows"))).alias("stg_symbol_not_null"),
+        total(F.when(no_date, F.col("rows"))).alias("stg_trading_date_not_null"),
+        total(F.col("unpriced")).alias("stg_close_price_not_null"),
+        total(F.col("nonpositive")).alias("stg_close_price_positive"),
+        F.count_if((F.col("rows") > 1) & ~no_symbol & ~no_date).alias("stg_symbol_date_unique"),
     )
     dim_counts = dim.agg(F.count_if(F.col("symbol").isNull()).alias("dim_symbol_not_null"))
     dim_keys = check_unique(dim, "symbol").agg(F.count(F.lit(1)).alias("dim_symbol_unique"))
@@ -121,7 +130,7 @@ def quality_report(staged: DataFrame, dim: DataFrame, facts: DataFrame) -> DataF
         F.count_if(F.col("symbol").isNull()).alias("fct_symbol_not_null"),
         F.count_if(F.col("trading_date").isNull()).alias("fct_trading_date_not_null"),
     )
-    parts = [_unpivot_counts(df) for df in (stg, stg_keys, dim_counts, dim_keys, fct)]
+    parts = [_unpivot_counts(df) for df in (stg, dim_counts, dim_keys, fct)]
     report = reduce(DataFrame.unionByName, parts)
     return report.select(
         "check_name",
