@@ -179,6 +179,12 @@ def test_frame_boundaries(spark):
         assert approx(row["volatility_30_day"], vol)
 
 
+def test_averages_keep_all_digits_of_small_prices(spark):
+    closes = [("ONE", D(2020, 1, 1) + dt.timedelta(days=i), 3e-18) for i in range(250)]
+    last = metrics.price_metrics(staged_frame(spark, closes)).sort("trading_date", ascending=False).first()
+    assert (last["ma_50_day"], last["ma_200_day"]) == (3e-18, 3e-18)
+
+
 def test_dimension_keeps_every_row(spark):
     rows = LISTINGS + [LISTINGS[1], (None, "Nobody", None, None)]
     dim = staging.stock_dimension(dim_frame(spark, rows))

@@ -41,12 +41,18 @@ def tables(data_root):
 
 def test_metrics_use_one_shuffle_and_one_sort(spark, tables, capsys):
     text = plan_text(queries.price_metrics(spark, tables), capsys)
-    # The frame aggregates and the block lags share one exchange and one sort.
+    # The running sums and their lags share one exchange and one sort.
     assert len(re.findall(r"\bWindow \[", text)) == 2
     assert window_shuffles(text) == 1
     assert len(re.findall(r"Sort \[symbol#\d+ ASC NULLS FIRST, trading_date", text)) == 1
 
 
+def test_averages_aggregate_no_sliding_frame(spark, tables, capsys):
+    text = plan_text(queries.price_metrics(spark, tables), capsys)
+    # The 30 rows of the deviation; a lag's frame is a single row.
+    assert set(re.findall(r"RowFrame, (-\d+), currentrow", text)) == {"-29"}
+
+
 def test_quality_report_reads_prices_once(spark, scratch, capsys):
     # Prices and names are made up for the test.
     prices = spark.createDataFrame([("AAA", dt.date(2024, 1, 2), 1.0, 1, 1.0, 1.0, 1.0)], schemas.STAGED_PRICES)

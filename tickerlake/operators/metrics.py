@@ -13,14 +13,11 @@ fetched symbol is no larger here than any other.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.expressions import (
     is_above,
-    moving_average,
     movement_direction,
     previous_value,
     rolling_stddev,
@@ -30,10 +27,10 @@ from tickerlake.functions.expressions import (
 from tickerlake.operators.joins import broadcast_if_within
 
 
-# Closes are summed as exact decimals (18 fractional digits), so a frame's
-# sum is exact for cent prices and block sums add up to exactly the long
-# frame's sum; it is rounded to double once, before the division.
-EXACT_SUM = "decimal(38,18)"
+# Closes are summed as exact decimals (18 fractional digits) and a frame's sum
+# is rounded to double once, before the division. Running sums have one digit
+# less before the point, so that their difference keeps all digits behind it.
+EXACT, EXACT_SUM = "decimal(38,18)", "decimal(37,18)"
 
 
 def price_metrics(
@@ -48,48 +45,36 @@ def price_metrics(
     simple daily return of every staged row.
 
     A trailing frame is re-aggregated for every row, so its cost grows with
-    its width. When the long frame is a whole number of short frames, the
-    long average is assembled from the short frame's sum and count at the
-    current row and at lags of one, two, ... short frames: the blocks are
-    disjoint and together cover exactly the long frame, so only the short
-    frame is aggregated per row. The short average and the deviation are
-    direct frame aggregates.
+    its width. The averages therefore come from each symbol's running sum and
+    count, which are exact: a frame's sum is the running sum less the one
+    before the frame. The deviation is a direct frame aggregate.
     """
     w = price_window()
     short_name, long_name, vol_name = names
     order_cols = [c for c in staged.columns if c not in ("symbol", "trading_date", "close_price")]
-    short_frame = w.rowsBetween(-(short_rows - 1), Window.currentRow)
-    if long_rows % short_rows:
-        long_average = moving_average("close_price", w, long_rows)
-        blocks = None
-    else:
-        blocks = long_rows // short_rows
-        long_average = None
-    first = staged.select(
+    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = staged.select(
         "symbol",
         "trading_date",
         "close_price",
         *order_cols,
         previous_value("close_price", w).alias("previous_close"),
-        F.sum(F.col("close_price").cast(EXACT_SUM)).over(short_frame).alias("_short_sum"),
-        F.count("close_price").over(short_frame).alias("_short_count"),
+        F.coalesce(F.sum(F.col("close_price").cast(EXACT)).over(so_far), F.lit(0)).cast(EXACT_SUM).alias("_sum"),
+        F.count("close_price").over(so_far).alias("_count"),
         rolling_stddev("close_price", w, volatility_rows).alias(vol_name),
-        *([long_average.alias(long_name)] if long_average is not None else []),
     )
-    if blocks is not None:
-        zero = F.lit(0).cast(EXACT_SUM)
-        block_sums = [F.coalesce(F.lag("_short_sum", k * short_rows).over(w), zero) for k in range(1, blocks)]
-        block_counts = [F.coalesce(F.lag("_short_count", k * short_rows).over(w), F.lit(0)) for k in range(1, blocks)]
-        total = reduce(lambda a, b: a + b, block_sums, F.coalesce(F.col("_short_sum"), zero))
-        count = reduce(lambda a, b: a + b, block_counts, F.col("_short_count"))
-        first = first.withColumn(long_name, F.try_divide(total.cast("double"), count))
-    result = first.select(
+
+    def average(rows: int) -> Column:
+        total = F.col("_sum") - F.lag("_sum", rows, 0).over(w)
+        return F.try_divide(total.cast("double"), F.col("_count") - F.lag("_count", rows, 0).over(w))
+
+    result = running.select(
         "symbol",
         "trading_date",
         "close_price",
         "previous_close",
-        F.try_divide(F.col("_short_sum").cast("double"), F.col("_short_count")).alias(short_name),
-        long_name,
+        average(short_rows).alias(short_name),
+        average(long_rows).alias(long_name),
         vol_name,
         simple_return("close_price", "previous_close").alias("daily_return"),
     )
