@@ -4,12 +4,13 @@ from datetime import datetime
 
 import numpy as np
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from corpus_pipeline import mix_sources
 from tickerlake.llm import fertility
 from tickerlake.llm.mixing import keep_probabilities, mixed, rake, target_shares
 from tickerlake.llm.queries import mixed_sources
-from tickerlake.llm.tokens import tokenizer_path, word_tokenizer
+from tickerlake.llm.tokens import token_counter, tokenizer_path, word_tokenizer
 from tickerlake.llm.url_filter import judge_urls
 
 TOKENIZER = tokenizer_path("byte_bpe_50k.json")
@@ -60,6 +61,15 @@ def test_texts_without_spaces_count_by_their_tokens(spark):
     assert abs(chances["zh"] * sizes["zh"] / (chances["xx"] * sizes["xx"]) - 1) < 1e-4
 
 
+def test_counted_tokens_are_those_of_the_tokenizer():
+    # Made-up texts with runs of white space, numbers, marks and special tokens.
+    texts = ["", " ", "It's 12 345  o'clock\n\n now...", "天地 玄黄\u2003x\x1cy", "a<|endoftext|> b <|ENDOFTEXT|>", "É\u0301t\u00e9 " * 9 + "\t\n", "=" * 5000 + " " * 5000]
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        tokenizer = Tokenizer.from_file(tokenizer_path(name))
+        count = token_counter(tokenizer_path(name))
+        assert [count(t) for t in texts] == [len(tokenizer.encode(t, add_special_tokens=False).ids) for t in texts]
+
+
 def test_a_large_source_is_evened_out(spark, scratch):
     # One source with a third of all texts beside 19 equal ones.
     rows = [(i, "word " * 5, "en", "big" if i % 3 == 0 else f"s{i % 19}") for i in range(5700)]

@@ -21,14 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.llm.stored import stored
-from tickerlake.llm.tokens import byte_letters
+from tickerlake.llm.tokens import SPLIT, byte_ranks
 
 # No token of either kind runs on from a visible character into a space or a
 # line end, so the parts between such places can be aligned one by one.
 PARTS = re.compile(r"[ \n]\s*+(?:\S++(?:[^\S \n]\s*+)?+)*+")
 TEXTS_AT_ONCE = 256
-# How byte-level vocabularies split a text before they merge.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Distinct parts remembered by one worker, some 500 bytes each.
 CACHED_PARTS = 250_000
 # Links of the documents that share one table of distinct links.
@@ -69,9 +67,7 @@ class Aligner:
         from tiktoken import Encoding
         from tokenizers import Tokenizer
 
-        letters = {letter: byte for byte, letter in byte_letters().items()}
-        vocabulary = Tokenizer.from_file(tokenizer_a).get_vocab(with_added_tokens=False)
-        ranks = {bytes(map(letters.__getitem__, token)): i for token, i in vocabulary.items()}
+        ranks = byte_ranks(Tokenizer.from_file(tokenizer_a).get_vocab(with_added_tokens=False))
         self.a = Encoding(tokenizer_a, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.b = SentencePieceProcessor(model_file=tokenizer_b)
         self.a_bytes = {i: token for token, i in ranks.items()}

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.llm.tokens import word_tokenizer
+from tickerlake.llm.tokens import token_counter
 from tickerlake.operators.joins import broadcast_if_within
 
 DIMENSIONS = ("source", "lang", "topic")
@@ -85,9 +85,9 @@ def _with_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     end id in its place."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        count = token_counter(tokenizer)
         for batch in batches:
-            texts = (t.as_py() or "" for t in batch.column(len(names)))
-            tokens = [len(ids) // 4 + 1 for ids in word_tokenizer(tokenizer).encode(texts)]
+            tokens = [count(t.as_py() or "") + 1 for t in batch.column(len(names))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(tokens, pa.int64())], [*names, "tokens"])
 
     names = docs.columns[:-1]

@@ -8,9 +8,10 @@ looking a word up costs a fraction of encoding it.
 
 from __future__ import annotations
 
+import json
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain, islice
 
@@ -30,6 +31,9 @@ WHITE_RUN = re.compile(r"\s\s")
 SPACED_WORDS = re.compile(r"\s?\S+|\s+(?!\S)")
 # Python counts these as white space, the tokenizers do not.
 SEPARATORS = re.compile("[\x1c-\x1f]")
+# How byte-level vocabularies split a text before they merge.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -126,3 +130,35 @@ def word_tokenizer(path: str) -> WordTokenizer:
     found = _tokenizer(path)
     hold(f"words of {path}", found.known.clear)
     return found
+
+
+def byte_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
+    """The ids of a byte-level vocabulary by the bytes that they stand for."""
+    letters = {letter: byte for byte, letter in byte_letters().items()}
+    return {bytes(map(letters.__getitem__, token)): i for token, i in vocabulary.items()}
+
+
+@lru_cache(maxsize=1)
+def _byte_level(path: str):
+    """A fast encoding with a byte-level vocabulary; None for other kinds."""
+    from tiktoken import Encoding
+
+    with open(path, encoding="utf-8") as file:
+        found = json.load(file)
+    splits = found["pre_tokenizer"] or {}
+    if found["normalizer"] or {k: splits.get(k) for k in BYTE_LEVEL} != BYTE_LEVEL:
+        return None
+    special = {t["content"]: t["id"] for t in found["added_tokens"]}
+    ranks = byte_ranks({t: i for t, i in found["model"]["vocab"].items() if t not in special})
+    return Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+
+def token_counter(path: str) -> Callable[[str], int]:
+    """Counts the ids that ``WordTokenizer`` gives a text. With a byte-level
+    vocabulary, whole texts are encoded anew: that is faster than looking their
+    words up, and no words are remembered."""
+    if encoding := _byte_level(path):
+        hold("token counts")
+        return lambda text: len(encoding.encode(text, allowed_special="all"))
+    tokenizer = word_tokenizer(path)
+    return lambda text: len(next(tokenizer.encode([text]))) // 4
