@@ -35,6 +35,7 @@ from tickerlake.session import new_run_dir
 WORDS = re.compile(r"[^\W\d_]+")
 # Inflected and compounded forms share their beginning.
 PREFIX_LETTERS = (4, 5)
+PACKED = [struct.Struct(f"<{n}q").pack for n in range(len(PREFIX_LETTERS) + 2)]
 # Distinct words remembered by one worker; beyond this it starts anew.
 CACHED_WORDS = 300_000
 TERMS_AT_ONCE = 1_000_000
@@ -64,8 +65,8 @@ class TermHashes(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) > CACHED_WORDS:
             self.clear()
-        hashes = [xxhash.xxh64_intdigest(t) >> 1 for t in terms_of(word)]
-        found = self[word] = struct.pack(f"<{len(hashes)}q", *hashes)
+        terms = terms_of(word)
+        found = self[word] = PACKED[len(terms)](*[xxhash.xxh64_intdigest(t) >> 1 for t in terms])
         return found
 
 
@@ -336,7 +337,9 @@ def with_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
         found = stored(found.withColumn("row", F.monotonically_increasing_id()), "toxicity")
         counted = spark.read.schema("term long, documents long").parquet(index.frequencies)
         idf = F.log1p(F.lit(float(index.documents)) / F.coalesce("documents", F.lit(1)))
-        rest = found.select("row", F.explode("rest").alias("term", "square")).join(counted, "term", "left")
+        # Terms without a frequency are in one document, as most are; those aren't shuffled.
+        several = counted.where("documents > 1")
+        rest = found.select("row", F.explode("rest").alias("term", "square")).join(several, "term", "left")
         rest = rest.groupBy("row").agg(F.sum(F.col("square") * idf * idf).alias("others"))
         found = found.join(rest, "row", "left")
         squares = squares + F.coalesce("others", F.lit(0.0))
