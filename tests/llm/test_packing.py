@@ -4,8 +4,10 @@ import random
 import zlib
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
+from tickerlake.llm import tokens
 from tickerlake.llm.packing import best_fit_decreasing, cut, pack_documents
 from tickerlake.llm.tokens import WordTokenizer, tokenizer_path
 
@@ -24,6 +26,17 @@ def test_cached_words_give_the_tokenizers_ids():
             assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_few_remembered_words_give_the_tokenizers_ids(monkeypatch, name):
+    # Made-up words that end in signs, carry accents or hold a null character.
+    texts = ["Été!!! ÎLE%%% naïve.*** (x)... İZ ΣΑΣ. ﬁn&& a\0b \0 c", "don't. 'll!! 12,5$ e\u0301t\u0301. Ǆ ſ µ.", "x.\nÀ y\n", "", " ", "a "]
+    monkeypatch.setattr(tokens, "CACHED_WORDS", 5)
+    cached = WordTokenizer(tokenizer_path(name))
+    for text, ids in zip(texts, cached.encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == cached.tokenizer.encode(text, add_special_tokens=False).ids
+        assert len(cached.known) <= 5
+
+
 def test_best_fit_equals_a_plain_search():
     rng = random.Random(3)
     for capacity in (1, 7, 64, 100):

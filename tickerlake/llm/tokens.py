@@ -11,19 +11,19 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, islice
-
-import numpy as np
 
 from tickerlake.llm.worker_memory import hold
 
 # Distinct words remembered by one worker (about 200 bytes each); beyond this
 # the memory is emptied and filled again.
 CACHED_WORDS = 800_000
-TEXTS_AT_ONCE = 64
-MARKS = frozenset(".,;:!?")
+# Signs that often end a word; a run of them is split from the letters before it.
+MARKS = ".,;:!?#$%&*"
+# Letters below this are normalized one by one, whatever stands beside them.
+LATIN_END = "\u0250"
 
 WHITE_RUN = re.compile(r"\s\s")
 # A word takes the one white-space character before it; the rest of a longer
@@ -51,6 +51,20 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
+class KnownWords(dict):
+    """The ids of each word, computed once."""
+
+    def __init__(self, encode: Callable[[str], bytes]) -> None:
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        found = self.encode(word)
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        self[word] = found
+        return found
+
+
 class WordTokenizer:
     """Encodes texts as little-endian unsigned 32-bit ids, exactly as
     ``Tokenizer.encode(text, add_special_tokens=False)`` does."""
@@ -66,58 +80,56 @@ class WordTokenizer:
         self.letters = byte_letters()
         # A vocabulary with word ends drops white space; others encode it.
         self.drops_space = not self._whole(" ")
-        self.known: dict[str, bytes] = {}
+        if normalizer := self.tokenizer.normalizer:
+            latin = filter(str.isalpha, map(chr, range(ord(LATIN_END))))
+            self.latin = {ord(letter): normalizer.normalize_str(letter) for letter in latin}
+        self.known = KnownWords(self._word)
 
     def _whole(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, dtype="<u4").tobytes()
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _parts(self, text: str) -> list[str]:
         if SEPARATORS.search(text):
             return [text]
         if self.drops_space:
             return text.split()
-        if WHITE_RUN.search(text):
+        if "\0" in text or WHITE_RUN.search(text):
             return SPACED_WORDS.findall(text)
-        first, *rest = text.split(" ")
-        return [first, *map(" ".__add__, rest)]
+        return text.replace(" ", "\0 ").split("\0")
 
     def _word(self, word: str) -> bytes:
         """Ids of one part, itself composed of known parts where it can be."""
-        if (ids := self.known.get(word)) is None:
-            body = word[1:] if word[:1] == " " else word
-            if body.isalpha():
-                ids = self._letters_only(word)
-            elif body[-1:] in MARKS and body[:-1].isalpha():
-                ids = self._word(word[:-1]) + self._word(word[-1])
-            elif "\n" in body and not WHITE_RUN.search(word):
-                line, _, rest = word.partition("\n")
-                ids = self._word(line) + self._word("\n") + self._word(rest) if line + rest else self._whole(word)
-            else:
-                ids = self._whole(word)
-            self.known[word] = ids
-        return ids
+        body = word[1:] if word[:1] == " " else word
+        if body.isalpha():
+            return self._letters_only(word)
+        letters = body.rstrip(MARKS)
+        if letters.isalpha():
+            end = len(letters) - len(body)
+            return self.known[word[:end]] + self.known[word[end:]]
+        if "\n" in body and not WHITE_RUN.search(word):
+            line, _, rest = word.partition("\n")
+            if line + rest:
+                return self.known[line] + self.known["\n"] + self.known[rest]
+        return self._whole(word)
 
     def _letters_only(self, word: str) -> bytes:
         """The merges of a single run of letters, without the splitting rules."""
         if self.tokenizer.normalizer is not None:
-            word = word.lower() if word.isascii() else self.tokenizer.normalizer.normalize_str(word)
+            word = word.translate(self.latin) if max(word) < LATIN_END else self.tokenizer.normalizer.normalize_str(word)
             if not word.isalpha():
                 return self._whole(word)
-        shown = word.encode().decode("latin-1").translate(self.letters)
-        return np.array([t.id for t in self.tokenizer.model.tokenize(shown)], dtype="<u4").tobytes()
+        shown = word if word.isascii() and word[0] != " " else word.encode().decode("latin-1").translate(self.letters)
+        ids = [t.id for t in self.tokenizer.model.tokenize(shown)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
-        texts = iter(texts)
-        while some := list(islice(texts, TEXTS_AT_ONCE)):
-            if len(self.known) > CACHED_WORDS:
-                self.known.clear()
+        for text in texts:
             # A special token's string in a text becomes that token, across words.
-            parts = [None if self.special.search(t) else self._parts(t) for t in some]
-            for new in set(chain.from_iterable(filter(None, parts))).difference(self.known):
-                self._word(new)
-            for text, words in zip(some, parts):
-                yield self._whole(text) if words is None else b"".join(map(self.known.__getitem__, words))
+            if self.special.search(text):
+                yield self._whole(text)
+            else:
+                yield b"".join(map(self.known.__getitem__, self._parts(text)))
 
 
 @lru_cache(maxsize=2)
