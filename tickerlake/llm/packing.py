@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.llm.tokens import word_tokenizer
+from tickerlake.llm.worker_memory import hold
 
 # Pieces packed together by one task, as an upper bound.
 GROUP_PIECES = 16_384
@@ -114,6 +115,7 @@ def pack(pieces: DataFrame, capacity: int, most_pieces: int) -> DataFrame:
     groups = -(-most_pieces // GROUP_PIECES) or 1
 
     def packed(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        hold("packing")  # the words aren't needed any more
         group = group.sort_values(["length", "doc_id", "piece"], ascending=False)
         places = np.array(best_fit_decreasing(group["length"].tolist(), capacity), dtype=np.int64)
         return group.drop(columns="packed_in").assign(sequence_id=(key[0] << 32) + places[:, 0], offset=places[:, 1])

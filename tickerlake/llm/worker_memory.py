@@ -16,13 +16,13 @@ import pyarrow as pa
 _held: list[tuple[str, Callable[[], None]]] = []
 
 
-def hold(owner: str, release: Callable[[], None] = lambda: None) -> None:
+def hold(owner: str, forget: Callable[[], None] = lambda: None) -> None:
     """Called where ``owner`` starts to work: release what others remember."""
     if _held and _held[0][0] == owner:
         return
-    for _, forget in _held:
-        forget()
-    _held[:] = [(owner, release)]
+    if _held:
+        release()
+    _held.append((owner, forget))
 
 
 def release() -> None:
